@@ -47,3 +47,13 @@ def safe_ratio(num: Column, den: Column) -> Column:
     """num / den as double, null when den is 0 or null."""
     return F.when(den.isNull() | (den == 0), F.lit(None).cast("double")).otherwise(
         num.cast("double") / den.cast("double"))
+
+
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
+def utc_instant(text: str) -> Column:
+    """A timestamp literal read as UTC, e.g. '2020-10-01 00:00:00'."""
+    return F.to_utc_timestamp(F.lit(text).cast("timestamp_ntz"), "UTC")

@@ -29,6 +29,17 @@ class ProfilingData:
         self.max_id = max_id
         self.n = n
 
+    def with_frames(self, **frames: DataFrame) -> "ProfilingData":
+        """The same folder with some tables or derived frames replaced.
+
+        For example ``with_frames(statuses=early)`` computes everything from
+        a subset of the archive, and ``with_frames(posts=..., profiles=...)``
+        from tables kept up to date elsewhere.
+        """
+        view = ProfilingData(self.spark, self.folder, self.max_id, self.n)
+        view.__dict__.update(frames)
+        return view
+
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.folder, name)
 

@@ -18,10 +18,13 @@ def _features(d: ProfilingData, requested: DataFrame) -> DataFrame:
 
 
 def train_from(labelled: DataFrame, model_path: str) -> DataFrame:
-    """Train on labelled feature rows, write the model TSV, return it read back."""
-    require_rows(labelled, "no labelled author is valid")
+    """Train on labelled feature rows, write the model TSV, return it read back.
+
+    Fails when there is no labelled valid author (the written model is empty).
+    """
     model_io.write_model(centroid.train_model(labelled), model_path)
-    return model_io.read_model(labelled.sparkSession, model_path)
+    model = model_io.read_model(labelled.sparkSession, model_path)
+    return require_rows(model, "no labelled requested author is valid")
 
 
 def train_model(spark: SparkSession, folder: str, source_file: str = DEFAULT_TRAIN_FILE,

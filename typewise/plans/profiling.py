@@ -41,7 +41,7 @@ def record_defaults(spark: SparkSession, folder: str) -> DataFrame:
     return status_src.record_defaults(ProfilingData(spark, folder).statuses)
 
 
-def post_search(spark: SparkSession, folder: str, query: str = "Berlin") -> DataFrame:
+def post_search(spark: SparkSession, folder: str, query: str = "ü") -> DataFrame:
     return timeline.post_search(ProfilingData(spark, folder).posts, query)
 
 

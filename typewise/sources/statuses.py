@@ -39,14 +39,15 @@ def flatten_statuses(raw: DataFrame, keep_fetched_at: bool = False) -> DataFrame
     return raw.select(*cols)
 
 
-def latest_versions(df: DataFrame, key: str, order: str = "fetched_at") -> DataFrame:
+def latest_versions(df: DataFrame, key: str | list[str], order: str = "fetched_at") -> DataFrame:
     """Keep, per ``key``, the row with the greatest ``order``.
 
     Rows equal in key and order are identical by contract of the archive, so
     whichever is kept is the same row.  The ``row_number() = 1`` filter lets
     Spark trim each map partition before the shuffle.
     """
-    w = Window.partitionBy(key).orderBy(F.col(order).desc())
+    keys = [key] if isinstance(key, str) else list(key)
+    w = Window.partitionBy(*keys).orderBy(F.col(order).desc())
     return df.withColumn("_v", F.row_number().over(w)).where(F.col("_v") == 1).drop("_v")
 
 
