@@ -39,11 +39,12 @@ def token_array(text: Column) -> Column:
 
 
 def token_class(token: Column) -> Column:
-    """The one class of a token, first rule that applies."""
+    """The one class of a token, first rule that applies (null for a null token)."""
     is_punct = token.rlike(PUNCTUATION)
     stripped = F.regexp_replace(F.regexp_replace(token, r"^[+\-±~]", ""), r"[.,]", "")
     return (
-        F.when(token.rlike(ALPHA), F.lit("alpha"))
+        F.when(token.isNull(), F.lit(None).cast("string"))
+        .when(token.rlike(ALPHA), F.lit("alpha"))
         .when(is_punct & (token == "?"), F.lit("question"))
         .when(is_punct & (token == "!"), F.lit("exclamation"))
         .when(is_punct & (F.length(token) > 1) & token.contains(":"), F.lit("emoticon"))

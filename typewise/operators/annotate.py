@@ -40,10 +40,15 @@ ANNOTATION_SCHEMA = T.StructType([
 ])
 
 
-def tokens(timeline_posts: DataFrame) -> DataFrame:
-    """One row per token: (user_id, post_id, idx, token), idx from 0 within a post."""
+def tokens(timeline_posts: DataFrame, carry: list[str] | None = None, outer: bool = False) -> DataFrame:
+    """One row per token: (user_id, post_id, idx, token), idx from 0 within a post.
+
+    ``carry`` lists post columns repeated on each token row.  With ``outer`` a
+    post without tokens yields one row whose idx and token are null.
+    """
+    explode = F.posexplode_outer if outer else F.posexplode
     return timeline_posts.select(
-        "user_id", "post_id", F.posexplode(token_array(F.col("text"))).alias("idx", "token"))
+        "user_id", "post_id", *(carry or []), explode(token_array(F.col("text"))).alias("idx", "token"))
 
 
 def with_token_class(toks: DataFrame) -> DataFrame:
@@ -93,11 +98,16 @@ def with_entity_starts(toks: DataFrame) -> DataFrame:
     return toks.withColumn("ent_start", F.coalesce(start, F.lit(False)))
 
 
-def token_annotations(timeline_posts: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """The token table: token, class, sentence, lemma, tag and entity start."""
-    toks = with_token_class(tokens(timeline_posts))
+def token_annotations(timeline_posts: DataFrame, lexicon: DataFrame, carry: list[str] | None = None,
+                      outer: bool = False) -> DataFrame:
+    """The token table: token, class, sentence, lemma, tag and entity start.
+
+    ``carry`` and ``outer`` are as in :func:`tokens`; they let one pass over
+    the token table also yield the per-post features.
+    """
+    toks = with_token_class(tokens(timeline_posts, carry, outer))
     annotated = with_entity_starts(with_sentences(with_lexicon(toks, lexicon)))
-    return annotated.select(*ANNOTATION_COLUMNS)
+    return annotated.select(*ANNOTATION_COLUMNS, *(carry or []))
 
 
 def entity_spans(annotations: DataFrame) -> DataFrame:

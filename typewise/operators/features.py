@@ -1,10 +1,12 @@
 """Per-author features: profile, engagement and linguistic.
 
 All per-post rates divide by ``n``, the author's number of timeline posts,
-and are rounded to five decimals with ties to even.  Engagement rates come
-from one aggregation over the timeline; the twelve linguistic features come
-from one aggregation over the token table.  Both inputs are partitioned by
-``user_id``, so the aggregations and the join between them add no shuffle.
+and are rounded to five decimals with ties to even.  With the rule-based
+annotation every feature of an author comes from one aggregation over the
+token rows of the timeline, carrying each post's own columns on its first
+row; the timeline is partitioned by ``user_id``, so the windows and the
+aggregation after it add no shuffle.  A caller's token table is aggregated
+on its own and joined to the post sums by ``user_id``.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from typewise.functions.numeric import per_post, round5, round5_snapped, safe_ratio
+from typewise.operators import annotate
 from typewise.schema import FEATURES, LINGUISTIC_FEATURES
 
 ENGAGEMENT = ["hashtags", "mentions", "favs", "rts"]
@@ -64,30 +67,74 @@ def post_type_shares(timeline_posts: DataFrame) -> DataFrame:
                     per_post(F.col("s_reply"), F.col("n")).alias("reply_ll"))
 
 
+def _token_sums() -> list[Column]:
+    """Aggregates over token rows; rows whose token is null add nothing."""
+    alpha = F.col("class") == "alpha"
+    return [
+        F.count("token").alias("s_tokens"),
+        F.sum(F.when(alpha, F.length("token")).otherwise(0)).alias("s_letters"),
+        F.sum("_inv_sents").alias("s_sent"),
+        F.count_distinct(F.when(alpha, F.col("lemma"))).alias("s_vocab"),
+        F.count_if("ent_start").alias("s_entities"),
+        F.count_if(F.col("class") == "question").alias("s_question"),
+        F.count_if(F.col("class") == "exclamation").alias("s_exclamation"),
+        F.count_if(F.col("class") == "number").alias("s_number"),
+        F.count_if(alpha & (F.col("pos") == "ADJ")).alias("s_adjective"),
+        F.count_if(F.col("class") == "emoticon").alias("s_emoticon"),
+        F.count_if(F.col("class") == "special").alias("s_special"),
+    ]
+
+
+def _with_inverse_sentences(annotations: DataFrame) -> DataFrame:
+    """Add 1 / (sentences of the token's post) to every token row.
+
+    Summed over a post's tokens it gives tokens / sentences; summed over an
+    author's tokens, the sum of the per-post ratios.
+    """
+    sentences = F.max("sent_id").over(Window.partitionBy("user_id", "post_id")) + 1
+    return annotations.withColumn(
+        "_inv_sents", F.when(F.col("token").isNotNull(), F.lit(1.0) / sentences))
+
+
 def token_totals(annotations: DataFrame) -> DataFrame:
-    """Per author: sums over the token table that linguistic features divide by n.
+    """Per author: sums over a token table that linguistic features divide by n.
 
-    ``s_sent`` adds 1 / (sentences of the token's post) per token, which sums
-    to tokens / sentences per post.  The distinct lemma count is exact; the
-    distinct aggregation groups by (user_id, lemma) within the author's
-    partition.
+    The distinct lemma count is exact; its grouping by (user_id, lemma) runs
+    inside the author's partition.
     """
-    per_post_sentences = F.max("sent_id").over(Window.partitionBy("user_id", "post_id")) + 1
-    alpha = F.col("class") == "alpha"
-    return (annotations.withColumn("_inv_sents", F.lit(1.0) / per_post_sentences)
-            .groupBy("user_id").agg(
-                F.count(F.lit(1)).alias("s_tokens"),
-                F.sum(F.when(alpha, F.length("token")).otherwise(0)).alias("s_letters"),
-                F.sum("_inv_sents").alias("s_sent"),
-                F.count_distinct(F.when(alpha, F.col("lemma"))).alias("s_vocab"),
-                F.count_if("ent_start").alias("s_entities"),
-                F.count_if(F.col("class") == "question").alias("s_question"),
-                F.count_if(F.col("class") == "exclamation").alias("s_exclamation"),
-                F.count_if(F.col("class") == "number").alias("s_number"),
-                F.count_if(alpha & (F.col("pos") == "ADJ")).alias("s_adjective"),
-                F.count_if(F.col("class") == "emoticon").alias("s_emoticon"),
-                F.count_if(F.col("class") == "special").alias("s_special"),
-            ))
+    return _with_inverse_sentences(annotations).groupBy("user_id").agg(*_token_sums())
+
+
+_POST_CARRY = ["hashtags_count", "mentions_count", "fav_count", "rt_count", "has_media", "has_url",
+               "is_reply", "_chars"]
+
+
+def one_pass_totals(timeline_posts: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Post and token sums per author from a single pass over the timeline.
+
+    Posts are exploded to tokens with the post columns carried along (posts
+    without tokens keep one row), and one aggregation adds the post columns
+    on each post's first row and the token columns on every token row.  The
+    timeline is read once, so its shuffles run once.
+    """
+    posts = timeline_posts.withColumn("_chars", F.coalesce(F.length("text"), F.lit(0)))
+    ann = annotate.token_annotations(posts, lexicon, carry=_POST_CARRY, outer=True)
+    first = F.col("idx").isNull() | (F.col("idx") == 0)
+
+    def on_first(c: str) -> Column:
+        return F.sum(F.when(first, F.col(c)))
+
+    return _with_inverse_sentences(ann).groupBy("user_id").agg(
+        F.count_if(first).alias("n"),
+        on_first("hashtags_count").alias("s_hashtags"),
+        on_first("mentions_count").alias("s_mentions"),
+        on_first("fav_count").alias("s_favs"),
+        on_first("rt_count").alias("s_rts"),
+        F.count_if(first & F.col("has_media")).alias("s_media"),
+        F.count_if(first & F.col("has_url")).alias("s_url"),
+        F.count_if(first & F.col("is_reply")).alias("s_reply"),
+        on_first("_chars").alias("s_chars"),
+        *_token_sums())
 
 
 def _linguistic_columns(n: Column) -> list[Column]:
@@ -107,25 +154,37 @@ def _linguistic_columns(n: Column) -> list[Column]:
     ]
 
 
-def timeline_totals(timeline_posts: DataFrame, annotations: DataFrame) -> DataFrame:
-    """Post totals joined with token totals; authors without tokens keep zeros."""
+def timeline_totals(timeline_posts: DataFrame, annotations: DataFrame | None = None,
+                    lexicon: DataFrame | None = None) -> DataFrame:
+    """Per-author post and token sums.
+
+    With ``lexicon`` the rule-based annotation runs in the same pass as the
+    post sums; with ``annotations`` (any annotator's token table) the post
+    sums are joined with the token sums, authors without tokens keeping zeros.
+    """
+    if lexicon is not None:
+        return one_pass_totals(timeline_posts, lexicon)
     return post_totals(timeline_posts).join(token_totals(annotations), "user_id", "left")
 
 
-def linguistic_features(timeline_posts: DataFrame, annotations: DataFrame) -> DataFrame:
+def linguistic_features(timeline_posts: DataFrame, annotations: DataFrame | None = None,
+                        lexicon: DataFrame | None = None) -> DataFrame:
     """The twelve text-derived features per author, in model order."""
-    t = timeline_totals(timeline_posts, annotations)
+    t = timeline_totals(timeline_posts, annotations, lexicon)
     return t.select("user_id", *_linguistic_columns(F.col("n"))).select("user_id", *LINGUISTIC_FEATURES)
 
 
-def author_features(profiles: DataFrame, timeline_posts: DataFrame, annotations: DataFrame) -> DataFrame:
+def author_features(profiles: DataFrame, timeline_posts: DataFrame, annotations: DataFrame | None = None,
+                    lexicon: DataFrame | None = None) -> DataFrame:
     """The 24-column feature row of every author with a timeline and a current profile.
 
+    ``profiles`` are current profiles or their :func:`profile_features`;
     ``timeline_posts`` must already be restricted to public requested authors
-    (see :func:`typewise.operators.timeline.timeline`).
+    (see :func:`typewise.operators.timeline.timeline`).  Give either the token
+    table or the lexicon (rule-based annotation in the same pass).
     """
     n = F.col("n")
-    t = timeline_totals(timeline_posts, annotations)
+    t = timeline_totals(timeline_posts, annotations, lexicon)
     feats = t.select(
         "user_id",
         per_post(F.col("s_hashtags"), n).alias("hashtags"),
@@ -136,8 +195,8 @@ def author_features(profiles: DataFrame, timeline_posts: DataFrame, annotations:
         per_post(F.col("s_url"), n).alias("url_ll"),
         per_post(F.col("s_reply"), n).alias("reply_ll"),
         *_linguistic_columns(n))
-    prof = profile_features(profiles).drop("protected")
-    return prof.join(feats, "user_id").select("user_id", "description", *FEATURES)
+    prof = profiles if "is_verified" in profiles.columns else profile_features(profiles)
+    return prof.drop("protected").join(feats, "user_id").select("user_id", "description", *FEATURES)
 
 
 def approx_vocab_size(timeline_posts: DataFrame, annotations: DataFrame, lg_nom_entries: int = 12) -> DataFrame:

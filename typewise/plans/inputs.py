@@ -87,13 +87,22 @@ class ProfilingData:
         ingested = corpus_src.ingest_corpus(self.corpus.where(F.col("source_file").isin(source_files)))
         return ingested.select("user_id").distinct().withColumn("mbti", F.lit(None).cast("string"))
 
+    @cached_property
+    def profile_rows(self) -> DataFrame:
+        """Profile features of the current profiles (with the protected flag).
+
+        Both the public-account filter and the feature rows use this one
+        frame, so the snapshot de-duplication runs once per plan.
+        """
+        return features.profile_features(self.profiles)
+
     def timeline(self, requested: DataFrame) -> DataFrame:
-        return timeline.timeline(requested, self.profiles, self.posts, self.max_id, self.n)
+        return timeline.timeline(requested, self.profile_rows, self.posts, self.max_id, self.n)
 
     def annotations(self, timeline_posts: DataFrame) -> DataFrame:
         return annotate.token_annotations(timeline_posts, self.lexicon)
 
     def features_of(self, requested: DataFrame) -> DataFrame:
-        """Feature rows of the valid authors among ``requested``."""
+        """Feature rows of the valid authors among ``requested`` (one pass over the timeline)."""
         tl = self.timeline(requested)
-        return features.author_features(self.profiles, tl, self.annotations(tl))
+        return features.author_features(self.profile_rows, tl, lexicon=self.lexicon)

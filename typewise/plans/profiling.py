@@ -156,8 +156,8 @@ def profile_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def linguistic_features(spark: SparkSession, folder: str, source_file: str = DEFAULT_TRAIN_FILE) -> DataFrame:
-    _, tl, ann = _annotations(spark, folder, source_file)
-    return features.linguistic_features(tl, ann)
+    d = ProfilingData(spark, folder)
+    return features.linguistic_features(d.timeline(d.requested(source_file)), lexicon=d.lexicon)
 
 
 def _linguistic_subset(columns: list[str]):
@@ -220,4 +220,4 @@ def custom_annotator(spark: SparkSession, folder: str, source_file: str = DEFAUL
     from typewise.operators.plain_annotator import plain_annotator
     d = ProfilingData(spark, folder)
     tl = d.timeline(d.requested(source_file))
-    return features.linguistic_features(tl, annotate.custom_annotations(tl, plain_annotator))
+    return features.linguistic_features(tl, annotations=annotate.custom_annotations(tl, plain_annotator))

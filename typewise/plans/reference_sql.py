@@ -419,8 +419,8 @@ FROM requested r LEFT JOIN valid v USING (user_id) GROUP BY r.source_file, r.mbt
 FETCH_OUTCOMES_SQL = """
 SELECT user_id, endpoint, count(*) AS attempts, count(*) FILTER (WHERE http_status = 429) AS rate_limited,
        min(requested_at) AS first_at, max(requested_at) AS last_at,
-       arg_max(http_status, (requested_at, attempt_id)) AS last_status,
-       arg_max(returned_count, (requested_at, attempt_id)) AS last_returned
+       arg_max_null(http_status, (requested_at, attempt_id)) AS last_status,
+       arg_max_null(returned_count, (requested_at, attempt_id)) AS last_returned
 FROM fetch_attempts GROUP BY user_id, endpoint"""
 
 RATE_LIMIT_WINDOWS_SQL = """
@@ -432,7 +432,7 @@ FROM fetch_attempts GROUP BY ALL"""
 DUPLICATE_STATUSES_SQL = """
 SELECT id AS post_id, count(*) AS copies, count(DISTINCT fetched_at) AS versions,
        min(fetched_at) AS first_fetched, max(fetched_at) AS last_fetched,
-       arg_max(favorite_count, fetched_at) - arg_min(favorite_count, fetched_at) AS fav_growth
+       arg_max_null(favorite_count, fetched_at) - arg_min_null(favorite_count, fetched_at) AS fav_growth
 FROM statuses GROUP BY id HAVING count(*) >= 2"""
 
 LATE_ARRIVALS_SQL = """
@@ -444,7 +444,7 @@ FROM statuses GROUP BY ALL"""
 CRAWL_RESUME_SQL = _with(BASE_CTES) + """,
 users AS (SELECT DISTINCT user_id FROM requested),
 last AS (
-  SELECT user_id, endpoint, arg_max(http_status, (requested_at, attempt_id)) AS status
+  SELECT user_id, endpoint, arg_max_null(http_status, (requested_at, attempt_id)) AS status
   FROM fetch_attempts WHERE user_id IN (SELECT user_id FROM users) GROUP BY user_id, endpoint),
 shown AS (
   SELECT u.user_id, 'users/show' AS endpoint,
