@@ -50,7 +50,7 @@ def test_custom_annotator_output_feeds_features(spark):
 def test_approx_vocab_is_exact_below_sketch_size(spark, sf001):
     d = ProfilingData(spark, sf001)
     tl = d.timeline(d.requested("train_de.json"))
-    approx = {r.user_id: r.approx_vocab_size for r in features.approx_vocab_size(tl, d.annotations(tl)).collect()}
+    approx = {r.user_id: r.approx_vocab_size for r in features.approx_vocab_size(tl, d.lexicon).collect()}
     exact = features.token_totals(d.annotations(tl)).join(
         tl.groupBy("user_id").agg(F.count("*").alias("n")), "user_id", "right")
     for r in exact.collect():
@@ -62,8 +62,7 @@ def test_approx_vocab_error_bound_on_large_vocabularies(spark):
     posts = [(k, k * 100 + p, " ".join(f"w{k}x{p}x{i}" for i in range(300 * (k + 1)))) for k in range(4)
              for p in range(10)]
     tl = R.timeline(spark, posts).withColumn("text", F.translate("text", "0123456789", "abcdefghij"))
-    ann = annotate.token_annotations(tl, R.lexicon(spark, []))
-    approx = {r.user_id: r.approx_vocab_size for r in features.approx_vocab_size(tl, ann).collect()}
+    approx = {r.user_id: r.approx_vocab_size for r in features.approx_vocab_size(tl, R.lexicon(spark, [])).collect()}
     for k in range(4):
         exact = 300 * (k + 1)
         assert abs(approx[k] - exact) / exact < 0.05

@@ -81,7 +81,10 @@ def clean_lexicon(lexicon: DataFrame) -> DataFrame:
 
 def with_lexicon(toks: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Add lemma (lower-cased token when unknown), pos ('X' when unknown) and ent_type."""
-    lex = broadcast_if_within(clean_lexicon(lexicon), LEXICON_BROADCAST_ROWS)
+    lex = clean_lexicon(lexicon)
+    # The raw row count bounds the cleaned one, and counting it needs no shuffle.
+    if broadcast_if_within(lexicon, LEXICON_BROADCAST_ROWS) is not lexicon:
+        lex = F.broadcast(lex)
     keyed = toks.withColumn("_key", lookup_key(F.col("token")))
     joined = keyed.join(lex, keyed["_key"] == lex["word"], "left")
     return joined.select(

@@ -119,11 +119,24 @@ def select_model(models: DataFrame, model_name: str) -> DataFrame:
 def model_constant(model: DataFrame) -> Column:
     """A validated model as a constant array<struct<model_order, mbti, centroid>>.
 
-    The model is bounded by :data:`MAX_MODEL_ROWS`; it is read once on the
-    driver and inlined in the plan, like the parameters of any fitted model.
+    The model is read once on the driver (at most :data:`MAX_MODEL_ROWS` + 1
+    rows are fetched), checked like :func:`validate_model`, and inlined in
+    the plan, like the parameters of any fitted model.
     """
-    rows = validate_model(model).orderBy("model_order").collect()
-    return _model_literal([(r["model_order"], r["mbti"], [r[f] for f in FEATURES]) for r in rows])
+    missing = [f for f in FEATURES if f not in model.columns]
+    if missing:
+        raise ValueError(f"model lacks feature columns: {missing}")
+    rows = model.select("row_index", "mbti", *FEATURES).limit(MAX_MODEL_ROWS + 1).collect()
+    if not rows:
+        raise ValueError("model has no rows")
+    if len(rows) > MAX_MODEL_ROWS:
+        raise ValueError(f"model has more than {MAX_MODEL_ROWS} rows")
+    orders = [r["row_index"] for r in rows]
+    labels = [r["mbti"] for r in rows]
+    if None in orders or None in labels or len(set(orders)) != len(rows) or len(set(labels)) != len(rows):
+        raise ValueError("model labels and row indexes must be present and distinct")
+    rows = sorted(rows, key=lambda r: r["row_index"])
+    return _model_literal([(int(r["row_index"]), r["mbti"], [r[f] for f in FEATURES]) for r in rows])
 
 
 def _model_literal(rows: list[tuple[int, str, list[float | None]]]) -> Column:

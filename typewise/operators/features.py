@@ -199,16 +199,18 @@ def author_features(profiles: DataFrame, timeline_posts: DataFrame, annotations:
     return prof.drop("protected").join(feats, "user_id").select("user_id", "description", *FEATURES)
 
 
-def approx_vocab_size(timeline_posts: DataFrame, annotations: DataFrame, lg_nom_entries: int = 12) -> DataFrame:
+def approx_vocab_size(timeline_posts: DataFrame, lexicon: DataFrame, lg_nom_entries: int = 12) -> DataFrame:
     """Distinct alphabetic lemmas per post, estimated with a Theta sketch.
 
     The sketch keeps up to 2**lg_nom_entries hashes per author; below that it
     is exact, above it the relative standard error is about
-    1 / sqrt(2**lg_nom_entries) (1.6% at the default 12).  Sketches merge
-    map-side, so an author with an unbounded timeline never gathers its
-    lemmas in one task.  The estimate is not rounded.
+    1 / sqrt(2**lg_nom_entries) (1.6% at the default 12).  Only token classes
+    and lemmas are needed, so no window runs, and sketches merge map-side: an
+    author with an unbounded timeline never gathers its lemmas or posts in
+    one task.  The estimate is not rounded.
     """
-    sketches = (annotations.where(F.col("class") == "alpha")
+    toks = annotate.with_lexicon(annotate.with_token_class(annotate.tokens(timeline_posts)), lexicon)
+    sketches = (toks.where(F.col("class") == "alpha")
                 .groupBy("user_id")
                 .agg(F.theta_sketch_agg("lemma", lg_nom_entries).alias("_sk")))
     n = timeline_posts.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))

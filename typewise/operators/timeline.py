@@ -32,25 +32,29 @@ def snapshot_cutoff(posts: DataFrame, max_id: int = MAX_STATUS_ID) -> DataFrame:
 
 
 def latest_posts(authors: DataFrame, posts: DataFrame, max_id: int = MAX_STATUS_ID,
-                 n: int = TIMELINE_SIZE) -> DataFrame:
+                 n: int | None = TIMELINE_SIZE) -> DataFrame:
     """Each author's ``n`` newest statuses at or below the cutoff, with ``rank`` (1 = newest).
 
-    Returns every flattened column plus ``rank``.
+    Returns every flattened column plus ``rank``.  With ``n`` None every
+    status at or below the cutoff is kept and no rank is computed, so no
+    author's statuses are gathered in one task.
     """
     candidates = snapshot_cutoff(posts, max_id).join(authors.select("user_id"), "user_id", "left_semi")
+    if n is None:
+        return candidates.withColumn("rank", F.lit(None).cast("int"))
     w = Window.partitionBy("user_id").orderBy(F.col("post_id").desc())
     return (candidates.withColumn("rank", F.row_number().over(w))
             .where(F.col("rank") <= F.lit(n)))
 
 
 def original_posts(authors: DataFrame, posts: DataFrame, max_id: int = MAX_STATUS_ID,
-                   n: int = TIMELINE_SIZE) -> DataFrame:
+                   n: int | None = TIMELINE_SIZE) -> DataFrame:
     """The timeline: latest posts with reposts removed after the cap."""
     return latest_posts(authors, posts, max_id, n).where(~F.col("is_repost")).select(*TIMELINE_COLUMNS)
 
 
 def timeline(requested: DataFrame, profiles: DataFrame, posts: DataFrame,
-             max_id: int = MAX_STATUS_ID, n: int = TIMELINE_SIZE) -> DataFrame:
+             max_id: int = MAX_STATUS_ID, n: int | None = TIMELINE_SIZE) -> DataFrame:
     """Timeline of the public requested authors."""
     return original_posts(public_profiles(requested, profiles), posts, max_id, n)
 

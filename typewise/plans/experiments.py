@@ -21,6 +21,8 @@ from typewise.sources import corpus as corpus_src
 from typewise.sources import models as model_io
 
 SPLITS = ("train", "validation", "test")
+# Most stored models scored side by side in one comparison.
+MAX_MODELS = 64
 
 
 def _labelled_requested(d: ProfilingData, source_file: str) -> DataFrame:
@@ -209,7 +211,10 @@ def model_comparison(spark: SparkSession, folder: str, gold_file: str = DEFAULT_
     d = ProfilingData(spark, folder)
     gold = _labelled_requested(d, gold_file)
     feats = _shared_features(d, gold)
-    names = [r[0] for r in d.class_models.select("model_name").distinct().orderBy("model_name").collect()]
+    names = [r[0] for r in d.class_models.select("model_name").distinct().orderBy("model_name")
+             .limit(MAX_MODELS + 1).collect()]
+    if len(names) > MAX_MODELS:
+        raise ValueError(f"more than {MAX_MODELS} stored models; compare them in groups")
     models = F.array(*[F.struct(F.lit(n).alias("model_name"),
                                 stored_model(d, n).alias("model")) for n in names])
     vectors = centroid.feature_vectors(feats)

@@ -23,7 +23,7 @@ class ProfilingData:
     """
 
     def __init__(self, spark: SparkSession, folder: str, max_id: int = MAX_STATUS_ID,
-                 n: int = TIMELINE_SIZE):
+                 n: int | None = TIMELINE_SIZE):
         self.spark = spark
         self.folder = folder
         self.max_id = max_id

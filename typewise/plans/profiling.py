@@ -184,10 +184,11 @@ token_class_rates.__doc__ = "Question marks, exclamation marks, numbers, emotico
 
 
 def approx_vocab_size(spark: SparkSession, folder: str, source_file: str = DEFAULT_TRAIN_FILE,
-                      n: int = TIMELINE_SIZE) -> DataFrame:
+                      n: int | None = TIMELINE_SIZE) -> DataFrame:
+    """Approximate distinct lemmas per post; ``n`` None uses every status before the cutoff."""
     d = ProfilingData(spark, folder, n=n)
     tl = d.timeline(d.requested(source_file))
-    return features.approx_vocab_size(tl, d.annotations(tl))
+    return features.approx_vocab_size(tl, d.lexicon)
 
 
 def lexicon_coverage(spark: SparkSession, folder: str, source_file: str = DEFAULT_TRAIN_FILE) -> DataFrame:
