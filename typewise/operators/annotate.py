@@ -79,12 +79,19 @@ def clean_lexicon(lexicon: DataFrame) -> DataFrame:
         F.min("ent_type").alias("lex_ent_type"))
 
 
+def lexicon_for_lookup(lexicon: DataFrame) -> tuple[DataFrame, bool]:
+    """The cleaned lexicon, broadcast-hinted when its size is checked to be small.
+
+    The raw row count bounds the cleaned one, and counting it needs no shuffle.
+    """
+    lex = clean_lexicon(lexicon)
+    small = broadcast_if_within(lexicon, LEXICON_BROADCAST_ROWS) is not lexicon
+    return (F.broadcast(lex) if small else lex), small
+
+
 def with_lexicon(toks: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Add lemma (lower-cased token when unknown), pos ('X' when unknown) and ent_type."""
-    lex = clean_lexicon(lexicon)
-    # The raw row count bounds the cleaned one, and counting it needs no shuffle.
-    if broadcast_if_within(lexicon, LEXICON_BROADCAST_ROWS) is not lexicon:
-        lex = F.broadcast(lex)
+    lex = lexicon_for_lookup(lexicon)[0]
     keyed = toks.withColumn("_key", lookup_key(F.col("token")))
     joined = keyed.join(lex, keyed["_key"] == lex["word"], "left")
     return joined.select(

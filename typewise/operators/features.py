@@ -118,13 +118,13 @@ def one_pass_totals(timeline_posts: DataFrame, lexicon: DataFrame) -> DataFrame:
     timeline is read once, so its shuffles run once.
     """
     posts = timeline_posts.withColumn("_chars", F.coalesce(F.length("text"), F.lit(0)))
-    ann = annotate.token_annotations(posts, lexicon, carry=_POST_CARRY, outer=True)
+    rows = _with_inverse_sentences(annotate.token_annotations(posts, lexicon, carry=_POST_CARRY, outer=True))
     first = F.col("idx").isNull() | (F.col("idx") == 0)
 
     def on_first(c: str) -> Column:
         return F.sum(F.when(first, F.col(c)))
 
-    return _with_inverse_sentences(ann).groupBy("user_id").agg(
+    return rows.groupBy("user_id").agg(
         F.count_if(first).alias("n"),
         on_first("hashtags_count").alias("s_hashtags"),
         on_first("mentions_count").alias("s_mentions"),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from typewise.functions.numeric import SCALE, round5, safe_ratio, to_units
 from typewise.operators import centroid, evaluation, split
 from typewise.plans.inputs import ProfilingData
-from typewise.plans.models import stored_model, train_from
+from typewise.plans.models import require_scored, stored_model, train_from
 from typewise.schema import DEFAULT_GOLD_FILE, DEFAULT_SEED, DEFAULT_TRAIN_FILE, FEATURES
 from typewise.session import cut_lineage, scratch_path
 from typewise.sources import corpus as corpus_src
@@ -100,8 +100,8 @@ def split_train_evaluate(spark: SparkSession, folder: str, source_file: str = DE
                              centroid.model_constant(model), held)
     model_io.write_predictions(preds, f"{out}/predictions", with_gold=True)
     result = evaluation.evaluate(held, model_io.read_predictions(spark, f"{out}/predictions"))
-    return result.select(F.lit(n_train).cast("long").alias("n_train_scored"),
-                         F.lit(model.count()).cast("int").alias("n_classes"), "*")
+    return require_scored(result.select(F.lit(n_train).cast("long").alias("n_train_scored"),
+                                        F.lit(model.count()).cast("int").alias("n_classes"), "*"))
 
 
 def train_evaluate(spark: SparkSession, folder: str, train_file: str = DEFAULT_TRAIN_FILE,
@@ -117,7 +117,7 @@ def train_evaluate(spark: SparkSession, folder: str, train_file: str = DEFAULT_T
                              centroid.model_constant(model), gold_req)
     model_io.write_predictions(preds, f"{out}/predictions", with_gold=True)
     result = evaluation.evaluate(gold_req, model_io.read_predictions(spark, f"{out}/predictions"))
-    return result.select(F.lit(model.count()).cast("int").alias("n_classes"), "*")
+    return require_scored(result.select(F.lit(model.count()).cast("int").alias("n_classes"), "*"))
 
 
 def _per_key_models(sums: DataFrame, key: str) -> DataFrame:
@@ -182,8 +182,8 @@ def cross_validated_accuracy(spark: SparkSession, folder: str, source_file: str
     per (fold, class) without copying the training rows k times.
     """
     d = ProfilingData(spark, folder)
-    labelled = centroid.labelled_features(_labelled_requested(d, source_file),
-                                          _shared_features(d, _labelled_requested(d, source_file)))
+    gold = _labelled_requested(d, source_file)
+    labelled = centroid.labelled_features(gold, _shared_features(d, gold))
     folds = split.fold_assignment(labelled, k, seed)
     rows = folds.join(labelled.drop("mbti"), "user_id")
     unit_cols = [F.sum(to_units(centroid.numeric_feature(f))).alias(f) for f in FEATURES]

@@ -77,7 +77,12 @@ class ProfilingData:
         """Current profiles, one row per account."""
         return current_profiles(self.accounts)
 
-    def requested(self, source_file: str | None, check: bool = True) -> DataFrame:
+    def requested(self, source_file: str | None, check: bool = False) -> DataFrame:
+        """Requested authors of one file (or all files with None).
+
+        With ``check`` an empty result raises at once (one extra job); jobs
+        that end in a checked result leave it off and fail there instead.
+        """
         if check:
             return corpus_src.requested_authors(self.corpus, source_file)
         return corpus_src.ingest_corpus(self.corpus, source_file)

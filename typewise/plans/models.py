@@ -9,7 +9,7 @@ from typewise.operators import centroid, evaluation
 from typewise.plans.inputs import ProfilingData
 from typewise.schema import (DEFAULT_BATCH_FILE, DEFAULT_GOLD_FILE, DEFAULT_MODEL,
                              DEFAULT_TRAIN_FILE, FEATURES)
-from typewise.session import require_rows, scratch_path
+from typewise.session import one_row, require_rows, scratch_path
 from typewise.sources import models as model_io
 
 
@@ -97,15 +97,15 @@ def evaluate_model(spark: SparkSession, folder: str, gold_file: str = DEFAULT_GO
     if output is not None:
         model_io.write_predictions(preds, output, with_gold=True)
         preds = model_io.read_predictions(spark, output)
-    result = evaluation.evaluate(gold, preds)
-    return _require_scored(result)
+    return require_scored(evaluation.evaluate(gold, preds))
 
 
-def _require_scored(result: DataFrame) -> DataFrame:
-    row = result.first()
-    if row is None or not row["n_scored"]:
+def require_scored(result: DataFrame) -> DataFrame:
+    """The one-row evaluation, computed once; no scored author is an error."""
+    out = one_row(result, "no labelled requested author")
+    if not out.first()["n_scored"]:
         raise ValueError("no labelled requested author is valid")
-    return result
+    return out
 
 
 def feature_vectors(spark: SparkSession, folder: str, source_file: str = DEFAULT_TRAIN_FILE,

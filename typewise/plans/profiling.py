@@ -21,7 +21,10 @@ def corpus_ingest(spark: SparkSession, folder: str, source_file: str | None = No
     d = ProfilingData(spark, folder)
     out = output or scratch_path(spark, "corpus_ingest")
     corpus_src.write_corpus_ingest(d.corpus, out, source_file)
-    return spark.read.parquet(f"{out}/requested").select(*corpus_src.REQUESTED_COLUMNS)
+    back = spark.read.parquet(f"{out}/requested").select(*corpus_src.REQUESTED_COLUMNS)
+    if source_file is not None:
+        require_rows(back, f"source file {source_file!r} holds no valid author")
+    return back
 
 
 def profile_upsert(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:

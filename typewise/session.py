@@ -59,3 +59,16 @@ def broadcast_if_within(df: DataFrame, max_rows: int) -> DataFrame:
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def one_row(df: DataFrame, message: str) -> DataFrame:
+    """Compute a one-row result once and return it as a small local frame.
+
+    Metric jobs end in a single row; computing it here (and failing with
+    ``message`` when it is missing) keeps later actions from re-running the
+    whole plan.
+    """
+    row = df.first()
+    if row is None:
+        raise ValueError(message)
+    return df.sparkSession.createDataFrame([tuple(row)], df.schema)

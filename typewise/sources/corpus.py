@@ -79,7 +79,7 @@ def requested_authors(corpus: DataFrame, source_file: str | None) -> DataFrame:
 
 def write_corpus_ingest(corpus: DataFrame, out_dir: str, source_file: str | None = None) -> None:
     """Write requested authors and the quarantine as Parquet below ``out_dir``."""
-    requested = requested_authors(corpus, source_file)
+    requested = ingest_corpus(corpus, source_file)
     requested.write.mode("overwrite").parquet(f"{out_dir}/requested")
     corpus_quarantine(corpus, source_file).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
 
