@@ -48,6 +48,7 @@ CASES = {
     "lexicon_coverage": (profiling.lexicon_coverage, sql.LEXICON_COVERAGE_SQL),
     "oov_words": (profiling.oov_words, sql.OOV_WORDS_SQL),
     "author_features": (profiling.author_features, sql.AUTHOR_FEATURES_SQL),
+    "author_activity": (profiling.author_activity, sql.AUTHOR_ACTIVITY_SQL),
     "train_model": (models.train_model, sql.TRAIN_MODEL_SQL),
     "model_load": (models.model_load, sql.MODEL_LOAD_SQL),
     "predict_authors": (models.predict_authors, sql.PREDICT_AUTHORS_SQL),

@@ -158,3 +158,15 @@ def test_feature_columns_in_model_order(spark, odd):
     from typewise.plans import profiling
     df = profiling.author_features(spark, odd)
     assert df.columns == ["user_id", "description", *FEATURES]
+
+
+def test_author_activity(spark):
+    import datetime as dt
+    from typewise.operators.activity import author_activity
+    rows = [(1, dt.datetime(2020, 8, 17, 3, 0)), (1, dt.datetime(2020, 8, 22, 12, 0)),
+            (1, dt.datetime(2020, 8, 22, 23, 59)), (2, None)]
+    posts = spark.createDataFrame(rows, "user_id long, created_at timestamp")
+    got = {r.user_id: r for r in author_activity(posts).collect()}
+    assert (got[1].n_posts, got[1].active_days, got[1].posts_per_active_day) == (3, 2, 1.5)
+    assert (got[1].night_share, got[1].weekend_share) == (0.33333, 0.66667)
+    assert (got[2].n_posts, got[2].active_days, got[2].posts_per_active_day) == (1, 0, None)

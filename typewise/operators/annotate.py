@@ -131,13 +131,17 @@ def entity_spans(annotations: DataFrame) -> DataFrame:
             .select("post_id", "start_idx", "ent_type", "n_tokens"))
 
 
-def write_token_table(annotations: DataFrame, path: str, buckets: int = 64) -> None:
-    """Write the token table partitioned by author hash bucket.
-
-    One folder per bucket, not per author, keeps the file count independent
-    of the number of authors; a reader selects an author's bucket by pruning.
+def write_token_table(annotations: DataFrame, path: str, buckets: int | None = None) -> None:
+    """Write the token table partitioned by author bucket.
+
+    The bucket is ``pmod(hash(user_id), buckets)``, the function Spark uses
+    to hash-partition by ``user_id``; with ``buckets`` equal to the shuffle
+    partition count (the default) every task of the author-partitioned
+    token table writes into one bucket folder, so the file count stays the
+    task count, and readers select an author's bucket by partition pruning.
     """
-    (annotations.withColumn("author_bucket", F.pmod(F.xxhash64("user_id"), F.lit(buckets)))
+    n = buckets or int(annotations.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (annotations.withColumn("author_bucket", F.pmod(F.hash("user_id"), F.lit(n)))
      .write.mode("overwrite").partitionBy("author_bucket").parquet(path))
 
 

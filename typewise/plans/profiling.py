@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from typewise.operators import annotate, features, timeline
+from typewise.operators import activity, annotate, features, timeline
 from typewise.plans.inputs import ProfilingData
 from typewise.schema import DEFAULT_TRAIN_FILE, FEATURES, MAX_STATUS_ID, TIMELINE_SIZE
 from typewise.session import require_rows, scratch_path
@@ -186,6 +186,16 @@ token_class_rates = _linguistic_subset(["question_marks", "exclamation_marks", "
 token_class_rates.__doc__ = "Question marks, exclamation marks, numbers, emoticons and special tokens per post."
 
 
+def author_activity(spark: SparkSession, folder: str, source_file: str = DEFAULT_TRAIN_FILE,
+                    max_id: int = MAX_STATUS_ID, n: int = TIMELINE_SIZE) -> DataFrame:
+    """Posting rhythm of each valid author over the timeline (posts per active day,
+    night and weekend shares, in UTC)."""
+    d = ProfilingData(spark, folder, max_id, n)
+    public = timeline.public_profiles(d.requested(source_file), d.profile_rows)
+    posts = timeline.latest_posts(public, d.posts, max_id, n).where(~F.col("is_repost"))
+    return activity.author_activity(posts)
+
+
 def approx_vocab_size(spark: SparkSession, folder: str, source_file: str = DEFAULT_TRAIN_FILE,
                       n: int | None = TIMELINE_SIZE) -> DataFrame:
     """Approximate distinct lemmas per post; ``n`` None uses every status before the cutoff."""

@@ -474,3 +474,16 @@ SELECT user_id, post_id, CAST(rank AS INTEGER) AS rank FROM (
   FROM posts WHERE post_id <= {MAX_STATUS_ID}) WHERE rank <= {TIMELINE_SIZE}"""
 
 STATUS_MERGE_SQL = _with(BASE_CTES) + "\nSELECT * FROM posts"
+
+AUTHOR_ACTIVITY_SQL = _with(BASE_CTES, _TRAIN_TL) + f""",
+acts AS (
+  SELECT l.user_id, epoch_us(l.created_at) AS us FROM latest l WHERE NOT l.is_repost),
+agg AS (
+  SELECT user_id, count(*) AS n_posts, count(DISTINCT floor(us / 86400000000)) AS active_days,
+         count(*) FILTER (WHERE floor((us % 86400000000) / 3600000000) < 6) AS night,
+         count(*) FILTER (WHERE (floor(us / 86400000000) + 3) % 7 >= 5) AS weekend
+  FROM acts GROUP BY user_id)
+SELECT user_id, n_posts, active_days,
+       CASE WHEN active_days > 0 THEN {_r5('n_posts / active_days')} END AS posts_per_active_day,
+       {_r5('night / n_posts')} AS night_share, {_r5('weekend / n_posts')} AS weekend_share
+FROM agg"""

@@ -49,11 +49,6 @@ def _start(df: DataFrame, sink, checkpoint: str, once: bool, mode: str = "append
     return w.start()
 
 
-def _run(queries: list[StreamingQuery]) -> None:
-    for q in queries:
-        q.awaitTermination()
-
-
 # -- post table -------------------------------------------------------------------
 
 def ingest_statuses(statuses: DataFrame, table: str, checkpoint: str, once: bool = False) -> StreamingQuery:
