@@ -158,7 +158,8 @@ def split_seed_stability(spark: SparkSession, folder: str, source_file: str = DE
     labelled = _labelled_requested(d, source_file)
     quotas = split.split_quotas(split.class_sizes(labelled))
     feats = _shared_features(d, labelled)
-    per_seed = labelled.withColumn("seed", F.explode(F.array(*[F.lit(s) for s in seeds])))
+    # Each distinct seed is computed once; a seed listed twice gets the same row twice.
+    per_seed = labelled.withColumn("seed", F.explode(F.array(*[F.lit(s) for s in sorted(set(seeds))])))
     splits = split.assign_splits(per_seed, quotas, F.col("seed"), ["seed"])
     train = splits.where(F.col("split") == "train").join(feats, "user_id")
     sums = train.groupBy("seed", "mbti").agg(

@@ -25,18 +25,19 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/typewise/{name}-{uuid.uuid4().hex}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and return it.
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as Parquet in the shared work folder and return it read back.
 
     Used where one result feeds several later jobs (the feature table of a
-    multi-step evaluation).  A reliable checkpoint survives the loss of the
-    executors that computed it.
+    multi-step evaluation).  The written table survives the loss of the
+    executors that computed it, is computed exactly once (an unpersisted
+    reliable checkpoint computes its input twice), and is read back
+    columnar, with only the columns each later job needs.
     """
     spark = df.sparkSession
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(work_dir(spark))
-    return df.checkpoint(eager=True)
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def has_rows(df: DataFrame) -> bool:
