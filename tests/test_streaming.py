@@ -63,3 +63,18 @@ def test_fetch_monitor_stream(spark, odd, scratch):
     q.awaitTermination()
     got = sorted(fetches.fetch_monitor_table(spark, f"{scratch}/w").collect())
     assert got == sorted(rate_limit_windows(attempts).collect())
+
+
+def test_feature_stream_over_many_batches(spark, odd, scratch):
+    from typewise.plans import profiling
+    _landing(spark, odd, scratch, parts=3)
+    accounts = read_table(spark, odd, "accounts")
+    for i, part in enumerate(accounts.randomSplit([0.5, 0.5], seed=3)):
+        part.coalesce(1).write.parquet(f"{scratch}/accounts/p{i}")
+    refresher = st.FeatureRefresher(spark, odd, "train_de.json", f"{scratch}/tables")
+    queries = st.run_feature_streams(refresher, st.status_stream(spark, f"{scratch}/landing/*", 1),
+                                     st.profile_stream(spark, f"{scratch}/accounts/*", 1), f"{scratch}/ck", once=True)
+    for q in queries:
+        q.awaitTermination()
+    expected = profiling.author_features(spark, odd)
+    assert sorted(refresher.features().collect()) == sorted(expected.collect())

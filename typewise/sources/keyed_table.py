@@ -19,11 +19,15 @@ from typewise.sources.statuses import latest_versions
 BATCH = "batch"
 
 
-def merge_batch(batch: DataFrame, path: str, batch_id: str) -> None:
-    """Merge ``batch`` into the table at ``path`` under ``batch_id`` (idempotent)."""
+def merge_batch(batch: DataFrame, path: str, batch_id: str, subpartitions: list[str] | None = None) -> None:
+    """Merge ``batch`` into the table at ``path`` under ``batch_id`` (idempotent).
+
+    ``subpartitions`` are further partition columns inside a batch (for
+    example an author bucket), which let readers prune by them.
+    """
     (batch.withColumn(BATCH, F.lit(str(batch_id)))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BATCH).parquet(path))
+     .partitionBy(BATCH, *(subpartitions or [])).parquet(path))
 
 
 def merge_batches(rows: DataFrame, path: str, batch_col: str) -> None:
@@ -44,9 +48,17 @@ def read_all(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def read_latest(spark: SparkSession, path: str, key: str | list[str], version: str) -> DataFrame:
-    """Current rows: per key, the row with the greatest ``version``."""
-    return latest_versions(read_all(spark, path).drop(BATCH), key, version)
+def read_latest(spark: SparkSession, path: str, key: str | list[str], version: str,
+                where=None) -> DataFrame:
+    """Current rows: per key, the row with the greatest ``version``.
+
+    ``where`` (a column predicate, typically on partition columns) is applied
+    before de-duplication, so it prunes the files read.
+    """
+    rows = read_all(spark, path)
+    if where is not None:
+        rows = rows.where(where)
+    return latest_versions(rows.drop(BATCH), key, version)
 
 
 def merged_batches(spark: SparkSession, path: str) -> list[str]:

@@ -21,11 +21,12 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from typewise.operators import centroid
-from typewise.plans.incremental import current_profile_table, merge_status_batch, post_table_rows
+from typewise.plans.incremental import current_profile_table, merge_status_batch
 from typewise.plans.inputs import ProfilingData
 from typewise.schema import FEATURES, MAX_STATUS_ID, RAW_PROFILE_SCHEMA, RAW_STATUS_SCHEMA, TIMELINE_SIZE
 from typewise.sources import keyed_table
 from typewise.sources.profiles import PROFILE_COLUMNS
+from typewise.sources.statuses import POST_COLUMNS, flatten_statuses
 
 
 def read_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -135,16 +136,26 @@ def latest_posts_table(spark: SparkSession, table: str) -> DataFrame:
 
 # -- features and predictions ------------------------------------------------------------
 
+def author_bucket(user_id, buckets: int):
+    """The hash bucket of an author (Spark's hash, so stable across runs)."""
+    return F.pmod(F.hash(user_id), F.lit(buckets))
+
+
 class FeatureRefresher:
     """Recomputes the feature rows (and predictions) of authors touched by a batch.
 
-    ``posts`` and ``profiles`` are keyed tables kept by the two streams.
-    Each refresh is stamped with the time it started reading; the newest
-    stamp wins per author, so concurrent refreshes from the two streams
-    settle on one that saw both tables' latest commits.  Authors that are no
-    longer valid get a tombstone row.
+    ``posts`` and ``profiles`` are keyed tables kept by the two streams.  The
+    post table is partitioned by author bucket inside each batch, so a
+    refresh reads only the buckets of the authors it recomputes.  Each
+    refresh is stamped with the time it started reading; the newest stamp
+    wins per author, so concurrent refreshes from the two streams settle on
+    one that saw both tables' latest commits.  Authors that are no longer
+    valid get a tombstone row.
     """
 
+    # Author buckets of the post table; a refresh reads the touched ones.
+    BUCKETS = 256
+
     def __init__(self, spark: SparkSession, folder: str, source_file: str, tables: str, model=None):
         self.spark = spark
         self.data = ProfilingData(spark, folder)
@@ -160,8 +171,10 @@ class FeatureRefresher:
     def profiles_path(self) -> str:
         return f"{self.tables}/profiles"
 
-    def _view(self) -> ProfilingData:
-        return self.data.with_frames(posts=post_table_rows(self.spark, self.posts_path),
+    def _view(self, buckets: list[int]) -> ProfilingData:
+        pruned = F.col("author_bucket").isin(buckets)
+        posts = keyed_table.read_latest(self.spark, self.posts_path, "post_id", "fetched_at", pruned)
+        return self.data.with_frames(posts=posts.select(*POST_COLUMNS, "fetched_at"),
                                      profiles=current_profile_table(self.spark, self.profiles_path))
 
     def ready(self) -> bool:
@@ -172,7 +185,9 @@ class FeatureRefresher:
         if not self.ready():
             return
         version = time.time_ns() // 1000
-        view = self._view()
+        # At most BUCKETS values reach the driver.
+        buckets = [r[0] for r in touched.select(author_bucket(F.col("user_id"), self.BUCKETS)).distinct().collect()]
+        view = self._view(buckets)
         requested = view.requested(self.source_file, check=False).join(touched, "user_id", "left_semi")
         feats = view.features_of(requested)
         batch_id = f"{version:020d}"
@@ -189,7 +204,9 @@ class FeatureRefresher:
 
     def status_sink(self):
         def sink(batch: DataFrame, epoch: int) -> None:
-            merge_status_batch(self.spark, batch, self.posts_path, f"{epoch:012d}")
+            rows = flatten_statuses(batch, keep_fetched_at=True).withColumn(
+                "author_bucket", author_bucket(F.col("user_id"), self.BUCKETS))
+            keyed_table.merge_batch(rows, self.posts_path, f"{epoch:012d}", ["author_bucket"])
             self.refresh(batch.select(F.col("user.id").alias("user_id")).distinct())
         return sink
 
