@@ -180,3 +180,18 @@ def model_diff(spark: SparkSession, folder: str, model_a: str = "de_2020_full",
     a = centroid.select_model(d.class_models, model_a)
     b = centroid.select_model(d.class_models, model_b)
     return evaluation.model_diff(a, b)
+
+
+def feature_shift(spark: SparkSession, folder: str, file_a: str = DEFAULT_TRAIN_FILE,
+                  file_b: str = DEFAULT_GOLD_FILE) -> DataFrame:
+    """How far the valid authors of ``file_b`` sit from those of ``file_a``, per feature.
+
+    Feature rows are computed once for the authors of both files.
+    """
+    d = ProfilingData(spark, folder)
+    feats = _features(d, d.requested_in([file_a, file_b]))
+
+    def of(source_file: str) -> DataFrame:
+        return feats.join(d.requested(source_file).select("user_id"), "user_id", "left_semi")
+
+    return evaluation.feature_shift(of(file_a), of(file_b))

@@ -487,3 +487,23 @@ SELECT user_id, n_posts, active_days,
        CASE WHEN active_days > 0 THEN {_r5('n_posts / active_days')} END AS posts_per_active_day,
        {_r5('night / n_posts')} AS night_share, {_r5('weekend / n_posts')} AS weekend_share
 FROM agg"""
+
+
+def _file_stats(tag: str, name: str) -> str:
+    cols = ", ".join(f"CAST(f.{c} AS DOUBLE) AS {c}" for c in FEATURES)
+    return f"""
+rows_{tag} AS (SELECT {cols} FROM feat f WHERE f.user_id IN
+               (SELECT user_id FROM requested WHERE source_file = {_q(name)})),
+long_{tag} AS (SELECT feature, value FROM rows_{tag} UNPIVOT (value FOR feature IN ({', '.join(FEATURES)}))),
+stats_{tag} AS (SELECT feature, count(value) AS n_{tag}, avg(value) AS mean_{tag}, stddev_samp(value) AS sd_{tag}
+                FROM long_{tag} GROUP BY feature)"""
+
+
+FEATURE_SHIFT_SQL = _with(BASE_CTES, _timeline_ctes(f"source_file IN ({_q(TRAIN)}, {_q(GOLD)})"),
+                          ANNOTATION_CTES, FEATURE_CTES) + "," + _file_stats("a", TRAIN) + "," + \
+    _file_stats("b", GOLD) + """
+SELECT coalesce(a.feature, b.feature) AS feature, coalesce(n_a, 0) AS n_a, mean_a, sd_a,
+       coalesce(n_b, 0) AS n_b, mean_b, sd_b,
+       CASE WHEN sqrt((sd_a * sd_a + sd_b * sd_b) / 2.0) = 0 THEN NULL
+            ELSE (mean_b - mean_a) / sqrt((sd_a * sd_a + sd_b * sd_b) / 2.0) END AS smd
+FROM stats_a a FULL JOIN stats_b b USING (feature)"""
