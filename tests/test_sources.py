@@ -47,3 +47,13 @@ def test_prediction_file_round_trip(spark, scratch):
     model_io.write_predictions(preds, scratch, with_gold=False)
     back = model_io.read_predictions(spark, scratch)
     assert sorted(back.collect()) == sorted(preds.collect())
+
+
+def test_keyed_json_round_trip(spark, scratch):
+    authors = spark.createDataFrame([(3000000001 + i, "INFP" if i % 3 else None) for i in range(250)],
+                                    "user_id long, mbti string")
+    corpus_src.write_keyed_json(authors, scratch, entries_per_file=100)
+    back = corpus_src.ingest_corpus(corpus_src.read_keyed_json(spark, scratch))
+    assert sorted((r.user_id, r.mbti) for r in back.collect()) == sorted(tuple(r) for r in authors.collect())
+    import glob
+    assert len(glob.glob(os.path.join(scratch, "bucket=*", "*.txt"))) == 3

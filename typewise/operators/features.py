@@ -19,9 +19,6 @@ from typewise.operators import annotate
 from typewise.schema import FEATURES, LINGUISTIC_FEATURES
 
 ENGAGEMENT = ["hashtags", "mentions", "favs", "rts"]
-POST_TYPES = ["media_ll", "url_ll", "reply_ll"]
-TOKEN_CLASS_RATES = ["question_marks", "exclamation_marks", "numbers", "emoticons",
-                     "special_characters"]
 
 
 def profile_features(profiles: DataFrame) -> DataFrame:

@@ -127,6 +127,30 @@ def read_corpus_lines(spark: SparkSession, path: str, source_file: str | None =
     return df.select(name.alias("source_file"), "entry_key", "user_id", "mbti")
 
 
+# Most entries per keyed-JSON object: one object is one file, read by one task.
+KEYED_ENTRIES_PER_FILE = 50_000
+
+
+def write_keyed_json(authors: DataFrame, path: str, entries_per_file: int = KEYED_ENTRIES_PER_FILE) -> None:
+    """Write (user_id, mbti) rows as keyed-JSON corpus files ``{key: {user_id, mbti}}``.
+
+    Rows are spread over enough hash buckets that no object holds much more
+    than ``entries_per_file`` entries; each bucket becomes one object in its
+    own file (folder ``bucket=<b>``), which :func:`read_keyed_json` reads back.  Ids are written as
+    text so 64-bit ids survive any JSON reader; the key is the id.
+    """
+    n = authors.count()
+    buckets = max(1, -(-n // entries_per_file))
+    entry = F.struct(F.col("user_id").cast("string").alias("user_id"), F.col("mbti"))
+    objects = (authors.withColumn("bucket", F.pmod(F.xxhash64("user_id"), F.lit(buckets)))
+               .groupBy("bucket")
+               .agg(F.to_json(F.map_from_entries(F.collect_list(
+                   F.struct(F.col("user_id").cast("string"), entry))), {"ignoreNullFields": "false"})
+                    .alias("value")))
+    # One folder per bucket: each bucket is a single row, so each file holds one object.
+    objects.write.mode("overwrite").partitionBy("bucket").text(path)
+
+
 def write_corpus_lines(authors: DataFrame, path: str) -> None:
     """Write (user_id, mbti) rows as corpus records, one JSON object per line.
 
