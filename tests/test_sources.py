@@ -57,3 +57,21 @@ def test_keyed_json_round_trip(spark, scratch):
     assert sorted((r.user_id, r.mbti) for r in back.collect()) == sorted(tuple(r) for r in authors.collect())
     import glob
     assert len(glob.glob(os.path.join(scratch, "bucket=*", "*.txt"))) == 3
+
+
+def test_json_status_archive_keeps_malformed_records(spark, scratch):
+    from typewise.sources.statuses import post_table
+    from typewise.sources.tables import read_archive
+    os.makedirs(scratch, exist_ok=True)
+    with open(os.path.join(scratch, "statuses.json"), "w") as fh:
+        # Made-up status records: one complete, one with a broken entities field, one cut off.
+        fh.write('{"id": 1, "user": {"id": 5}, "text": "Hallo", "favorite_count": 2, '
+                 '"entities": {"hashtags": [{"text": "a"}], "urls": [], "media": []}, '
+                 '"fetched_at": "2020-09-01T00:00:00Z"}\n')
+        fh.write('{"id": 2, "user": {"id": 5}, "text": "x", "entities": "broken", '
+                 '"fetched_at": "2020-09-01T00:00:00Z"}\n')
+        fh.write('{"id": 3, "user": {"id": 5}, "text": \n')
+    raw = read_archive(spark, scratch, "statuses", "json")
+    rows = {r.post_id: r for r in post_table(raw).collect() if r.post_id is not None}
+    assert rows[1].hashtags_count == 1 and rows[1].has_media and not rows[1].has_url and rows[1].fav_count == 2
+    assert rows[2].hashtags_count == 0 and not rows[2].has_media

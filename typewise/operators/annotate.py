@@ -21,7 +21,7 @@ from typewise.functions.text import is_terminator, lookup_key, token_array, toke
 from typewise.session import broadcast_if_within
 
 # Largest lexicon broadcast to every task; past it the lookup is a shuffle join.
-LEXICON_BROADCAST_ROWS = 5_000_000
+LEXICON_BROADCAST_ROWS = 2_000_000
 
 ANNOTATION_COLUMNS = ["user_id", "post_id", "idx", "token", "class", "sent_id", "lemma", "pos",
                       "ent_type", "ent_start"]

@@ -24,3 +24,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     if name in _SCHEMAS:
         reader = reader.schema(_SCHEMAS[name])
     return reader.parquet(table_path(folder, name))
+
+
+def read_archive(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """Read an archive table (statuses, accounts, fetch_attempts) stored as Parquet or JSON Lines.
+
+    JSON is read against the declared schema in PERMISSIVE mode: a malformed
+    record is kept with null fields, and every field then takes its own
+    default downstream.
+    """
+    reader = spark.read.schema(_SCHEMAS[name])
+    if fmt == "json":
+        return reader.option("mode", "PERMISSIVE").json(path)
+    if fmt == "parquet":
+        return reader.parquet(path)
+    raise ValueError(f"unknown format {fmt!r}")
