@@ -31,10 +31,13 @@ def _labelled_requested(d: ProfilingData, source_file: str) -> DataFrame:
 
 def split_corpus(spark: SparkSession, folder: str, source_file: str = DEFAULT_TRAIN_FILE,
                  seed: int = DEFAULT_SEED, output: str | None = None) -> DataFrame:
-    """(user_id, mbti, split); the three sets are written as corpus records, one folder each."""
+    """(user_id, mbti, split); the three sets are written as corpus records, one folder each,
+    with their shares (overall and per label) in ``_shares``."""
     d = ProfilingData(spark, folder)
     splits = split.split_authors(_labelled_requested(d, source_file), seed)
-    write_split_sets(splits, output or scratch_path(spark, "splits"))
+    out = output or scratch_path(spark, "splits")
+    write_split_sets(splits, out)
+    split.split_shares(read_split_sets(spark, out)).write.mode("overwrite").parquet(f"{out}/_shares")
     return splits
 
 

@@ -84,38 +84,51 @@ def status_merge(spark: SparkSession, folder: str, table: str | None = None) ->
 
 # -- features -------------------------------------------------------------------
 
-def _features_upto(d: ProfilingData, statuses: DataFrame, requested: DataFrame) -> DataFrame:
-    """Author features computed from the given raw statuses."""
-    return d.with_frames(statuses=statuses).features_of(requested)
+FEATURE_KEY, FEATURE_VERSION = "user_id", "_version"
 
 
-def refresh_features(stored: DataFrame, d: ProfilingData, requested: DataFrame, since,
-                     table: str) -> DataFrame:
-    """Recompute the feature rows of authors with statuses fetched after ``since``.
+def feature_table_rows(spark: SparkSession, table: str) -> DataFrame:
+    """Current rows of a keyed feature table (tombstoned authors left out)."""
+    cur = keyed_table.read_latest(spark, table, FEATURE_KEY, FEATURE_VERSION)
+    return cur.where(~F.col("_deleted")).select("user_id", "description", *FEATURES)
 
-    Unchanged authors keep their stored rows; changed authors get fresh rows
-    or, when no longer valid, are removed.  The result is written to
-    ``table`` (overwrite, so a re-run after a stop rewrites the same rows).
+
+def _stamped(rows: DataFrame, version: int) -> DataFrame:
+    return rows.withColumn("_deleted", F.lit(False)).withColumn(FEATURE_VERSION, F.lit(version).cast("long"))
+
+
+def refresh_features(d: ProfilingData, requested: DataFrame, since: str, table: str, version: int) -> DataFrame:
+    """Upsert fresh feature rows for authors with statuses fetched after ``since``.
+
+    Authors without such statuses keep their stored rows; changed authors get
+    a new version of their row, or a tombstone when they are no longer
+    valid.  The batch is written under a fixed id, so running an interrupted
+    refresh again rewrites the same batch.
     """
     changed = (d.statuses.where(F.col("fetched_at") > utc_instant(since))
                .select(F.col("user.id").alias("user_id")).distinct())
-    touched = requested.join(changed, "user_id", "left_semi")
-    fresh = d.features_of(touched)
-    kept = stored.join(changed, "user_id", "left_anti")
-    kept.unionByName(fresh).write.mode("overwrite").parquet(table)
-    return d.spark.read.parquet(table).select("user_id", "description", *FEATURES)
+    touched = requested.join(changed, "user_id", "left_semi").select("user_id")
+    fresh = d.features_of(requested.join(changed, "user_id", "left_semi"))
+    rows = (touched.join(fresh, "user_id", "left")
+            .withColumn("_deleted", F.col("description").isNull())
+            .withColumn(FEATURE_VERSION, F.lit(version).cast("long")))
+    keyed_table.merge_batch(rows, table, f"refresh-{version}")
+    return feature_table_rows(d.spark, table)
 
 
 def incremental_features(spark: SparkSession, folder: str, source_file: str = DEFAULT_TRAIN_FILE,
                          since: str = "2020-10-01 00:00:00", output: str | None = None) -> DataFrame:
-    """Build the feature table from statuses fetched up to ``since``, then refresh it
-    with everything fetched later; returns the refreshed table."""
+    """Build the feature table from statuses fetched up to ``since`` (UTC), then
+    refresh it with everything fetched later; returns the refreshed table.
+
+    The table is keyed by user_id: the build is batch ``base`` (version 0),
+    the refresh batch ``refresh-1``; either step run again rewrites its own
+    batch only, and a completed build is not repeated.
+    """
     d = ProfilingData(spark, folder)
-    out = output or scratch_path(spark, "incremental_features")
+    table = output or scratch_path(spark, "incremental_features")
     requested = d.requested(source_file)
-    early = d.statuses.where(F.col("fetched_at") <= utc_instant(since))
-    stored_path = f"{out}/as_of_since"
-    if not keyed_table.table_exists(spark, f"{stored_path}/_SUCCESS"):
-        _features_upto(d, early, requested).write.mode("overwrite").parquet(stored_path)
-    stored = spark.read.parquet(stored_path)
-    return refresh_features(stored, d, requested, since, f"{out}/refreshed")
+    if "base" not in keyed_table.merged_batches(spark, table):
+        early = d.statuses.where(F.col("fetched_at") <= utc_instant(since))
+        keyed_table.merge_batch(_stamped(d.with_frames(statuses=early).features_of(requested), 0), table, "base")
+    return refresh_features(d, requested, since, table, 1)

@@ -9,7 +9,7 @@ from typewise.operators import centroid, evaluation
 from typewise.plans.inputs import ProfilingData
 from typewise.schema import (DEFAULT_BATCH_FILE, DEFAULT_GOLD_FILE, DEFAULT_MODEL,
                              DEFAULT_TRAIN_FILE, FEATURES)
-from typewise.session import one_row, require_rows, scratch_path
+from typewise.session import cut_lineage, one_row, require_rows, scratch_path
 from typewise.sources import models as model_io
 
 
@@ -79,8 +79,12 @@ def prediction_export(spark: SparkSession, folder: str, source_file: str = DEFAU
         "user_id", "prediction", "gold", F.col("distance").alias("error"))
     labelled_file = not req.where(F.col("mbti").isNotNull()).isEmpty()
     path = output or scratch_path(spark, "predictions")
-    model_io.write_predictions(preds, path, with_gold=labelled_file)
-    return model_io.read_predictions(spark, path)
+    computed = cut_lineage(preds, "predictions")
+    model_io.write_predictions(computed, f"{path}/tsv", with_gold=labelled_file)
+    back = model_io.read_predictions(spark, f"{path}/tsv")
+    if not back.exceptAll(computed).isEmpty() or not computed.exceptAll(back).isEmpty():
+        raise ValueError("predictions read back from the TSV files differ from those written")
+    return back
 
 
 def _gold_predictions(d: ProfilingData, gold_file: str, model) -> tuple[DataFrame, DataFrame]:

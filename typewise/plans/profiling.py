@@ -35,9 +35,15 @@ def profile_upsert(spark: SparkSession, folder: str, table: str | None = None) -
 
 
 def status_ingest(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Flatten and de-duplicate raw statuses into the post table, written and read back."""
+    """Flatten and de-duplicate raw statuses into the post table, written and read back.
+
+    The counts of raw records that needed a default are written beside it
+    (``output/defaults``); the posts go to ``output/posts``.
+    """
     d = ProfilingData(spark, folder)
-    return status_src.write_post_table(d.statuses, output or scratch_path(spark, "posts"))
+    out = output or scratch_path(spark, "status_ingest")
+    status_src.record_defaults(d.statuses).write.mode("overwrite").parquet(f"{out}/defaults")
+    return status_src.write_post_table(d.statuses, f"{out}/posts")
 
 
 def record_defaults(spark: SparkSession, folder: str) -> DataFrame:
