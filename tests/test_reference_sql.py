@@ -66,6 +66,8 @@ CASES = {
     "feature_class_summary": (models.feature_class_summary, sql.FEATURE_CLASS_SUMMARY_SQL),
     "model_diff": (models.model_diff, sql.MODEL_DIFF_SQL),
     "feature_shift": (models.feature_shift, sql.FEATURE_SHIFT_SQL),
+    "train_evaluate": (experiments.train_evaluate, sql.TRAIN_EVALUATE_SQL),
+    "model_comparison": (experiments.model_comparison, sql.MODEL_COMPARISON_SQL),
     "label_conflicts": (reports.label_conflicts, sql.LABEL_CONFLICTS_SQL),
     "class_distribution": (reports.class_distribution, sql.CLASS_DISTRIBUTION_SQL),
     "corpus_overlap": (reports.corpus_overlap, sql.CORPUS_OVERLAP_SQL),

@@ -507,3 +507,55 @@ SELECT coalesce(a.feature, b.feature) AS feature, coalesce(n_a, 0) AS n_a, mean_
        CASE WHEN sqrt((sd_a * sd_a + sd_b * sd_b) / 2.0) = 0 THEN NULL
             ELSE (mean_b - mean_a) / sqrt((sd_a * sd_a + sd_b * sd_b) / 2.0) END AS smd
 FROM stats_a a FULL JOIN stats_b b USING (feature)"""
+
+
+def _nearest_ctes(features: str, model: str, model_key: str | None = None) -> str:
+    """CTEs dist_all and best_all: every author of ``features`` against every row of ``model``.
+
+    With ``model_key`` the model has several models (one per key value) and
+    each author is scored under each.
+    """
+    key_sel = f"m.{model_key} AS mkey, " if model_key else "NULL AS mkey, "
+    return f"""
+dist_all AS (
+  SELECT {key_sel}f.user_id, m.mbti, m.model_order, {_distance_expr('f', 'm')} AS distance
+  FROM {features} f, {model} m),
+best_all AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY mkey, user_id ORDER BY round(distance, 9), model_order) AS pos
+    FROM dist_all) WHERE pos = 1)"""
+
+
+_BOTH = f"source_file IN ({_q(TRAIN)}, {_q(GOLD)})"
+
+TRAIN_EVALUATE_SQL = _with(BASE_CTES, _timeline_ctes(_BOTH), ANNOTATION_CTES, FEATURE_CTES) + f""",
+train_lab AS (
+  SELECT r.mbti, f.* EXCLUDE (user_id, description) FROM requested r JOIN feat f USING (user_id)
+  WHERE r.source_file = {_q(TRAIN)} AND r.mbti IS NOT NULL),
+cent AS (SELECT mbti, {_UNITS} FROM train_lab GROUP BY mbti),
+tm AS (SELECT CAST(row_number() OVER (ORDER BY mbti) - 1 AS INTEGER) AS model_order, * FROM cent),
+gold AS (SELECT user_id, mbti FROM requested WHERE source_file = {_q(GOLD)} AND mbti IS NOT NULL),
+gold_feat AS (SELECT f.* FROM feat f WHERE f.user_id IN (SELECT user_id FROM gold)),""" + \
+    _nearest_ctes("gold_feat", "tm").lstrip() + f"""
+SELECT CAST((SELECT count(*) FROM tm) AS INTEGER) AS n_classes, count(*) AS n_requested,
+       count(b.mbti) AS n_scored,
+       (count(*) FILTER (WHERE b.mbti = g.mbti))::DOUBLE / count(b.mbti) AS accuracy,
+       sum(round_even(b.distance * 100000.0, 0)) / count(b.mbti) / 100000.0 AS mean_error
+FROM gold g LEFT JOIN best_all b USING (user_id)"""
+
+MODEL_COMPARISON_SQL = _with(BASE_CTES, _timeline_ctes(f"{_file(GOLD)} AND mbti IS NOT NULL"), ANNOTATION_CTES,
+                             FEATURE_CTES) + f""",
+cm AS (SELECT model_name, row_index AS model_order, mbti, {', '.join(FEATURES)} FROM class_models),
+gold_feat AS (SELECT f.* FROM feat f WHERE f.user_id IN (SELECT user_id FROM req)),""" + \
+    _nearest_ctes("gold_feat", "cm", "model_name").lstrip() + f""",
+names AS (SELECT DISTINCT model_name FROM class_models),
+scored AS (
+  SELECT n.model_name, count(b.mbti) AS n_scored,
+         (count(*) FILTER (WHERE b.mbti = r.mbti))::DOUBLE / count(b.mbti) AS accuracy,
+         sum(round_even(b.distance * 100000.0, 0)) / count(b.mbti) / 100000.0 AS mean_error
+  FROM names n CROSS JOIN req r LEFT JOIN best_all b ON b.mkey = n.model_name AND b.user_id = r.user_id
+  GROUP BY n.model_name)
+SELECT model_name, n_scored, accuracy, mean_error,
+       CAST(row_number() OVER (ORDER BY accuracy DESC NULLS LAST, mean_error ASC NULLS LAST, model_name) AS INTEGER)
+         AS rank
+FROM scored"""
