@@ -79,9 +79,10 @@ def class_centroids(labelled: DataFrame) -> DataFrame:
 def train_model(labelled: DataFrame) -> DataFrame:
     """The model table: (row_index, mbti, 22 means), labels numbered in code-point order.
 
-    The numbering window runs over one row per label.
+    The numbering window runs over one row per label; those rows are first
+    gathered into one partition without a shuffle.
     """
-    wide = centroid_table(labelled)
+    wide = centroid_table(labelled).coalesce(1)
     order = Window.orderBy("mbti")
     return wide.select((F.row_number().over(order) - 1).cast("int").alias("row_index"), "mbti",
                        *[F.col(f) for f in FEATURES])
