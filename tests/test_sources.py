@@ -75,3 +75,14 @@ def test_json_status_archive_keeps_malformed_records(spark, scratch):
     rows = {r.post_id: r for r in post_table(raw).collect() if r.post_id is not None}
     assert rows[1].hashtags_count == 1 and rows[1].has_media and not rows[1].has_url and rows[1].fav_count == 2
     assert rows[2].hashtags_count == 0 and not rows[2].has_media
+
+
+def test_command_line_train_and_predict(spark, sf001, scratch, capsys):
+    import json
+    from typewise.__main__ import main
+    main(["train", sf001, "train_de.json", f"{scratch}/run", "--gold", "gold_de.json"])
+    row = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
+    assert row["n_classes"] > 0 and row["n_scored"] > 0
+    main(["predict", sf001, "batch_2020_09.json", f"{scratch}/run/model", f"{scratch}/preds"])
+    out = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
+    assert out["predictions"] > 0

@@ -68,6 +68,16 @@ def predict_authors(spark: SparkSession, folder: str, source_file: str = DEFAULT
     return require_rows(back, f"no valid author in {source_file!r}")
 
 
+def predict_with_model_file(spark: SparkSession, folder: str, source_file: str, model_path: str,
+                            output: str) -> DataFrame:
+    """Apply a model TSV file (as written by :func:`train_model`) to one source file."""
+    d = ProfilingData(spark, folder)
+    req = d.requested(source_file)
+    model = centroid.model_constant(model_io.read_model(spark, model_path))
+    model_io.write_predictions(centroid.predict(_features(d, req), model, req), output, with_gold=True)
+    return require_rows(model_io.read_predictions(spark, output), f"no valid author in {source_file!r}")
+
+
 def prediction_export(spark: SparkSession, folder: str, source_file: str = DEFAULT_GOLD_FILE,
                       model_name: str = DEFAULT_MODEL, output: str | None = None) -> DataFrame:
     """Predictions with unrounded errors written as TSV and read back."""
