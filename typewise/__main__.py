@@ -1,4 +1,4 @@
-"""Command line: ``spark-submit -m typewise <mode> ...`` (or ``python -m typewise``).
+"""Command line: ``python -m typewise <mode> ...``.
 
 Modes:
 
