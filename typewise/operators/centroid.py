@@ -23,7 +23,7 @@ from typewise.schema import BOOLEAN_FEATURES, FEATURES
 
 # Upper bound on the rows of one model shipped to every task.
 MAX_MODEL_ROWS = 4096
-# Distances closer than this count as equal when choosing the nearest class.
+# Distances equal after rounding to this many decimals tie; the lower model order wins.
 TIE_DECIMALS = 9
 
 
