@@ -124,6 +124,11 @@ def model_constant(model: DataFrame) -> Column:
     rows are fetched), checked like :func:`validate_model`, and inlined in
     the plan, like the parameters of any fitted model.
     """
+    return model_constant_and_size(model)[0]
+
+
+def model_constant_and_size(model: DataFrame) -> tuple[Column, int]:
+    """:func:`model_constant` and the number of model rows, from one read."""
     missing = [f for f in FEATURES if f not in model.columns]
     if missing:
         raise ValueError(f"model lacks feature columns: {missing}")
@@ -137,7 +142,7 @@ def model_constant(model: DataFrame) -> Column:
     if None in orders or None in labels or len(set(orders)) != len(rows) or len(set(labels)) != len(rows):
         raise ValueError("model labels and row indexes must be present and distinct")
     rows = sorted(rows, key=lambda r: r["row_index"])
-    return _model_literal([(int(r["row_index"]), r["mbti"], [r[f] for f in FEATURES]) for r in rows])
+    return _model_literal([(int(r["row_index"]), r["mbti"], [r[f] for f in FEATURES]) for r in rows]), len(rows)
 
 
 def _model_literal(rows: list[tuple[int, str, list[float | None]]]) -> Column:

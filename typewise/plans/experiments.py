@@ -99,12 +99,12 @@ def split_train_evaluate(spark: SparkSession, folder: str, source_file: str = DE
     n_train = train_rows.count()
     model = train_from(train_rows, f"{out}/model")
     held = sets.where(F.col("split") == held_out).select("user_id", "mbti")
-    preds = centroid.predict(feats.join(held.select("user_id"), "user_id", "left_semi"),
-                             centroid.model_constant(model), held)
+    constant, n_classes = centroid.model_constant_and_size(model)
+    preds = centroid.predict(feats.join(held.select("user_id"), "user_id", "left_semi"), constant, held)
     model_io.write_predictions(preds, f"{out}/predictions", with_gold=True)
     result = evaluation.evaluate(held, model_io.read_predictions(spark, f"{out}/predictions"))
     return require_scored(result.select(F.lit(n_train).cast("long").alias("n_train_scored"),
-                                        F.lit(model.count()).cast("int").alias("n_classes"), "*"))
+                                        F.lit(n_classes).cast("int").alias("n_classes"), "*"))
 
 
 def train_evaluate(spark: SparkSession, folder: str, train_file: str = DEFAULT_TRAIN_FILE,
@@ -116,11 +116,11 @@ def train_evaluate(spark: SparkSession, folder: str, train_file: str = DEFAULT_T
     gold_req = _labelled_requested(d, gold_file)
     feats = _shared_features(d, d.requested_in([train_file, gold_file]))
     model = train_from(centroid.labelled_features(train_req, feats), f"{out}/model")
-    preds = centroid.predict(feats.join(gold_req.select("user_id"), "user_id", "left_semi"),
-                             centroid.model_constant(model), gold_req)
+    constant, n_classes = centroid.model_constant_and_size(model)
+    preds = centroid.predict(feats.join(gold_req.select("user_id"), "user_id", "left_semi"), constant, gold_req)
     model_io.write_predictions(preds, f"{out}/predictions", with_gold=True)
     result = evaluation.evaluate(gold_req, model_io.read_predictions(spark, f"{out}/predictions"))
-    return require_scored(result.select(F.lit(model.count()).cast("int").alias("n_classes"), "*"))
+    return require_scored(result.select(F.lit(n_classes).cast("int").alias("n_classes"), "*"))
 
 
 def _per_key_models(sums: DataFrame, key: str) -> DataFrame:
