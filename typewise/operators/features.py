@@ -202,18 +202,18 @@ def approx_vocab_size(timeline_posts: DataFrame, lexicon: DataFrame, lg_nom_entr
     The sketch keeps up to 2**lg_nom_entries hashes per author; below that it
     is exact, above it the relative standard error is about
     1 / sqrt(2**lg_nom_entries) (1.6% at the default 12).  Only token classes
-    and lemmas are needed, so no window runs, and sketches merge map-side: an
-    author with an unbounded timeline never gathers its lemmas or posts in
-    one task.  The estimate is not rounded.
+    and lemmas are needed, so no window runs; posts and lemmas are counted in
+    one pass (posts without tokens keep one row), and sketches merge
+    map-side: an author with an unbounded timeline never gathers its lemmas
+    or posts in one task.  The estimate is not rounded.
     """
-    toks = annotate.with_lexicon(annotate.with_token_class(annotate.tokens(timeline_posts)), lexicon)
-    sketches = (toks.where(F.col("class") == "alpha")
-                .groupBy("user_id")
-                .agg(F.theta_sketch_agg("lemma", lg_nom_entries).alias("_sk")))
-    n = timeline_posts.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
+    toks = annotate.with_lexicon(annotate.with_token_class(annotate.tokens(timeline_posts, outer=True)), lexicon)
+    first = F.col("idx").isNull() | (F.col("idx") == 0)
+    lemmas = F.when(F.col("class") == "alpha", F.col("lemma"))
+    agg = toks.groupBy("user_id").agg(F.count_if(first).alias("n"),
+                                      F.theta_sketch_agg(lemmas, lg_nom_entries).alias("_sk"))
     est = F.coalesce(F.theta_sketch_estimate("_sk").cast("double"), F.lit(0.0))
-    return n.join(sketches, "user_id", "left").select(
-        "user_id", (est / F.col("n").cast("double")).alias("approx_vocab_size"))
+    return agg.select("user_id", (est / F.col("n").cast("double")).alias("approx_vocab_size"))
 
 
 def lexicon_coverage(annotations: DataFrame, lexicon: DataFrame) -> DataFrame:
