@@ -89,7 +89,7 @@ def valid_authors(spark: SparkSession, folder: str, source_file: str = DEFAULT_T
 def dropped_authors(spark: SparkSession, folder: str, source_file: str = DEFAULT_TRAIN_FILE) -> DataFrame:
     d = ProfilingData(spark, folder)
     req = d.requested(source_file)
-    return timeline.dropped_authors(req, d.profiles, d.timeline(req))
+    return timeline.dropped_authors(req, d.profile_rows, d.timeline(req))
 
 
 def timeline_coverage(spark: SparkSession, folder: str, source_file: str = DEFAULT_TRAIN_FILE,
