@@ -46,3 +46,14 @@ def test_incremental_features_match_full_build(spark, sf001, scratch):
     assert sorted(refreshed.collect()) == sorted(full.collect())
     again = incremental.incremental_features(spark, sf001, output=scratch)
     assert sorted(again.collect()) == sorted(full.collect())
+
+
+def test_status_merge_in_any_order(spark, scratch):
+    day = dt.timedelta(days=1)
+    late = R.statuses(spark, [R.status(1, 5, fav=9, fetched=R.T0 + 3 * day), R.status(2, 5, fetched=R.T0 + 2 * day)])
+    early = R.statuses(spark, [R.status(1, 5, fav=1, fetched=R.T0), R.status(3, 6, fetched=R.T0 + day)])
+    incremental.merge_statuses(spark, late, scratch)
+    merged = incremental.merge_statuses(spark, early, scratch)
+    expected = post_table(late.unionByName(early), keep_fetched_at=True)
+    assert sorted(merged.collect()) == sorted(expected.collect())
+    assert incremental.last_merged(spark, scratch) == str((R.T0 + 3 * day).date())

@@ -36,7 +36,8 @@ def current_profile_table(spark: SparkSession, table: str) -> DataFrame:
 
 # -- posts ----------------------------------------------------------------------
 
-def _last_merged(spark: SparkSession, table: str) -> str | None:
+def last_merged(spark: SparkSession, table: str) -> str | None:
+    """The newest batch recorded as merged into ``table`` (None before the first)."""
     path = f"{table}/{PROGRESS}"
     if not keyed_table.table_exists(spark, path):
         return None
@@ -51,15 +52,17 @@ def _record_progress(spark: SparkSession, table: str, batch: str) -> None:
 def merge_statuses(spark: SparkSession, raw: DataFrame, table: str) -> DataFrame:
     """Merge raw statuses into the post table in batches by UTC fetch date.
 
-    Batches after the last recorded one are written in one job (each date
-    its own partition), then the last date is recorded; a restart skips the
-    dates already recorded.  Returns the current post table.
+    Dates not yet in the table are written in one job (each date its own
+    partition, committed together), then the newest merged date is recorded.
+    A restart skips the dates already merged, whatever their order, so
+    merging batches in any order or twice gives the same table.  Returns the
+    current post table.
     """
     day = utc_date(F.col("fetched_at")).cast("string")
     rows = flatten_statuses(raw, keep_fetched_at=True).withColumn("_day", day)
-    last = _last_merged(spark, table)
-    if last is not None:
-        rows = rows.where(F.col("_day") > F.lit(last))
+    done = keyed_table.merged_batches(spark, table)
+    if done:
+        rows = rows.where(~F.col("_day").isin(done))
     keyed_table.merge_batches(rows, table, "_day")
     newest = keyed_table.merged_batches(spark, table)
     if newest:
