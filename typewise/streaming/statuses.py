@@ -77,7 +77,9 @@ def count_authors(statuses: DataFrame, table: str, checkpoint: str, max_id: int
 
     Distinct counts come from streaming de-duplication on the status id
     followed by an aggregation per author; the last fetch time is a separate
-    aggregation over every row, repeats included.
+    aggregation over every row, repeats included.  Whether a status is a
+    repost (its retweeted_status) is the same in every fetched version, so
+    the first version seen decides it.
     """
     distinct = (statuses.select(F.col("id"), F.col("user.id").alias("user_id"),
                                 F.col("retweeted_status").isNotNull().alias("is_repost"))
