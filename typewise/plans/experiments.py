@@ -102,7 +102,7 @@ def split_train_evaluate(spark: SparkSession, folder: str, source_file: str = DE
     constant, n_classes = centroid.model_constant_and_size(model)
     preds = centroid.predict(feats.join(held.select("user_id"), "user_id", "left_semi"), constant, held)
     model_io.write_predictions(preds, f"{out}/predictions", with_gold=True)
-    result = evaluation.evaluate(held, model_io.read_predictions(spark, f"{out}/predictions"))
+    result = evaluation.evaluate(held, model_io.read_predictions(spark, f"{out}/predictions", has_gold=True))
     return require_scored(result.select(F.lit(n_train).cast("long").alias("n_train_scored"),
                                         F.lit(n_classes).cast("int").alias("n_classes"), "*"))
 
@@ -119,7 +119,7 @@ def train_evaluate(spark: SparkSession, folder: str, train_file: str = DEFAULT_T
     constant, n_classes = centroid.model_constant_and_size(model)
     preds = centroid.predict(feats.join(gold_req.select("user_id"), "user_id", "left_semi"), constant, gold_req)
     model_io.write_predictions(preds, f"{out}/predictions", with_gold=True)
-    result = evaluation.evaluate(gold_req, model_io.read_predictions(spark, f"{out}/predictions"))
+    result = evaluation.evaluate(gold_req, model_io.read_predictions(spark, f"{out}/predictions", has_gold=True))
     return require_scored(result.select(F.lit(n_classes).cast("int").alias("n_classes"), "*"))
 
 

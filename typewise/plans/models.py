@@ -64,7 +64,7 @@ def predict_authors(spark: SparkSession, folder: str, source_file: str = DEFAULT
     preds = _predictions(d, source_file, model_name)
     path = output or scratch_path(spark, "predictions")
     model_io.write_predictions(preds, path, with_gold=True)
-    back = model_io.read_predictions(spark, path)
+    back = model_io.read_predictions(spark, path, has_gold=True)
     return require_rows(back, f"no valid author in {source_file!r}")
 
 
@@ -75,7 +75,7 @@ def predict_with_model_file(spark: SparkSession, folder: str, source_file: str,
     req = d.requested(source_file)
     model = centroid.model_constant(model_io.read_model(spark, model_path))
     model_io.write_predictions(centroid.predict(_features(d, req), model, req), output, with_gold=True)
-    return require_rows(model_io.read_predictions(spark, output), f"no valid author in {source_file!r}")
+    return require_rows(model_io.read_predictions(spark, output, has_gold=True), f"no valid author in {source_file!r}")
 
 
 def prediction_export(spark: SparkSession, folder: str, source_file: str = DEFAULT_GOLD_FILE,
@@ -91,7 +91,7 @@ def prediction_export(spark: SparkSession, folder: str, source_file: str = DEFAU
     path = output or scratch_path(spark, "predictions")
     computed = cut_lineage(preds, "predictions")
     model_io.write_predictions(computed, f"{path}/tsv", with_gold=labelled_file)
-    back = model_io.read_predictions(spark, f"{path}/tsv")
+    back = model_io.read_predictions(spark, f"{path}/tsv", has_gold=labelled_file)
     if not back.exceptAll(computed).isEmpty() or not computed.exceptAll(back).isEmpty():
         raise ValueError("predictions read back from the TSV files differ from those written")
     return back
@@ -110,7 +110,7 @@ def evaluate_model(spark: SparkSession, folder: str, gold_file: str = DEFAULT_GO
     gold, preds = _gold_predictions(d, gold_file, stored_model(d, model_name))
     if output is not None:
         model_io.write_predictions(preds, output, with_gold=True)
-        preds = model_io.read_predictions(spark, output)
+        preds = model_io.read_predictions(spark, output, has_gold=True)
     return require_scored(evaluation.evaluate(gold, preds))
 
 

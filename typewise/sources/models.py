@@ -44,10 +44,15 @@ def write_predictions(predictions: DataFrame, path: str, with_gold: bool) -> Non
     predictions.select(*cols).write.mode("overwrite").options(**_TSV).csv(path)
 
 
-def read_predictions(spark: SparkSession, path: str) -> DataFrame:
-    """Read prediction TSV parts back; gold is null when the file has no gold column."""
-    header = spark.read.options(sep="\t").csv(path).limit(1).collect()
-    has_gold = bool(header) and "gold" in list(header[0])
+def read_predictions(spark: SparkSession, path: str, has_gold: bool | None = None) -> DataFrame:
+    """Read prediction TSV parts back; gold is null when the file has no gold column.
+
+    ``has_gold`` says whether the files carry gold; when unknown, the header
+    of one file is read first.
+    """
+    if has_gold is None:
+        header = spark.read.options(sep="\t").csv(path).limit(1).collect()
+        has_gold = bool(header) and "gold" in list(header[0])
     fields = [f for f in PREDICTION_FILE_SCHEMA.fields if has_gold or f.name != "gold"]
     df = spark.read.options(**_TSV).option("enforceSchema", "false").schema(T.StructType(fields)).csv(path)
     if not has_gold:
