@@ -40,10 +40,6 @@ def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     return spark.read.parquet(path)
 
 
-def has_rows(df: DataFrame) -> bool:
-    return not df.isEmpty()
-
-
 def require_rows(df: DataFrame, message: str) -> DataFrame:
     """Raise ``ValueError`` when ``df`` is empty; return it unchanged otherwise."""
     if df.isEmpty():

@@ -149,14 +149,3 @@ def write_keyed_json(authors: DataFrame, path: str, entries_per_file: int = KEYE
                     .alias("value")))
     # One folder per bucket: each bucket is a single row, so each file holds one object.
     objects.write.mode("overwrite").partitionBy("bucket").text(path)
-
-
-def write_corpus_lines(authors: DataFrame, path: str) -> None:
-    """Write (user_id, mbti) rows as corpus records, one JSON object per line.
-
-    The id is written as text so that 64-bit ids survive any JSON reader; the
-    entry key is the id itself, unique within the written set.
-    """
-    (authors.select(F.col("user_id").cast("string").alias("entry_key"),
-                    F.col("user_id").cast("string").alias("user_id"), "mbti")
-     .write.mode("overwrite").option("ignoreNullFields", "false").json(path))
