@@ -57,3 +57,13 @@ def test_status_merge_in_any_order(spark, scratch):
     expected = post_table(late.unionByName(early), keep_fetched_at=True)
     assert sorted(merged.collect()) == sorted(expected.collect())
     assert incremental.last_merged(spark, scratch) == str((R.T0 + 3 * day).date())
+
+
+def test_features_from_a_written_post_table(spark, odd, scratch):
+    from typewise.plans import profiling
+    from typewise.plans.inputs import ProfilingData
+    posts = profiling.status_ingest(spark, odd, output=scratch)
+    d = ProfilingData(spark, odd)
+    req = d.requested("train_de.json")
+    reused = d.with_frames(posts=posts).features_of(req)
+    assert sorted(reused.collect()) == sorted(d.features_of(req).collect())
