@@ -22,55 +22,58 @@ from typewise.llm.text_columns import with_text_columns
 PASSAGE_BYTES = 1024
 DICTIONARY_BYTES = 64 << 10
 LEVEL = 3
+SHORT_BYTES = 100
 
 
 def _passages(text: bytes) -> list[bytes]:
     return [text[i:i + PASSAGE_BYTES] for i in range(0, len(text), PASSAGE_BYTES)]
 
 
-class SizeDifference:
-    """Mean and lowest normalised size difference over the passages of a text (positive: nearer to good texts)."""
+class CompressedSizes:
+    """What the compressed sizes of a text's passages say: three numbers, all 0 for an empty text.
+
+    The mean and the lowest normalised difference (positive: nearer to good
+    texts), and how far the most repetitive passage shrinks beyond the usual,
+    which neither dictionary has a part in.
+    """
 
     def __init__(self, good: bytes, bad: bytes):
         self.packers = [zstandard.ZstdCompressor(level=LEVEL, dict_data=zstandard.ZstdCompressionDict(d),
                                                  write_content_size=False, write_dict_id=False) for d in (good, bad)]
 
-    def __call__(self, text: bytes) -> tuple[float, float]:
+    def __call__(self, text: bytes) -> tuple[float, float, float]:
         if not text:
-            return 0.0, 0.0
-        good, bad = (np.array([len(p.compress(x)) for x in _passages(text)], float) for p in self.packers)
-        if len(good) > 1 and len(text) % PASSAGE_BYTES and len(text) % PASSAGE_BYTES < PASSAGE_BYTES // 4:
-            shares = (bad - good)[:-1] / (bad + good)[:-1]  # a short rest says little by itself
-        else:
-            shares = (bad - good) / (bad + good)
-        return float((bad - good).sum() / (bad + good).sum()), float(shares.min())
+            return 0.0, 0.0, 0.0
+        passages = _passages(text)
+        good, bad = (np.array([len(p.compress(x)) for x in passages], float) for p in self.packers)
+        difference, total = bad - good, bad + good + SHORT_BYTES  # a short passage says little
+        share = total / (2 * np.array([len(x) for x in passages]) + SHORT_BYTES)
+        return float(difference.sum() / total.sum()), float((difference / total).min()), float(min(0.0, np.log(share.min() / 0.2)))
 
 
 @dataclass(frozen=True)
 class QualityModel:
     good: bytes
     bad: bytes
-    weights: tuple[float, float, float]
+    weights: tuple[float, ...]
 
     def scorer(self):
-        difference = SizeDifference(self.good, self.bad)
+        sizes = CompressedSizes(self.good, self.bad)
 
         def score(text: bytes | None) -> float:
-            mean, low = difference(text or b"")
-            z = self.weights[0] + self.weights[1] * mean + self.weights[2] * low
+            z = self.weights[0] + float(np.dot(self.weights[1:], sizes(text or b"")))
             return float(1 / (1 + np.exp(-np.clip(z, -30, 30))))
         return score
 
 
-def _calibrate(features: np.ndarray, good: np.ndarray) -> tuple[float, ...]:
-    """Logistic regression by Newton steps, with a slight pull to zero that keeps separable data finite."""
+def _calibrate(features: np.ndarray, good: np.ndarray, weight: np.ndarray) -> tuple[float, ...]:
+    """Weighted logistic regression by Newton steps, with a slight pull to zero that keeps separable data finite."""
     x = np.column_stack([np.ones(len(features)), features])
-    w = np.zeros(x.shape[1])
+    pull, w = np.full(x.shape[1], 1e-3), np.zeros(x.shape[1])
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        pull = np.array([1e-6, 1e-4, 1e-4])
-        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.diag(pull), x.T @ (good - p) - pull * w)
-        w += step
+        step = np.linalg.solve((x * (weight * p * (1 - p))[:, None]).T @ x + np.diag(pull), x.T @ (weight * (good - p)) - pull * w)
+        w += np.clip(step, -20, 20)
         if np.abs(step).max() < 1e-9:
             break
     return tuple(float(v) for v in w)
@@ -82,22 +85,28 @@ def train_quality_model(labelled: DataFrame, text_col: str = "text", label_col:
 
     From a longer text, a piece of ``text_bytes`` characters is learned from;
     scoring reads whole texts.  Two thirds of the sample build the dictionaries,
-    the rest calibrates.  With fewer than eight documents of a label nothing can
-    be learned, and every text scores one half.
+    the rest calibrates, weighted as frequent as the labels are.  With fewer than
+    eight documents of a label nothing can be learned, and every text scores one half.
     """
     rows = labelled.select(F.substring(text_col, 1, text_bytes).alias("text"), F.col(label_col).alias("label"),
                            F.xxhash64(id_col, text_col).alias("pick")).where("length(text) > 0")
-    sample = {label: [(r.text.encode(), r.pick % 3) for r in rows.where(F.col("label") == label).orderBy("pick")
+    sample = {label: [(r.text.encode(), r.pick % 3) for r in rows.where(F.col("label") == label).orderBy("pick", "text")
                       .limit(documents_per_class).collect()] for label in (1, 0)}
     if min(map(len, sample.values())) < 8:
-        return QualityModel(b"", b"", (0.0, 0.0, 0.0))
-    learn = {label: [t for t, part in texts if part] or [t for t, _ in texts] for label, texts in sample.items()}
-    dictionaries = [_dictionary(learn[label]) for label in (1, 0)]
-    difference = SizeDifference(*dictionaries)
-    rest = [(difference(t), label) for label, texts in sample.items() for t, part in texts if not part]
-    if len({label for _, label in rest}) < 2:
-        rest = [(difference(t), label) for label, texts in sample.items() for t, _ in texts]
-    return QualityModel(*dictionaries, _calibrate(np.array([f for f, _ in rest]), np.array([y for _, y in rest], float)))
+        return QualityModel(b"", b"", (0.0,) * 4)
+    frequency = {r.label: r["count"] for r in rows.groupBy("label").count().collect()}
+    return fit(sample, frequency)
+
+
+def fit(sample: dict[int, list[tuple[bytes, int]]], frequency: dict[int, int]) -> QualityModel:
+    """Model from texts of label 1 and 0, each with a part: texts of part 0 calibrate, the others build the dictionaries."""
+    dictionaries = [_dictionary([t for t, part in sample[label] if part] or [t for t, _ in sample[label]]) for label in (1, 0)]
+    sizes = CompressedSizes(*dictionaries)
+    rest = {label: [t for t, part in sample[label] if not part] or [t for t, _ in sample[label]] for label in (1, 0)}
+    features = np.array([sizes(t) for texts in rest.values() for t in texts])
+    good = np.repeat([1.0, 0.0], [len(texts) for texts in rest.values()])
+    weight = np.repeat([frequency[label] / len(texts) for label, texts in rest.items()], [len(texts) for texts in rest.values()])
+    return QualityModel(*dictionaries, _calibrate(features, good, weight * len(good) / weight.sum()))
 
 
 def _dictionary(texts: list[bytes]) -> bytes:

@@ -9,10 +9,19 @@ from pyspark.sql import functions as F
 
 from typewise.llm.byte_bpe import decode_tokens, encode_texts, ids_digest, read_ranks
 from typewise.llm.decontamination import benchmark_passages, covered
+from typewise.llm.language_crf import label_languages, train_language_model
 from typewise.llm.near_duplicates import near_duplicates
+from typewise.llm.nearest_neighbours import nearest_neighbours
+from typewise.llm.personal_data import replace_personal_data
 from typewise.llm.quality import in_fold, quality_scores, train_quality_model
+from typewise.llm.token_counts import length_histogram, token_lengths
+from typewise.llm.url_rules import judge_urls
 from typewise.sources.tables import read_table
 
+#: Where pages are taken from: host, path and verdict.
+PAGE_RULES = (("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
+              ("net", "/es/", "block"), ("net", "/fr/", "block"))
+
 
 def vocabulary_path(tokenizer_dir: str | None = None) -> str:
     """The multilingual rank file in a folder of tokenizer files (TOKENIZER_DIR, unless given)."""
@@ -50,3 +59,34 @@ def document_token_ids(spark: SparkSession, folder: str, tokenizer_dir: str | No
     return decode_tokens(encoded, ranks).select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"), ids_digest().alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which pages do the url rules allow, and by which rule?"""
+    rules = spark.createDataFrame(PAGE_RULES, "host string, path string, verdict string")
+    return judge_urls(read_table(spark, folder, "pages"), rules)
+
+
+def document_length_histogram(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How many documents have each length in tokens, and how much text would each context limit cut?"""
+    ranks = read_ranks(vocabulary_path(tokenizer_dir))
+    return length_histogram(token_lengths(read_table(spark, folder, "documents").select("text"), ranks))
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding."""
+    return nearest_neighbours(read_table(spark, folder, "embeddings"), F.col("id") % 20 == 0)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Which language is each document in? One document in four is held out from learning."""
+    docs = read_table(spark, folder, "documents")
+    held_out = in_fold("doc_id", 4, 2)
+    model = train_language_model(docs.where(~held_out))
+    return (label_languages(docs.select("doc_id", "text"), model)
+            .select("doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"), "lang_runs"))
+
+
+def document_surrogates(spark: SparkSession, folder: str, key: str = "replace this key") -> DataFrame:
+    """Documents with personal data replaced by surrogates of the same kind. Give a secret ``key`` for real use."""
+    return replace_personal_data(read_table(spark, folder, "documents").select("doc_id", "text"), key)
