@@ -15,25 +15,22 @@ def _nearest(edges: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of ``edges`` (a, b); a component is named by its smallest node.
 
-    Alternates two steps until nothing changes: every node hands its larger
-    neighbours, then its smaller ones, to the smallest node it knows.  Rounds
-    grow with the logarithm of the graph's size.  Hubs are safe: minima are
-    aggregated before the shuffle, and joins on a hub can be split.  Each round
-    is a written table, so a lost executor costs one round at most.  Edges with
-    a null end are ignored; a node linked only with itself is its own component.
+    Alternates two steps until every node hangs on the smallest one directly:
+    each node hands its larger neighbours, then its smaller ones, to the smallest
+    node it knows.  Rounds grow with the logarithm of the graph's size.  Hubs are
+    safe: minima are aggregated before the shuffle, and joins on a hub can be
+    split.  Each round is a written table, so a lost executor costs one round at
+    most.  Edges with a null end are ignored; a node linked only with itself is
+    its own component.
     """
-    alone = edges.where("a = b").select(F.col("a").alias("node"), F.col("a").alias("component"))
-    known = cut_lineage(edges.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("near"))
-                        .distinct(), "edges")
-    seen = None
-    while True:
-        state = known.agg(F.count("*"), F.sum(F.xxhash64("node", "near").cast("decimal(38,0)"))).first()
-        if state == seen:
-            break
-        seen = state
+    given = cut_lineage(edges.where("a is not null and b is not null")
+                        .select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("near")).distinct(), "edges")
+    alone = given.where("node = near").select("node", F.col("near").alias("component"))
+    known = given.where("node <> near")
+    while not _all_stars(known):
         both = known.unionByName(known.select(F.col("near").alias("node"), F.col("node").alias("near")))
         large = (both.join(_nearest(both), "node").where("near > node")
-                 .select(F.col("near").alias("node"), F.least("node", "low").alias("near")).distinct())
+                 .select(F.col("near").alias("node"), F.least("node", "low").alias("near")))
         least = _nearest(large)
         small = (large.join(least, "node").where("near > low").select(F.col("near").alias("node"), F.col("low").alias("near"))
                  .unionByName(least.withColumnRenamed("low", "near")))
@@ -41,3 +38,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     linked = known.select("node", F.col("near").alias("component"))
     roots = known.select(F.col("near").alias("node"), F.col("near").alias("component")).distinct()
     return linked.unionByName(roots).unionByName(alone.join(linked.unionByName(roots), "node", "left_anti").distinct())
+
+
+def _all_stars(edges: DataFrame) -> bool:
+    """Has every node one smaller neighbour, which has none itself?"""
+    ends = edges.select("node", "near").unionByName(edges.select(F.col("near").alias("node"), F.col("near")).distinct())
+    return ends.groupBy("node").agg(F.min("near").alias("low"), F.max("near").alias("high")).where("low <> high").isEmpty()

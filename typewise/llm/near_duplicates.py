@@ -31,11 +31,13 @@ from pyspark.sql import functions as F
 from typewise.llm.components import connected_components
 from typewise.llm.shingles import shingle_sets
 from typewise.llm.text_columns import with_text_columns
-from typewise.session import cut_lineage
+from typewise.session import broadcast_if_within, cut_lineage
 
 SKETCH_SIZE = 64
 #: One side of a comparison task holds documents of about this weight: their shingles, and 200 for each document.
 PART_WEIGHT = 1_000_000
+#: Up to so many documents with possible copies (two numbers each), texts are picked where they are, without a shuffle.
+BROADCAST_ROWS = 1_000_000
 #: How far, in standard deviations, a sketch may fall below the threshold before a pair is given up.
 DEVIATIONS = 6.0
 
@@ -87,47 +89,60 @@ def _candidate_blocks(sketched: DataFrame, threshold: float, size: int) -> DataF
     return connected_components(indexed.join(first, "value").select(F.col("id").alias("a"), "b").distinct())
 
 
-def _union_estimate(pivot: np.ndarray, others: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Similarity of one sketch with each row of ``others``, from the sketch of each union."""
-    size = others.shape[1]
-    below = np.searchsorted(pivot, others)
-    common = (below < len(pivot)) & (pivot[np.minimum(below, len(pivot) - 1)] == others)
-    column = np.arange(size)
-    common &= column < lengths[:, None]
-    rank = column + below - (np.cumsum(common, axis=1) - common)  # of a value within the union
-    union = np.minimum(size, lengths + len(pivot) - common.sum(axis=1))
-    return (common & (rank < union[:, None])).sum(axis=1) / union
+class _Sketches:
+    """Sketches of many sets, ready to estimate the similarity of another set with each of them."""
+
+    def __init__(self, sets: list[np.ndarray], size: int):
+        self.size, self.kept = size, np.array([min(len(s), size) for s in sets])
+        self.values, codes = np.unique(np.concatenate([s[:size] for s in sets]), return_inverse=True)
+        self.codes = np.full((len(sets), size), len(self.values))
+        self.codes[np.arange(size) < self.kept[:, None]] = codes
+
+    def estimate(self, other: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """Share of common values in the sketch of each union with ``other``."""
+        other, codes = other[:self.size], self.codes[rows]
+        present = np.zeros(len(self.values) + 1, bool)
+        at = np.searchsorted(self.values, other)
+        present[at[self.values[np.minimum(at, len(self.values) - 1)] == other]] = True
+        common = present[codes]
+        below = np.searchsorted(other, self.values)  # values of the other sketch below each value
+        rank = np.arange(self.size) + np.append(below, len(other))[codes] - (np.cumsum(common, axis=1) - common)
+        union = np.minimum(self.size, self.kept[rows] + len(other) - common.sum(axis=1))
+        return (common & (rank < union[:, None])).sum(axis=1) / union
 
 
 def similar_links(pivots: list[np.ndarray], rows: list[np.ndarray], groups: np.ndarray, threshold: float,
-                  size: int) -> list[tuple[int, int]]:
-    """Links (pivot, row) that connect what is similar, without links between what is connected already.
+                  size: int) -> np.ndarray:
+    """Labels of the pivots and then the rows, equal for those that similar pairs connect.
 
-    ``groups`` labels the pivots and then the rows by what is known to be connected.
+    ``groups`` holds such labels of what is known to be connected; these pairs are not compared again.
     """
-    groups, links = groups.copy(), []
+    groups = groups.copy()
     length = np.array([len(s) for s in rows])
-    kept = np.minimum(length, size)
-    sketch = np.full((len(rows), size), np.iinfo(np.uint64).max, np.uint64)
-    for i, s in enumerate(rows):
-        sketch[i, :kept[i]] = s[:size]
-    lowest = _lowest_share(threshold, size)
+    known, codes = np.unique(np.concatenate(rows), return_inverse=True)
+    codes = np.split(codes, np.cumsum(length)[:-1])
+    sketched, lowest = _Sketches(rows, size), _lowest_share(threshold, size)
+    present = np.zeros(len(known), bool)
     for p, pivot in enumerate(pivots):
         near = np.flatnonzero((groups[len(pivots):] != groups[p]) & (length >= threshold * len(pivot) - 1)
                               & (threshold * length <= len(pivot) + 1))
         if len(near):
-            near = near[_union_estimate(pivot[:size], sketch[near], kept[near]) >= lowest]
-        for i in near:
+            near = near[sketched.estimate(pivot, near) >= lowest]
+        if not len(near):
+            continue
+        at = np.searchsorted(known, pivot)
+        at = at[known[np.minimum(at, len(known) - 1)] == pivot]
+        present[at] = True
+        both = np.add.reduceat(present[np.concatenate([codes[i] for i in near])], np.cumsum([0, *length[near][:-1]]), dtype=np.int64)
+        present[at] = False
+        for i in near[both >= threshold * (len(pivot) + length[near] - both) - 1e-9]:
             if groups[len(pivots) + i] != groups[p]:
-                both = len(np.intersect1d(pivot, rows[i], assume_unique=True))
-                if both >= threshold * (len(pivot) + len(rows[i]) - both) - 1e-9:
-                    links.append((p, i))
-                    groups[groups == groups[len(pivots) + i]] = groups[p]
-    return links
+                groups[groups == groups[len(pivots) + i]] = groups[p]
+    return groups
 
 
 def _compare(pivots: DataFrame, rows: DataFrame, threshold: float, size: int) -> DataFrame:
-    """Links (a, b) between pivots and rows of the same block, in tasks of bounded parts of either side."""
+    """Links (a, b) that connect similar pivots and rows of a block, in tasks of bounded parts of either side."""
     def parted(df: DataFrame, part: str) -> tuple[DataFrame, DataFrame]:
         parts = df.groupBy("block").agg(F.ceil(F.sum(_weight()) / PART_WEIGHT).cast("int").alias(f"{part}_parts"))
         return df.join(parts, "block").withColumn(part, F.pmod(F.xxhash64("id"), f"{part}_parts").cast("int")), parts
@@ -143,8 +158,9 @@ def _compare(pivots: DataFrame, rows: DataFrame, threshold: float, size: int) ->
         groups = pd.factorize(np.concatenate([left["label"], right["label"]]))[0]
         found = similar_links([np.asarray(v).view(np.uint64) for v in left["values"]],
                               [np.asarray(v).view(np.uint64) for v in right["values"]], groups, threshold, size)
-        a, b = left["id"].to_numpy(), right["id"].to_numpy()
-        return pd.DataFrame({"a": [a[x] for x, _ in found], "b": [b[y] for _, y in found]}, dtype="int64")
+        linked = pd.DataFrame({"a": np.concatenate([left["id"], right["id"]]), "found": found})
+        linked["b"] = linked.groupby("found")["a"].transform("min")
+        return linked.loc[linked["a"] != linked["b"], ["a", "b"]].drop_duplicates()
 
     keys = ("block", "i", "j")
     return (spread(left, right_parts, "j").groupBy(*keys).cogroup(spread(right, left_parts, "i").groupBy(*keys))
@@ -160,8 +176,8 @@ def _linked_in_blocks(members: DataFrame, threshold: float, size: int) -> DataFr
               .select("block", "id"))
     chosen = cut_lineage(chosen, "pivots")
     labelled = members.withColumn("label", F.col("id"))
-    links = cut_lineage(_compare(labelled.join(chosen, ["block", "id"], "left_semi"), labelled, threshold, size), "links")
-    linked = cut_lineage(connected_components(links), "linked")
+    first = _compare(labelled.join(chosen, ["block", "id"], "left_semi"), labelled, threshold, size)
+    linked = cut_lineage(connected_components(first), "linked")
 
     labels = (members.select("block", "id").join(linked, F.col("id") == F.col("node"), "left")
               .select("block", "id", F.coalesce("component", "id").alias("label")))
@@ -173,7 +189,7 @@ def _linked_in_blocks(members: DataFrame, threshold: float, size: int) -> DataFr
         return linked
     rows = members.join(open_ids.select("block").distinct(), "block", "left_semi").join(labels, ["block", "id"])
     more = _compare(rows.join(open_ids, ["block", "id"], "left_semi"), rows, threshold, size)
-    return connected_components(cut_lineage(links.unionByName(more), "links"))
+    return connected_components(linked.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5,
@@ -198,7 +214,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         return lambda texts: (_lists(list(shingle_sets(texts.to_pylist(), shingle_words))),)
 
     texts = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-             .join(blocks.select(F.col("node").alias("id"), F.col("component").alias("block")), "id"))
+             .join(broadcast_if_within(blocks.select(F.col("node").alias("id"), F.col("component").alias("block")),
+                                       BROADCAST_ROWS), "id"))
     members = cut_lineage(with_text_columns(texts, "text", "values array<long>", start, keep=["id", "block"])
                           .where(F.size("values") > 0), "members")
     linked = _linked_in_blocks(members, threshold, sketch_size)
