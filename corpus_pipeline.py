@@ -25,7 +25,7 @@ SURROGATE_KEY = "replace this key"
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier, learned from the labelled ones, does not reject."""
     labels = read_table(spark, folder, "labels").select("doc_id", "quality")
-    scored = quality_scores(docs, train_quality_model(docs.join(labels, "doc_id")))
+    scored = quality_scores(docs, train_quality_model(docs, labels))
     return scored.where("quality_score >= 0.5").drop("quality_score")
 
 

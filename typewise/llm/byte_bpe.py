@@ -10,7 +10,9 @@ after an edit to the bytes near it.
 from __future__ import annotations
 
 import base64
+import hashlib
 import math
+from array import array
 from collections.abc import Iterable
 
 import numpy as np
@@ -24,7 +26,10 @@ from typewise.llm.text_columns import with_text_columns
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pieces whose encodings a task remembers.
-CACHED_PIECES = 300_000
+CACHED_PIECES = 600_000
+CACHED_STEMS = 200_000
+CACHED_PAIRS = 400_000
+STEM_BYTES = 8
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -39,26 +44,58 @@ class Vocabulary:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.lengths = sorted({len(t) for t in ranks}, reverse=True)
-        self._apart: dict[tuple[int, int], bool] = {}
-
-    def merge(self, text: bytes) -> list[int]:
-        """Plain BPE: join the neighbours of lowest rank until none can be joined."""
-        parts = [bytes([b]) for b in text]
-        while len(parts) > 1:
-            rank, at = min((self.ranks.get(a + b, math.inf), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
-            if rank == math.inf:
-                break
-            parts[at:at + 2] = [parts[at] + parts[at + 1]]
-        return [self.ranks[p] for p in parts]
+        self.longest = max(map(len, ranks))
+        self._edges: dict[int, tuple | None] = {}
+        #: Last tokens of all prefixes of the first bytes that many pieces share.
+        self.stems: dict[bytes, list[int]] = {}
+        self.pairs: dict[int, bool] = {}
+        lengths: dict[bytes, set[int]] = {}
+        for token in ranks:
+            lengths.setdefault(token[-3:], set()).add(len(token))
+        #: Lengths of the longer tokens that end in given three bytes, longest first; then two and one.
+        self.lengths = {end: (*sorted(found, reverse=True), 2, 1) for end, found in lengths.items() if len(end) == 3}
+
+    def edges(self, token: int) -> tuple[list, list] | None:
+        """Parts at the start and at the end of a token while BPE builds it, each with the rank that joins it further.
+
+        None if BPE would never build the token from its bytes.
+        """
+        if token not in self._edges:
+            parts = [bytes([b]) for b in self.tokens[token]]
+            first, last = [(parts[0], math.inf)], [(parts[-1], math.inf)]
+            while len(parts) > 1:
+                rank, at = min((self.ranks.get(a + b, math.inf), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
+                if rank == math.inf:
+                    break
+                joined = parts[at] + parts[at + 1]
+                for edge, touched in ((first, at == 0), (last, at == len(parts) - 2)):
+                    if touched:
+                        edge[-1:] = [(edge[-1][0], rank), (joined, math.inf)]
+                parts[at:at + 2] = [joined]
+            self._edges[token] = (first, last) if len(parts) == 1 else None
+        return self._edges[token]
 
     def apart(self, left: int, right: int) -> bool:
-        """Does BPE encode the bytes of two tokens as exactly these two? (-1 on the left: nothing)"""
-        known = self._apart.get((left, right))
-        if known is None:
-            both = [right] if left < 0 else [left, right]
-            known = self._apart[left, right] = self.merge(b"".join(self.tokens[t] for t in both)) == both
-        return known
+        """Does BPE encode the bytes of two tokens as exactly these two? (-1 on the left: nothing)
+
+        Joins happen in the order of their ranks, so following the parts on both
+        sides of the border shows whether any two of them are joined across it.
+        """
+        after = self.edges(right)
+        if after is None or left < 0:
+            return after is not None
+        before, after, i, j, ranks = self.edges(left)[1], after[0], 0, 0, self.ranks
+        while True:
+            (a, next_a), (b, next_b) = before[i], after[j]
+            across = ranks.get(a + b)
+            if across is not None and across < next_a and across <= next_b:
+                return False
+            if next_a <= next_b:
+                if next_a == math.inf:
+                    return True
+                i += 1
+            else:
+                j += 1
 
 
 class Encoding:
@@ -70,10 +107,17 @@ class Encoding:
 
     def append(self, more: bytes) -> None:
         """Extend the text; the prefixes already known stay as they are."""
-        at = len(self.text)
-        self.text += more
-        for end in range(at + 1, len(self.text) + 1):
-            self.last.append(self._last_token(end))
+        stems, stem = self.vocabulary.stems, more[:STEM_BYTES]
+        if not self.text and stem in stems:
+            self.text, self.last = more, stems[stem].copy()
+        else:
+            self.text += more
+        while len(self.last) <= len(self.text):
+            self.last.append(self._last_token(len(self.last)))
+        if len(self.text) >= STEM_BYTES and stem == self.text[:STEM_BYTES] and stem not in stems:
+            if len(stems) >= CACHED_STEMS:
+                stems.clear()
+            stems[stem] = self.last[:STEM_BYTES + 1]
 
     def replace(self, start: int, end: int, new: bytes) -> None:
         """Replace text[start:end]; only prefixes that end near the edit are computed anew.
@@ -89,15 +133,21 @@ class Encoding:
             self.last.append(self._last_token(at))
             before = len(old) - 1 - (len(self.text) - at)
             same = same + 1 if at > len(self.text) - rest and self.last[-1] == old[before] else 0
-            if same >= self.vocabulary.lengths[0]:
+            if same >= self.vocabulary.longest:
                 self.last += old[before + 1:]
 
     def _last_token(self, end: int) -> int:
         text, last, vocabulary = self.text, self.last, self.vocabulary
-        for length in vocabulary.lengths:
-            if length <= end:
-                token = vocabulary.ranks.get(text[end - length:end])
-                if token is not None and vocabulary.apart(last[end - length], token):
+        ranks, pairs = vocabulary.ranks, vocabulary.pairs
+        for length in vocabulary.lengths.get(text[max(0, end - 3):end], (2, 1)):
+            if length <= end and (token := ranks.get(text[end - length:end])) is not None:
+                pair = last[end - length] << 32 | token
+                apart = pairs.get(pair)
+                if apart is None:
+                    if len(pairs) >= CACHED_PAIRS:
+                        pairs.clear()
+                    apart = pairs[pair] = vocabulary.apart(last[end - length], token)
+                if apart:
                     return token
         raise ValueError(f"no token ends in byte {text[end - 1]}")
 
@@ -117,7 +167,7 @@ class PieceCache(dict):
         self.vocabulary = Vocabulary(ranks)
 
     def __missing__(self, piece: str) -> bytes:
-        made = np.array(Encoding(self.vocabulary, piece.encode()).tokens(), np.int32).tobytes()
+        made = array("i", Encoding(self.vocabulary, piece.encode()).tokens()).tobytes()
         if len(self) >= CACHED_PIECES:
             self.clear()
         if len(piece) <= 64:
@@ -125,15 +175,30 @@ class PieceCache(dict):
         return made
 
 
+_last_cache: tuple[str, PieceCache] | None = None
+
+
+def piece_cache(name: str, ranks: dict[bytes, int]) -> PieceCache:
+    """The cache for the vocabulary called ``name``; a Python worker keeps the latest one from task to task."""
+    global _last_cache
+    if _last_cache is None or _last_cache[0] != name:
+        _last_cache = (name, PieceCache(ranks))
+    return _last_cache[1]
+
+
+def vocabulary_name(ranks: dict[bytes, int]) -> str:
+    return hashlib.blake2b(repr(sorted(ranks.items())).encode(), digest_size=16).hexdigest()
+
+
 def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text", pattern: str = SPLIT_PATTERN) -> DataFrame:
     """``docs`` with token_ids, the encoding of each whole text without special tokens.
 
     Each match of ``pattern`` is encoded by itself.  A null or empty text has no tokens.
     """
-    sent = docs.sparkSession.sparkContext.broadcast(ranks)
+    sent, name = docs.sparkSession.sparkContext.broadcast(ranks), vocabulary_name(ranks)
 
     def start():
-        cache, split = PieceCache(sent.value), regex.compile(pattern)
+        cache, split = piece_cache(name, sent.value), regex.compile(pattern)
 
         def compute(texts: pa.Array):
             encoded = [b"".join(map(cache.__getitem__, split.findall(t or ""))) for t in texts.to_pylist()]
@@ -155,11 +220,12 @@ def decode_tokens(encoded: DataFrame, ranks: dict[bytes, int], ids_col: str = "t
     schema = T.StructType([*(encoded.schema[c] for c in kept), T.StructField("decoded", T.BinaryType())])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
-        tokens = {rank: token for token, rank in sent.value.items()}
+        tokens = np.zeros(max(sent.value.values(), default=0) + 1, object)
+        tokens[list(sent.value.values())] = list(sent.value)
         for batch in batches:
             for i in range(0, batch.num_rows, 256):
                 part = batch.slice(i, 256)
-                texts = [b"".join(map(tokens.__getitem__, ids.values.to_numpy(zero_copy_only=False).tolist())) if ids.is_valid else b""
+                texts = [b"".join(tokens[ids.values.to_numpy(zero_copy_only=False)].tolist()) if ids.is_valid else b""
                          for ids in part.column(at)]
                 yield pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), pa.array(texts, pa.binary())], names=schema.names)
 

@@ -14,8 +14,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from typewise.llm.samples import labelled_texts
 from typewise.llm.shingles import mix
 from typewise.llm.text_columns import with_text_columns
 
@@ -141,11 +141,10 @@ def train_language_model(labelled: DataFrame, text_col: str = "text", lang_col:
     join pieces of two languages, so that changes of language are learned too.
     Without any labelled text the model is None.
     """
-    rows = labelled.select(F.col(lang_col).alias("lang"), F.substring(text_col, 1, text_length).alias("text"),
-                           F.xxhash64(id_col, text_col).alias("pick")).dropna()
-    languages = tuple(r.lang for r in rows.select("lang").distinct().orderBy("lang").collect())
-    pieces = [[r.text for r in rows.where(F.col("lang") == lang).orderBy("pick", "text").limit(documents_per_language).collect()]
-              for lang in languages]
+    texts, _ = labelled_texts(labelled, labelled.select(id_col, lang_col), lang_col, documents_per_language, text_length,
+                              id_col, text_col)
+    languages = tuple(lang for lang in texts if texts[lang])
+    pieces = [texts[lang] for lang in languages]
     rng, examples = np.random.default_rng(7), []
     for label, texts in enumerate(pieces):
         for i, text in enumerate(texts):

@@ -16,6 +16,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from typewise.llm.samples import labelled_texts
 from typewise.llm.text_columns import with_text_columns
 
 #: Passages are compressed on their own: in a longer run the text itself would replace the dictionary.
@@ -79,22 +80,20 @@ def _calibrate(features: np.ndarray, good: np.ndarray, weight: np.ndarray) -> tu
     return tuple(float(v) for v in w)
 
 
-def train_quality_model(labelled: DataFrame, text_col: str = "text", label_col: str = "quality", id_col: str = "doc_id",
-                        documents_per_class: int = 1500, text_bytes: int = 16 << 10) -> QualityModel:
+def train_quality_model(docs: DataFrame, labels: DataFrame, text_col: str = "text", label_col: str = "quality",
+                        id_col: str = "doc_id", documents_per_class: int = 1500, text_length: int = 16 << 10) -> QualityModel:
     """Fit on at most ``documents_per_class`` documents of either label (1 good, 0 bad), picked by a hash of the id.
 
-    From a longer text, a piece of ``text_bytes`` characters is learned from;
-    scoring reads whole texts.  Two thirds of the sample build the dictionaries,
-    the rest calibrates, weighted as frequent as the labels are.  With fewer than
-    eight documents of a label nothing can be learned, and every text scores one half.
+    From a longer text, ``text_length`` characters are learned from; scoring
+    reads whole texts.  Two thirds of the sample build the dictionaries, the rest
+    calibrates, weighted as frequent as the labels are.  With fewer than eight
+    documents of a label nothing can be learned, and every text scores one half.
     """
-    rows = labelled.select(F.substring(text_col, 1, text_bytes).alias("text"), F.col(label_col).alias("label"),
-                           F.xxhash64(id_col, text_col).alias("pick")).where("length(text) > 0")
-    sample = {label: [(r.text.encode(), r.pick % 3) for r in rows.where(F.col("label") == label).orderBy("pick", "text")
-                      .limit(documents_per_class).collect()] for label in (1, 0)}
+    known = labels.where(F.col(label_col).isin(0, 1)).join(docs.select(id_col), id_col, "left_semi")
+    texts, frequency = labelled_texts(docs, known, label_col, documents_per_class, text_length, id_col, text_col)
+    sample = {label: [(t.encode(), i % 3) for i, t in enumerate(texts.get(label, []))] for label in (1, 0)}
     if min(map(len, sample.values())) < 8:
         return QualityModel(b"", b"", (0.0,) * 4)
-    frequency = {r.label: r["count"] for r in rows.groupBy("label").count().collect()}
     return fit(sample, frequency)
 
 

@@ -46,7 +46,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """How likely is each document of good quality? One document in three is held out from learning."""
     docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels").select("doc_id", "quality")
     held_out = in_fold("doc_id", 3, 1)
-    model = train_quality_model(docs.join(labels, "doc_id").where(~held_out))
+    model = train_quality_model(docs, labels.where(~held_out))
     return (quality_scores(docs.select("doc_id", "text"), model)
             .select("doc_id", held_out.alias("held_out"), F.col("quality_score").alias("score"),
                     (F.col("quality_score") >= 0.5).cast("int").alias("predicted")))
