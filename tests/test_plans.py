@@ -31,4 +31,4 @@ def test_statuses_read_once_with_cutoff_pushed_and_columns_pruned(spark, sf001):
 
 def test_timeline_cap_trims_before_the_shuffle(spark, sf001):
     plan = _features_plan(spark, sf001)
-    assert "WindowGroupLimit [user_id" in plan and "row_number(), 120, Partial" in plan
+    assert "WindowGroupLimit [user_id" in plan and "dense_rank(post_id" in plan and "120, Partial" in plan

@@ -67,3 +67,42 @@ def test_features_from_a_written_post_table(spark, odd, scratch):
     req = d.requested("train_de.json")
     reused = d.with_frames(posts=posts).features_of(req)
     assert sorted(reused.collect()) == sorted(d.features_of(req).collect())
+
+
+def test_two_deliveries_of_one_day_are_both_kept(spark, scratch):
+    first = R.statuses(spark, [R.status(1, 5, fetched=R.T0)])
+    second = R.statuses(spark, [R.status(2, 5, fetched=R.T0 + dt.timedelta(hours=1))])
+    incremental.merge_statuses(spark, first, scratch)
+    merged = incremental.merge_statuses(spark, second, scratch)
+    assert sorted(r.post_id for r in merged.collect()) == [1, 2]
+
+
+def test_unnamed_profile_deliveries_do_not_replace_each_other(spark, scratch):
+    incremental.upsert_profiles(spark, R.profiles(spark, [R.profile(1)]), scratch)
+    merged = incremental.upsert_profiles(spark, R.profiles(spark, [R.profile(2)]), scratch)
+    assert sorted(r.user_id for r in merged.collect()) == [1, 2]
+
+
+def test_protected_accounts_leave_the_feature_table(spark, odd, scratch):
+    from pyspark.sql import functions as F
+    from typewise.plans.inputs import ProfilingData
+    table = scratch + "/features"
+    before = incremental.incremental_features(spark, odd, output=table)
+    assert before.count() > 0
+    d = ProfilingData(spark, odd)
+    closed = d.with_frames(accounts=d.accounts.withColumn("protected", F.lit(True)))
+    after = incremental.refresh_features(closed, d.requested("train_de.json"), 1 << 60, table, 9)
+    assert after.count() == 0
+    reopened = incremental.refresh_features(d, d.requested("train_de.json"), 1 << 60, table, 10)
+    assert sorted(reopened.collect()) == sorted(d.features_of(d.requested("train_de.json")).collect())
+
+
+def test_model_files_are_read_by_column_name(spark, tmp_path):
+    from typewise.schema import FEATURES
+    from typewise.sources.models import read_model
+    columns = ["", *reversed(FEATURES)]  # labels in a first column without a name
+    rows = [["INFP", *range(len(FEATURES))], ["ENTJ", *range(1, len(FEATURES) + 1)]]
+    path = tmp_path / "model.tsv"
+    path.write_text("\n".join("\t".join(map(str, r)) for r in [columns, *rows]) + "\n")
+    model = read_model(spark, str(path)).collect()
+    assert [(r.row_index, r.mbti, r[FEATURES[-1]]) for r in model] == [(0, "INFP", 0.0), (1, "ENTJ", 1.0)]

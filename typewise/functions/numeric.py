@@ -56,4 +56,4 @@ def utc_date(ts: Column) -> Column:
 
 def utc_instant(text: str) -> Column:
     """A timestamp literal read as UTC, e.g. '2020-10-01 00:00:00'."""
-    return F.to_utc_timestamp(F.lit(text).cast("timestamp_ntz"), "UTC")
+    return F.lit(f"{text}+00:00").cast("timestamp")

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from typewise.schema import MAX_STATUS_ID, TIMELINE_SIZE
+from typewise.sources.statuses import latest_versions
 
 TIMELINE_COLUMNS = ["user_id", "post_id", "text", "hashtags_count", "mentions_count", "fav_count",
                     "rt_count", "has_media", "has_url", "is_reply"]
@@ -35,10 +36,22 @@ def latest_posts(authors: DataFrame, posts: DataFrame, max_id: int = MAX_STATUS_
                  n: int | None = TIMELINE_SIZE) -> DataFrame:
     """Each author's ``n`` newest statuses at or below the cutoff, with ``rank`` (1 = newest).
 
-    Returns every flattened column plus ``rank``.  With ``n`` None every
+    Returns every flattened column plus ``rank``.  ``posts`` may hold several
+    fetched versions of a status, told apart by ``fetched_at``; the latest counts.
+    A status never changes its author, so one shuffle by author serves both
+    choices, and the cap trims each partition before it.  With ``n`` None every
     status at or below the cutoff is kept and no rank is computed, so no
     author's statuses are gathered in one task.
     """
+    if n is not None and "fetched_at" in posts.columns:
+        newest = Window.partitionBy("user_id").orderBy(F.col("post_id").desc())
+        version = Window.partitionBy("user_id", "post_id").orderBy(F.col("fetched_at").desc())
+        return (snapshot_cutoff(posts, max_id)
+                .withColumn("rank", F.dense_rank().over(newest)).where(F.col("rank") <= F.lit(n))
+                .withColumn("_version", F.row_number().over(version)).where(F.col("_version") == 1)
+                .drop("_version", "fetched_at").join(authors.select("user_id"), "user_id", "left_semi"))
+    if "fetched_at" in posts.columns:
+        posts = latest_versions(posts, "post_id").drop("fetched_at")
     candidates = snapshot_cutoff(posts, max_id).join(authors.select("user_id"), "user_id", "left_semi")
     if n is None:
         return candidates.withColumn("rank", F.lit(None).cast("int"))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from typewise.functions.numeric import utc_date, utc_instant
+from typewise.operators import timeline
 from typewise.plans.inputs import ProfilingData
 from typewise.schema import DEFAULT_TRAIN_FILE, FEATURES
 from typewise.session import scratch_path
@@ -23,10 +24,14 @@ PROGRESS = "_progress"
 
 # -- profiles -------------------------------------------------------------------
 
-def upsert_profiles(spark: SparkSession, snapshots: DataFrame, table: str, batch_id: str = "0") -> DataFrame:
-    """Merge profile snapshots into the current-profile table and return its current rows."""
+def upsert_profiles(spark: SparkSession, snapshots: DataFrame, table: str, batch_id: str | None = None) -> DataFrame:
+    """Merge profile snapshots into the current-profile table and return its current rows.
+
+    Without a ``batch_id`` the delivery is named by its content, so merging it
+    again changes nothing and another delivery never takes its place.
+    """
     rows = snapshots.withColumnRenamed("id", "user_id").select(*PROFILE_COLUMNS)
-    keyed_table.merge_batch(rows, table, batch_id)
+    keyed_table.merge_batch(rows, table, batch_id or keyed_table.delivery_name(rows))
     return current_profile_table(spark, table)
 
 
@@ -52,21 +57,20 @@ def _record_progress(spark: SparkSession, table: str, batch: str) -> None:
 def merge_statuses(spark: SparkSession, raw: DataFrame, table: str) -> DataFrame:
     """Merge raw statuses into the post table in batches by UTC fetch date.
 
-    Dates not yet in the table are written in one job (each date its own
-    partition, committed together), then the newest merged date is recorded.
-    A restart skips the dates already merged, whatever their order, so
-    merging batches in any order or twice gives the same table.  Returns the
-    current post table.
+    Every date of a delivery is its own partition, named by date and delivery;
+    all are written in one job and committed together, then the newest merged
+    date is recorded.  A delivery merged before is skipped; a new one is merged
+    whole, also on dates that the table knows already.  So batches may arrive in
+    any order, split in any way, or twice.  Returns the current post table.
     """
-    day = utc_date(F.col("fetched_at")).cast("string")
-    rows = flatten_statuses(raw, keep_fetched_at=True).withColumn("_day", day)
-    done = keyed_table.merged_batches(spark, table)
-    if done:
-        rows = rows.where(~F.col("_day").isin(done))
-    keyed_table.merge_batches(rows, table, "_day")
+    rows = flatten_statuses(raw, keep_fetched_at=True)
+    delivery = keyed_table.delivery_name(rows)
+    if not any(batch.endswith(delivery) for batch in keyed_table.merged_batches(spark, table)):
+        day = utc_date(F.col("fetched_at")).cast("string")
+        keyed_table.merge_batches(rows.withColumn("_batch", F.concat_ws("-", day, F.lit(delivery))), table, "_batch")
     newest = keyed_table.merged_batches(spark, table)
     if newest:
-        _record_progress(spark, table, newest[-1])
+        _record_progress(spark, table, newest[-1].removesuffix(f"-{newest[-1].rpartition('-')[2]}"))
     return post_table_rows(spark, table)
 
 
@@ -100,38 +104,61 @@ def _stamped(rows: DataFrame, version: int) -> DataFrame:
     return rows.withColumn("_deleted", F.lit(False)).withColumn(FEATURE_VERSION, F.lit(version).cast("long"))
 
 
-def refresh_features(d: ProfilingData, requested: DataFrame, since: str, table: str, version: int) -> DataFrame:
-    """Upsert fresh feature rows for authors with statuses fetched after ``since``.
+def _feature_progress(spark: SparkSession, table: str) -> tuple[int, int] | None:
+    """Last completed version of a feature table, and the fetch time (microseconds, UTC) that it covers."""
+    path = f"{table}/{PROGRESS}"
+    if not keyed_table.table_exists(spark, path):
+        return None
+    row = spark.read.schema("version long, covered long").json(path).agg(F.max(F.struct("version", "covered"))).first()[0]
+    return (row.version, row.covered) if row else None
+
+
+def _record_features(spark: SparkSession, table: str, version: int, covered: int) -> None:
+    spark.createDataFrame([(version, covered)], "version long, covered long").write.mode("append").json(f"{table}/{PROGRESS}")
+
+
+def refresh_features(d: ProfilingData, requested: DataFrame, covered: int, table: str, version: int) -> DataFrame:
+    """Bring a feature table up to date with everything fetched after ``covered`` (microseconds, UTC).
 
-    Authors without such statuses keep their stored rows; changed authors get
-    a new version of their row, or a tombstone when they are no longer
-    valid.  The batch is written under a fixed id, so running an interrupted
-    refresh again rewrites the same batch.
+    Computed anew are public requested authors with later statuses or profile
+    snapshots, and those that the table lacks.  Stored authors that are no longer
+    requested, public or left with posts get a tombstone; all others keep their
+    rows.  The batch is named by ``version``, so running an interrupted refresh
+    again rewrites the same batch.
     """
-    changed = (d.statuses.where(F.col("fetched_at") > utc_instant(since))
-               .select(F.col("user.id").alias("user_id")).distinct())
-    touched = requested.join(changed, "user_id", "left_semi").select("user_id")
-    fresh = d.features_of(requested.join(changed, "user_id", "left_semi"))
-    rows = (touched.join(fresh, "user_id", "left")
-            .withColumn("_deleted", F.col("description").isNull())
+    later = F.col("fetched_at") > F.timestamp_micros(F.lit(covered))
+    stored = feature_table_rows(d.spark, table).select("user_id")
+    public = timeline.public_profiles(requested, d.profiles)
+    changed = (d.statuses.where(later).select(F.col("user.id").alias("user_id"))
+               .unionByName(d.accounts.where(later).select(F.col("id").alias("user_id")))
+               .unionByName(public.select("user_id").join(stored, "user_id", "left_anti")).distinct())
+    touched = public.join(changed, "user_id", "left_semi")
+    gone = stored.join(public, "user_id", "left_anti")
+    fresh = d.features_of(touched).withColumn("_found", F.lit(True))
+    rows = (touched.select("user_id").unionByName(gone).join(fresh, "user_id", "left")
+            .withColumn("_deleted", F.col("_found").isNull()).drop("_found")
             .withColumn(FEATURE_VERSION, F.lit(version).cast("long")))
-    keyed_table.merge_batch(rows, table, f"refresh-{version}")
+    keyed_table.merge_batch(rows, table, f"refresh-{version:09d}")
     return feature_table_rows(d.spark, table)
 
 
 def incremental_features(spark: SparkSession, folder: str, source_file: str = DEFAULT_TRAIN_FILE,
                          since: str = "2020-10-01 00:00:00", output: str | None = None) -> DataFrame:
-    """Build the feature table from statuses fetched up to ``since`` (UTC), then
-    refresh it with everything fetched later; returns the refreshed table.
+    """Keep the feature table of a source file up to date; returns its current rows.
 
-    The table is keyed by user_id: the build is batch ``base`` (version 0),
-    the refresh batch ``refresh-1``; either step run again rewrites its own
-    batch only, and a completed build is not repeated.
+    A new table is first built from statuses fetched up to ``since`` (UTC).
+    Every run then refreshes it with all that was fetched after the time that the
+    table covers, and records the new time once the refresh is written.
     """
     d = ProfilingData(spark, folder)
     table = output or scratch_path(spark, "incremental_features")
     requested = d.requested(source_file)
-    if "base" not in keyed_table.merged_batches(spark, table):
+    if _feature_progress(spark, table) is None:
         early = d.statuses.where(F.col("fetched_at") <= utc_instant(since))
         keyed_table.merge_batch(_stamped(d.with_frames(statuses=early).features_of(requested), 0), table, "base")
-    return refresh_features(d, requested, since, table, 1)
+        _record_features(spark, table, 0, spark.range(1).select(F.unix_micros(utc_instant(since))).first()[0])
+    version, covered = _feature_progress(spark, table)
+    newest = max(df.agg(F.unix_micros(F.max("fetched_at"))).first()[0] or covered for df in (d.statuses, d.accounts))
+    current = refresh_features(d, requested, covered, table, version + 1)
+    _record_features(spark, table, version + 1, max(covered, newest))
+    return current

@@ -11,7 +11,7 @@ from typewise.operators import annotate, features, timeline
 from typewise.schema import MAX_STATUS_ID, TIMELINE_SIZE
 from typewise.sources import corpus as corpus_src
 from typewise.sources.profiles import current_profiles
-from typewise.sources.statuses import post_table
+from typewise.sources.statuses import flatten_statuses, post_table
 from typewise.sources.tables import read_table
 
 
@@ -72,6 +72,12 @@ class ProfilingData:
         """Flattened statuses, one row per status id."""
         return post_table(self.statuses)
 
+    @cached_property
+    def post_versions(self) -> DataFrame:
+        """Flattened statuses for timelines: a given post table, or every fetched version in the archive."""
+        given = self.__dict__.get("posts")
+        return flatten_statuses(self.statuses, keep_fetched_at=True) if given is None else given
+
     @cached_property
     def profiles(self) -> DataFrame:
         """Current profiles, one row per account."""
@@ -102,7 +108,7 @@ class ProfilingData:
         return features.profile_features(self.profiles)
 
     def timeline(self, requested: DataFrame) -> DataFrame:
-        return timeline.timeline(requested, self.profile_rows, self.posts, self.max_id, self.n)
+        return timeline.timeline(requested, self.profile_rows, self.post_versions, self.max_id, self.n)
 
     def annotations(self, timeline_posts: DataFrame) -> DataFrame:
         return annotate.token_annotations(timeline_posts, self.lexicon)

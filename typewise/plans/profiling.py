@@ -70,7 +70,7 @@ def latest_posts(spark: SparkSession, folder: str, source_file: str = DEFAULT_TR
                  max_id: int = MAX_STATUS_ID, n: int = TIMELINE_SIZE) -> DataFrame:
     d = ProfilingData(spark, folder, max_id, n)
     public = timeline.public_profiles(d.requested(source_file), d.profiles)
-    return timeline.latest_posts(public, d.posts, max_id, n).select(
+    return timeline.latest_posts(public, d.post_versions, max_id, n).select(
         "user_id", "post_id", F.col("rank").cast("int"), "is_repost")
 
 
@@ -198,7 +198,7 @@ def author_activity(spark: SparkSession, folder: str, source_file: str = DEFAULT
     night and weekend shares, in UTC)."""
     d = ProfilingData(spark, folder, max_id, n)
     public = timeline.public_profiles(d.requested(source_file), d.profile_rows)
-    posts = timeline.latest_posts(public, d.posts, max_id, n).where(~F.col("is_repost"))
+    posts = timeline.latest_posts(public, d.post_versions, max_id, n).where(~F.col("is_repost"))
     return activity.author_activity(posts)
 
 

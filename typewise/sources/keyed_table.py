@@ -19,6 +19,13 @@ from typewise.sources.statuses import latest_versions
 BATCH = "batch"
 
 
+def delivery_name(rows: DataFrame) -> str:
+    """A name for a set of rows that depends on nothing but the rows, in whatever order they come."""
+    total = F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))
+    count, value = rows.agg(F.count(F.lit(1)), total).first()
+    return f"{count}x{int(value or 0) % (1 << 64):016x}"
+
+
 def merge_batch(batch: DataFrame, path: str, batch_id: str, subpartitions: list[str] | None = None) -> None:
     """Merge ``batch`` into the table at ``path`` under ``batch_id`` (idempotent).
 

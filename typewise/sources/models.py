@@ -2,16 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from typewise.schema import FEATURES
 
-MODEL_FILE_SCHEMA = T.StructType(
-    [T.StructField("row_index", T.IntegerType()), T.StructField("mbti", T.StringType())]
-    + [T.StructField(f, T.DoubleType()) for f in FEATURES])
-
 PREDICTION_FILE_SCHEMA = T.StructType([
     T.StructField("user_id", T.LongType()),
     T.StructField("prediction", T.StringType()),
@@ -33,9 +29,16 @@ def write_model(model: DataFrame, path: str) -> None:
 
 
 def read_model(spark: SparkSession, path: str) -> DataFrame:
-    """Read a model TSV; columns are matched by the header, values as doubles."""
-    raw = spark.read.options(**_TSV).option("enforceSchema", "false").schema(MODEL_FILE_SCHEMA).csv(path)
-    return raw
+    """Read a model TSV; columns are matched by the header, in any order, values as doubles.
+
+    Files without a ``row_index`` count their rows in order, and a first column
+    without a name holds the labels.
+    """
+    raw = spark.read.options(**_TSV).csv(path)
+    label = "mbti" if "mbti" in raw.columns else raw.columns[0]
+    in_order = Window.orderBy(F.monotonically_increasing_id())  # a model has one row per label
+    index = F.col("row_index") if "row_index" in raw.columns else F.row_number().over(in_order) - 1
+    return raw.select(index.cast("int").alias("row_index"), F.col(label).alias("mbti"), *(F.col(f).cast("double") for f in FEATURES))
 
 
 def write_predictions(predictions: DataFrame, path: str, with_gold: bool) -> None:
