@@ -25,10 +25,8 @@ from pyspark.sql import types as T
 from typewise.llm.text_columns import with_text_columns
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Pieces whose encodings a task remembers.
-CACHED_PIECES = 600_000
-CACHED_STEMS = 200_000
-CACHED_PAIRS = 400_000
+#: Encodings of pieces that a Python worker remembers between tasks, at about 0.4 kB each with what belongs to them.
+CACHED_PIECES = 250_000
 STEM_BYTES = 8
 
 
@@ -41,8 +39,8 @@ def read_ranks(path: str) -> dict[bytes, int]:
 class Vocabulary:
     """Which tokens may follow each other in an encoding."""
 
-    def __init__(self, ranks: dict[bytes, int]):
-        self.ranks = ranks
+    def __init__(self, ranks: dict[bytes, int], remembered: int = CACHED_PIECES):
+        self.ranks, self.remembered = ranks, remembered
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.longest = max(map(len, ranks))
         self._edges: dict[int, tuple | None] = {}
@@ -115,7 +113,7 @@ class Encoding:
         while len(self.last) <= len(self.text):
             self.last.append(self._last_token(len(self.last)))
         if len(self.text) >= STEM_BYTES and stem == self.text[:STEM_BYTES] and stem not in stems:
-            if len(stems) >= CACHED_STEMS:
+            if len(stems) >= self.vocabulary.remembered // 3:
                 stems.clear()
             stems[stem] = self.last[:STEM_BYTES + 1]
 
@@ -144,7 +142,7 @@ class Encoding:
                 pair = last[end - length] << 32 | token
                 apart = pairs.get(pair)
                 if apart is None:
-                    if len(pairs) >= CACHED_PAIRS:
+                    if len(pairs) >= vocabulary.remembered * 2 // 3:
                         pairs.clear()
                     apart = pairs[pair] = vocabulary.apart(last[end - length], token)
                 if apart:
@@ -162,13 +160,13 @@ class Encoding:
 class PieceCache(dict):
     """Encodings of pieces, as the bytes of 32-bit ids; a missing one is computed."""
 
-    def __init__(self, ranks: dict[bytes, int]):
+    def __init__(self, ranks: dict[bytes, int], remembered: int = CACHED_PIECES):
         super().__init__()
-        self.vocabulary = Vocabulary(ranks)
+        self.vocabulary = Vocabulary(ranks, remembered)
 
     def __missing__(self, piece: str) -> bytes:
         made = array("i", Encoding(self.vocabulary, piece.encode()).tokens()).tobytes()
-        if len(self) >= CACHED_PIECES:
+        if len(self) >= self.vocabulary.remembered:
             self.clear()
         if len(piece) <= 64:
             self[piece] = made
@@ -178,11 +176,12 @@ class PieceCache(dict):
 _last_cache: tuple[str, PieceCache] | None = None
 
 
-def piece_cache(name: str, ranks: dict[bytes, int]) -> PieceCache:
+def piece_cache(name: str, ranks: dict[bytes, int], remembered: int = CACHED_PIECES) -> PieceCache:
     """The cache for the vocabulary called ``name``; a Python worker keeps the latest one from task to task."""
     global _last_cache
+    name = f"{name} {remembered}"
     if _last_cache is None or _last_cache[0] != name:
-        _last_cache = (name, PieceCache(ranks))
+        _last_cache = (name, PieceCache(ranks, remembered))
     return _last_cache[1]
 
 
@@ -190,15 +189,17 @@ def vocabulary_name(ranks: dict[bytes, int]) -> str:
     return hashlib.blake2b(repr(sorted(ranks.items())).encode(), digest_size=16).hexdigest()
 
 
-def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text", pattern: str = SPLIT_PATTERN) -> DataFrame:
+def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text", pattern: str = SPLIT_PATTERN,
+                 cached_pieces: int = CACHED_PIECES) -> DataFrame:
     """``docs`` with token_ids, the encoding of each whole text without special tokens.
 
-    Each match of ``pattern`` is encoded by itself.  A null or empty text has no tokens.
+    Each match of ``pattern`` is encoded by itself.  A null or empty text has no
+    tokens.  More ``cached_pieces`` save time and cost memory in each Python worker.
     """
     sent, name = docs.sparkSession.sparkContext.broadcast(ranks), vocabulary_name(ranks)
 
     def start():
-        cache, split = piece_cache(name, sent.value), regex.compile(pattern)
+        cache, split = piece_cache(name, sent.value, cached_pieces), regex.compile(pattern)
 
         def compute(texts: pa.Array):
             encoded = [b"".join(map(cache.__getitem__, split.findall(t or ""))) for t in texts.to_pylist()]

@@ -18,6 +18,8 @@ from typewise.llm.token_counts import length_histogram, token_lengths
 from typewise.llm.url_rules import judge_urls
 from typewise.sources.tables import read_table
 
+#: Jobs that do nothing but encode can spend more memory on remembered pieces.
+ENCODING_CACHE = 600_000
 #: Where pages are taken from: host, path and verdict.
 PAGE_RULES = (("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
               ("net", "/es/", "block"), ("net", "/fr/", "block"))
@@ -55,7 +57,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def document_token_ids(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode each document with a byte-level BPE vocabulary and decode it again; return digests of both."""
     ranks = read_ranks(vocabulary_path(tokenizer_dir))
-    encoded = encode_texts(read_table(spark, folder, "documents").select("doc_id", "text"), ranks).drop("text")
+    encoded = encode_texts(read_table(spark, folder, "documents").select("doc_id", "text"), ranks,
+                           cached_pieces=ENCODING_CACHE).drop("text")
     return decode_tokens(encoded, ranks).select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"), ids_digest().alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
@@ -70,7 +73,8 @@ def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def document_length_histogram(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """How many documents have each length in tokens, and how much text would each context limit cut?"""
     ranks = read_ranks(vocabulary_path(tokenizer_dir))
-    return length_histogram(token_lengths(read_table(spark, folder, "documents").select("text"), ranks))
+    return length_histogram(token_lengths(read_table(spark, folder, "documents").select("text"), ranks,
+                                          cached_pieces=ENCODING_CACHE))
 
 
 def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:

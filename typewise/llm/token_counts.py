@@ -9,19 +9,20 @@ import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from typewise.llm.byte_bpe import SPLIT_PATTERN, piece_cache, vocabulary_name
+from typewise.llm.byte_bpe import CACHED_PIECES, SPLIT_PATTERN, piece_cache, vocabulary_name
 from typewise.llm.text_columns import with_text_columns
 
 #: Neighbouring lengths summed together first, so that no task needs the whole histogram in order.
 BLOCK = 4096
 
 
-def token_lengths(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text", pattern: str = SPLIT_PATTERN) -> DataFrame:
+def token_lengths(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text", pattern: str = SPLIT_PATTERN,
+                  cached_pieces: int = CACHED_PIECES) -> DataFrame:
     """``docs`` with n_tokens, the length of each whole text in tokens (0 for null and empty texts)."""
     sent, name = docs.sparkSession.sparkContext.broadcast(ranks), vocabulary_name(ranks)
 
     def start():
-        cache, split = piece_cache(name, sent.value), regex.compile(pattern)
+        cache, split = piece_cache(name, sent.value, cached_pieces), regex.compile(pattern)
         return lambda texts: ([sum(map(len, map(cache.__getitem__, split.findall(t or "")))) // 4 for t in texts.to_pylist()],)
 
     return with_text_columns(docs, text_col, "n_tokens long", start)
