@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from typewise.llm.byte_bpe import CACHED_PIECES, SPLIT_PATTERN, piece_cache, vocabulary_name
 from typewise.llm.text_columns import with_text_columns
+from typewise.session import cut_lineage
 
 #: Neighbouring lengths summed together first, so that no task needs the whole histogram in order.
 BLOCK = 4096
@@ -36,8 +37,10 @@ def length_histogram(lengths: DataFrame, length_col: str = "n_tokens") -> DataFr
     ``truncated_tokens`` is what remains of all documents when each is cut to
     n_tokens.  Null lengths are ignored; an empty input has no rows.
     """
-    counts = (lengths.select(F.col(length_col).cast("long").alias("n_tokens")).dropna()
-              .groupBy("n_tokens").agg(F.count("*").alias("documents"))
+    # Written once: every sum below reads it, and texts are encoded a single time.
+    counted = cut_lineage(lengths.select(F.col(length_col).cast("long").alias("n_tokens")).dropna()
+                          .groupBy("n_tokens").agg(F.count("*").alias("documents")), "lengths")
+    counts = (counted
               .withColumn("tokens", F.col("n_tokens") * F.col("documents")).withColumn("block", F.floor(F.col("n_tokens") / BLOCK)))
     later = Window.orderBy(F.col("block").desc()).rowsBetween(Window.unboundedPreceding, -1)
     blocks = counts.groupBy("block").agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens")).select(
