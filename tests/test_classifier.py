@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from typewise.operators import centroid, evaluation
+from typewise.plans import experiments
 from typewise.schema import BOOLEAN_FEATURES, FEATURES
 
 
@@ -58,6 +60,27 @@ def test_null_model_values_are_skipped(spark):
     assert (best.prediction, best.error) == ("A", 0.0)
 
 
+def _many_rows(spark, n, *first):
+    """``n`` model rows numbered i whose first feature is i; the others are 0."""
+    zeros = [F.lit(0.0).alias(f) for f in FEATURES[1:]]
+    return spark.range(n).select(*first, F.col("id").cast("double").alias(FEATURES[0]), *zeros)
+
+
+def test_a_model_of_many_rows(spark):
+    model = _many_rows(spark, 5000, F.col("id").cast("int").alias("row_index"), F.format_string("L%d", "id").alias("mbti"))
+    preds = centroid.predict(_features(spark, [(1, 4321, 0), (2, 7.25, 0)]), centroid.model_constant(model))
+    assert {r.user_id: (r.prediction, r.error) for r in preds.collect()} == {1: ("L4321", 0.0), 2: ("L7", 0.25)}
+
+
+def test_ranks_of_many_models(spark):
+    one = _many_rows(spark, 70, F.format_string("m%02d", "id").alias("model_name"), F.lit(0).alias("row_index"),
+                     F.when(F.col("id") == 66, "INTJ").otherwise("ENFP").alias("mbti"))
+    gold = spark.createDataFrame([(1, "INTJ"), (2, "INTJ")], "user_id long, mbti string")
+    ranked = experiments.rank_models(one, _features(spark, [(1, 3, 0)]), gold).orderBy("rank").collect()
+    assert len(ranked) == 70 and {r.n_scored for r in ranked} == {1}
+    assert [(r.model_name, r.accuracy, r.mean_error) for r in ranked[:3]] == [("m66", 1.0, 63.0), ("m03", 0.0, 0.0), ("m02", 0.0, 1.0)]
+
+
 def test_model_checks(spark):
     cols = "row_index int, mbti string, " + ", ".join(f"{f} double" for f in FEATURES)
     dup = spark.createDataFrame([(0, "A", *[0.0] * 22), (1, "A", *[0.0] * 22)], cols)

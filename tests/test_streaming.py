@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tests import rows
 from typewise.plans.incremental import post_table_rows
 from typewise.schema import MAX_STATUS_ID
 from typewise.sources.statuses import post_table
@@ -39,20 +42,30 @@ def test_latest_posts_and_counts_stream(spark, odd, scratch):
     q = st.latest_posts_stream(st.status_stream(spark, src, 1), f"{scratch}/latest", f"{scratch}/ck1", n=5,
                                once=True)
     q.awaitTermination()
-    got = sorted((r.user_id, r.post_id, r.rank) for r in st.latest_posts_table(spark, f"{scratch}/latest").collect())
+    got = sorted((r.user_id, r.post_id, r.rank) for r in st.latest_posts_table(spark, f"{scratch}/latest", 5).collect())
     posts = post_table(raw).where(F.col("post_id") <= MAX_STATUS_ID)
     w = Window.partitionBy("user_id").orderBy(F.col("post_id").desc())
     exp = sorted((r.user_id, r.post_id, r.rank) for r in
                  posts.withColumn("rank", F.row_number().over(w)).where("rank <= 5").collect())
     assert got == exp
-    for q in st.count_authors(st.status_stream(spark, src, 2), f"{scratch}/counts", f"{scratch}/ck2", once=True):
-        q.awaitTermination()
+    st.count_authors(st.status_stream(spark, src, 2), f"{scratch}/counts", f"{scratch}/ck2", once=True).awaitTermination()
     counts = {r.user_id: r for r in st.author_counts_table(spark, f"{scratch}/counts").collect()}
     flat = post_table(raw)
     for r in flat.groupBy("user_id").agg(F.count("*").alias("n"), F.count_if("is_repost").alias("rp")).collect():
         assert (counts[r.user_id].statuses, counts[r.user_id].reposts) == (r.n, r.rp)
 
 
+def test_counts_follow_the_latest_version_and_a_second_stream_adds_to_the_table(spark, scratch):
+    later = rows.T0 + dt.timedelta(days=1)
+    rows.statuses(spark, [rows.status(1, 7), rows.status(2, 7)]).coalesce(1).write.parquet(f"{scratch}/first")
+    rows.statuses(spark, [rows.status(1, 7, repost=True, fetched=later)]).coalesce(1).write.parquet(f"{scratch}/second")
+    for part in ("first", "second"):
+        stream = st.status_stream(spark, f"{scratch}/{part}")
+        st.count_authors(stream, f"{scratch}/counts", f"{scratch}/ck-{part}", once=True).awaitTermination()
+    (row,) = st.author_counts_table(spark, f"{scratch}/counts").collect()
+    assert (row.user_id, row.statuses, row.reposts, row.before_cutoff, row.last_fetched) == (7, 2, 1, 2, later)
+
+
 def test_fetch_monitor_stream(spark, odd, scratch):
     from typewise.operators.crawl import rate_limit_windows
     attempts = read_table(spark, odd, "fetch_attempts")

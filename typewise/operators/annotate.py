@@ -4,8 +4,8 @@ Tokens are generated per post with ``posexplode`` of a regular-expression
 split, so a post's tokens stay in the partition of its author.  Windows over
 ``(user_id, post_id)`` then number sentences and mark entity starts without a
 shuffle: the timeline is already hash-partitioned by ``user_id``.  The lexicon
-is joined on the lower-cased token; it is broadcast when its size is checked
-to be small, otherwise the join is left to adaptive execution.
+is joined on the lower-cased token without a hint: Spark broadcasts it while its
+size allows, and else shuffles by token and splits the most common words.
 """
 
 from __future__ import annotations
@@ -18,10 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from typewise.functions.text import is_terminator, lookup_key, token_array, token_class
-from typewise.session import broadcast_if_within
-
-# Largest lexicon broadcast to every task; past it the lookup is a shuffle join.
-LEXICON_BROADCAST_ROWS = 2_000_000
 
 ANNOTATION_COLUMNS = ["user_id", "post_id", "idx", "token", "class", "sent_id", "lemma", "pos",
                       "ent_type", "ent_start"]
@@ -79,19 +75,9 @@ def clean_lexicon(lexicon: DataFrame) -> DataFrame:
         F.min("ent_type").alias("lex_ent_type"))
 
 
-def lexicon_for_lookup(lexicon: DataFrame) -> tuple[DataFrame, bool]:
-    """The cleaned lexicon, broadcast-hinted when its size is checked to be small.
-
-    The raw row count bounds the cleaned one, and counting it needs no shuffle.
-    """
-    lex = clean_lexicon(lexicon)
-    small = broadcast_if_within(lexicon, LEXICON_BROADCAST_ROWS) is not lexicon
-    return (F.broadcast(lex) if small else lex), small
-
-
 def with_lexicon(toks: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Add lemma (lower-cased token when unknown), pos ('X' when unknown) and ent_type."""
-    lex = lexicon_for_lookup(lexicon)[0]
+    lex = clean_lexicon(lexicon)
     keyed = toks.withColumn("_key", lookup_key(F.col("token")))
     joined = keyed.join(lex, keyed["_key"] == lex["word"], "left")
     return joined.select(

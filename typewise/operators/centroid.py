@@ -2,10 +2,10 @@
 
 Training is a grouped mean per label, computed in fixed point (integer
 units of 1e-5) so the rounded centroid does not depend on summation order.
-A model has one row per label, bounded by the number of distinct labels, so
-scoring ships it to every task as a constant array and computes each
-author's distances to all classes inside one projection: no join, no
-shuffle, and no author x class rows unless they are asked for.
+A model has one row per label, so scoring reads it as a scalar subquery (one
+array of classes) and computes each author's distances to all classes inside
+one projection: no join, no shuffle, and no author x class rows unless they
+are asked for.
 
 Distances are unscaled L1 over the features matched by name, booleans as
 1 and 0; a term whose model value is null is skipped.  The nearest class is
@@ -21,8 +21,6 @@ from pyspark.sql import functions as F
 from typewise.functions.numeric import round5, to_units, units_mean
 from typewise.schema import BOOLEAN_FEATURES, FEATURES
 
-# Upper bound on the rows of one model shipped to every task.
-MAX_MODEL_ROWS = 4096
 # Distances equal after rounding to this many decimals tie; the lower model order wins.
 TIE_DECIMALS = 9
 
@@ -95,22 +93,25 @@ def validate_model(model: DataFrame) -> DataFrame:
 
     Returns (model_order, mbti, 22 values) with values unchanged, nulls included.
     """
-    missing = [f for f in FEATURES if f not in model.columns]
+    _checked_size(model)
+    return model.select(F.col("row_index").cast("int").alias("model_order"), "mbti",
+                        *[F.col(f).cast("double") for f in FEATURES])
+
+
+def _checked_size(models: DataFrame, by: list[str] | None = None) -> int:
+    """The number of rows; raises unless labels and row indexes are present and distinct (within ``by``)."""
+    missing = [f for f in FEATURES if f not in models.columns]
     if missing:
         raise ValueError(f"model lacks feature columns: {missing}")
-    stats = model.agg(F.count(F.lit(1)).alias("rows"),
-                      F.count_distinct("mbti").alias("labels"),
-                      F.count_distinct("row_index").alias("orders"),
-                      F.count_if(F.col("mbti").isNull() | F.col("row_index").isNull()).alias("nulls")
-                      ).first()
-    if stats["rows"] == 0:
+    rows = F.count(F.lit(1))
+    sound = ((F.count_distinct("mbti") == rows) & (F.count_distinct("row_index") == rows))
+    stats = (models.groupBy(*(by or [])).agg(rows.alias("rows"), sound.alias("sound"))
+             .agg(F.sum("rows").alias("rows"), F.every("sound").alias("sound")).first())
+    if not stats["rows"]:
         raise ValueError("model has no rows")
-    if stats["nulls"] or stats["labels"] != stats["rows"] or stats["orders"] != stats["rows"]:
+    if not stats["sound"]:
         raise ValueError("model labels and row indexes must be present and distinct")
-    if stats["rows"] > MAX_MODEL_ROWS:
-        raise ValueError(f"model has {stats['rows']} rows, more than {MAX_MODEL_ROWS}")
-    return model.select(F.col("row_index").cast("int").alias("model_order"), "mbti",
-                        *[F.col(f).cast("double") for f in FEATURES])
+    return stats["rows"]
 
 
 def select_model(models: DataFrame, model_name: str) -> DataFrame:
@@ -118,38 +119,20 @@ def select_model(models: DataFrame, model_name: str) -> DataFrame:
 
 
 def model_constant(model: DataFrame) -> Column:
-    """A validated model as a constant array<struct<model_order, mbti, centroid>>.
-
-    The model is read once on the driver (at most :data:`MAX_MODEL_ROWS` + 1
-    rows are fetched), checked like :func:`validate_model`, and inlined in
-    the plan, like the parameters of any fitted model.
-    """
+    """A model as one array<struct<model_order, mbti, centroid>>, checked like :func:`validate_model`."""
     return model_constant_and_size(model)[0]
 
 
 def model_constant_and_size(model: DataFrame) -> tuple[Column, int]:
-    """:func:`model_constant` and the number of model rows, from one read."""
-    missing = [f for f in FEATURES if f not in model.columns]
-    if missing:
-        raise ValueError(f"model lacks feature columns: {missing}")
-    rows = model.select("row_index", "mbti", *FEATURES).limit(MAX_MODEL_ROWS + 1).collect()
-    if not rows:
-        raise ValueError("model has no rows")
-    if len(rows) > MAX_MODEL_ROWS:
-        raise ValueError(f"model has more than {MAX_MODEL_ROWS} rows")
-    orders = [r["row_index"] for r in rows]
-    labels = [r["mbti"] for r in rows]
-    if None in orders or None in labels or len(set(orders)) != len(rows) or len(set(labels)) != len(rows):
-        raise ValueError("model labels and row indexes must be present and distinct")
-    rows = sorted(rows, key=lambda r: r["row_index"])
-    return _model_literal([(int(r["row_index"]), r["mbti"], [r[f] for f in FEATURES]) for r in rows]), len(rows)
+    """:func:`model_constant` and the number of model rows."""
+    size = _checked_size(model)
+    return model.agg(_classes("row_index").alias("model")).scalar(), size
 
 
-def _model_literal(rows: list[tuple[int, str, list[float | None]]]) -> Column:
-    return F.array(*[
-        F.struct(F.lit(order).cast("int").alias("model_order"), F.lit(mbti).cast("string").alias("mbti"),
-                 F.array(*[F.lit(v).cast("double") for v in values]).alias("centroid"))
-        for order, mbti, values in rows])
+def stored_models(models: DataFrame) -> DataFrame:
+    """(model_name, model): every stored model, checked and packed into one row."""
+    _checked_size(models, ["model_name"])
+    return packed_models(models.withColumnRenamed("row_index", "model_order"), "model_name")
 
 
 def packed_models(model_rows: DataFrame, key: str) -> DataFrame:
@@ -158,9 +141,13 @@ def packed_models(model_rows: DataFrame, key: str) -> DataFrame:
     For scoring many small models at once (one per fold or seed); each packed
     row holds at most one entry per label.
     """
-    return model_rows.groupBy(key).agg(F.collect_list(F.struct(
-        F.col("model_order").cast("int").alias("model_order"), F.col("mbti"),
-        F.array(*[F.col(f).cast("double") for f in FEATURES]).alias("centroid"))).alias("model"))
+    return model_rows.groupBy(key).agg(_classes("model_order").alias("model"))
+
+
+def _classes(order: str) -> Column:
+    return F.collect_list(F.struct(
+        F.col(order).cast("int").alias("model_order"), F.col("mbti"),
+        F.array(*[F.col(f).cast("double") for f in FEATURES]).alias("centroid")))
 
 
 def _l1(vector: Column, centroid: Column) -> Column:
@@ -184,28 +171,33 @@ def distances(vector: Column, model: Column) -> Column:
     return F.array_sort(ds)
 
 
+def _with_distances(vectors: DataFrame, model: Column) -> DataFrame:
+    # The model is a column first: a subquery can't stand inside the array functions.
+    return vectors.withColumn("model", model).withColumn("ranked", distances(F.col("vector"), F.col("model")))
+
+
 def class_distances(vectors: DataFrame, model: Column) -> DataFrame:
     """(user_id, mbti, model_order, distance): one row per author and model class."""
-    return vectors.select("user_id", F.inline(distances(F.col("vector"), model))).select(
+    return _with_distances(vectors, model).select("user_id", F.inline("ranked")).select(
         "user_id", "mbti", "model_order", "distance")
 
 
 def nearest_class(vectors: DataFrame, model: Column) -> DataFrame:
     """(user_id, prediction, error): nearest class and its distance rounded to 5 places."""
-    best = distances(F.col("vector"), model)[0]
-    return vectors.select("user_id", best["mbti"].alias("prediction"),
-                          round5(best["distance"]).alias("error"))
+    best = F.col("ranked")[0]
+    return _with_distances(vectors, model).select("user_id", best["mbti"].alias("prediction"),
+                                                  round5(best["distance"]).alias("error"))
 
 
 def prediction_margin(vectors: DataFrame, model: Column) -> DataFrame:
     """(user_id, first, second, margin): the two nearest classes and their distance gap."""
-    ds = distances(F.col("vector"), model)
+    ds = F.col("ranked")
     first, second = ds[0], F.get(ds, 1)
     margin = (F.when(second.isNull(), F.lit(None).cast("double"))
               .when(second["key"] == first["key"], F.lit(0.0))
               .otherwise(second["distance"] - first["distance"]))
-    return vectors.select("user_id", first["mbti"].alias("first"), second["mbti"].alias("second"),
-                          margin.alias("margin"))
+    return _with_distances(vectors, model).select(
+        "user_id", first["mbti"].alias("first"), second["mbti"].alias("second"), margin.alias("margin"))
 
 
 def predict(features: DataFrame, model: Column, labels: DataFrame | None = None) -> DataFrame:
@@ -222,6 +214,6 @@ def predict(features: DataFrame, model: Column, labels: DataFrame | None = None)
 
 def predict_with_distance(features: DataFrame, model: Column) -> DataFrame:
     """(user_id, prediction, distance): the nearest class with its unrounded distance."""
-    best = distances(F.col("vector"), model)[0]
-    return feature_vectors(features).select("user_id", best["mbti"].alias("prediction"),
-                                            best["distance"].alias("distance"))
+    best = F.col("ranked")[0]
+    return _with_distances(feature_vectors(features), model).select(
+        "user_id", best["mbti"].alias("prediction"), best["distance"].alias("distance"))

@@ -14,15 +14,13 @@ from pyspark.sql import functions as F
 from typewise.functions.numeric import SCALE, round5, safe_ratio, to_units
 from typewise.operators import centroid, evaluation, split
 from typewise.plans.inputs import ProfilingData
-from typewise.plans.models import require_scored, stored_model, train_from
+from typewise.plans.models import require_scored, train_from
 from typewise.schema import DEFAULT_GOLD_FILE, DEFAULT_SEED, DEFAULT_TRAIN_FILE, FEATURES
 from typewise.session import cut_lineage, scratch_path
 from typewise.sources import corpus as corpus_src
 from typewise.sources import models as model_io
 
 SPLITS = ("train", "validation", "test")
-# Most stored models scored side by side in one comparison.
-MAX_MODELS = 64
 
 
 def _labelled_requested(d: ProfilingData, source_file: str) -> DataFrame:
@@ -207,29 +205,26 @@ def cross_validated_accuracy(spark: SparkSession, folder: str, source_file: str
 
 
 def model_comparison(spark: SparkSession, folder: str, gold_file: str = DEFAULT_GOLD_FILE) -> DataFrame:
-    """Score every stored model on one gold file and rank them by accuracy.
-
-    Feature rows are computed once; each author is scored under every model
-    (a fan-out bounded by the number of stored models).
-    """
+    """Score every stored model on one gold file and rank them by accuracy."""
     d = ProfilingData(spark, folder)
     gold = _labelled_requested(d, gold_file)
-    feats = _shared_features(d, gold)
-    names = [r[0] for r in d.class_models.select("model_name").distinct().orderBy("model_name")
-             .limit(MAX_MODELS + 1).collect()]
-    if len(names) > MAX_MODELS:
-        raise ValueError(f"more than {MAX_MODELS} stored models; compare them in groups")
-    models = F.array(*[F.struct(F.lit(n).alias("model_name"),
-                                stored_model(d, n).alias("model")) for n in names])
-    vectors = centroid.feature_vectors(feats)
-    per_model = vectors.select("user_id", "vector", F.explode(models).alias("m"))
-    best = centroid.distances(F.col("vector"), F.col("m.model"))[0]
-    preds = per_model.select(
-        F.col("m.model_name").alias("model_name"), "user_id", best["mbti"].alias("prediction"),
-        round5(best["distance"]).alias("error"))
-    gold_by_model = gold.withColumn("model_name", F.explode(F.array(*[F.lit(n) for n in names])))
-    joined = gold_by_model.join(preds, ["model_name", "user_id"], "left")
-    agg = joined.groupBy("model_name").agg(
+    return rank_models(d.class_models, d.features_of(gold), gold)
+
+
+def rank_models(class_models: DataFrame, features: DataFrame, gold: DataFrame) -> DataFrame:
+    """One row per stored model: how well it predicts the labels of ``gold``, and its rank.
+
+    The packed models, one row each, are read as one array, under which every
+    author is scored.
+    """
+    models = centroid.stored_models(class_models)
+    everyone = models.agg(F.collect_list(F.struct("model_name", "model"))).scalar()
+    vectors = centroid.feature_vectors(features)
+    best = centroid.distances(F.col("vector"), F.col("model"))[0]
+    preds = (vectors.join(gold, "user_id").select("mbti", "vector", F.inline(everyone))
+             .select("model_name", "mbti", best["mbti"].alias("prediction"), round5(best["distance"]).alias("error")))
+    scores = models.select("model_name").join(preds, "model_name", "left")
+    agg = scores.groupBy("model_name").agg(
         F.count("prediction").alias("n_scored"),
         safe_ratio(F.count_if(F.col("prediction") == F.col("mbti")), F.count("prediction")).alias("accuracy"),
         (safe_ratio(F.sum(to_units(F.col("error"))), F.count("prediction")) / F.lit(SCALE)).alias("mean_error"))

@@ -26,6 +26,12 @@ def delivery_name(rows: DataFrame) -> str:
     return f"{count}x{int(value or 0) % (1 << 64):016x}"
 
 
+def stream_batch(batch: DataFrame, epoch: int) -> str:
+    """The name of a micro-batch: the same when its stream restarts, another for every other stream."""
+    query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return f"{query}-{epoch:012d}"
+
+
 def merge_batch(batch: DataFrame, path: str, batch_id: str, subpartitions: list[str] | None = None) -> None:
     """Merge ``batch`` into the table at ``path`` under ``batch_id`` (idempotent).
 

@@ -39,11 +39,10 @@ def stream_status_ingest(spark: SparkSession, folder: str, output: str | None =
 def stream_author_counts(spark: SparkSession, folder: str, max_id: int = MAX_STATUS_ID,
                          output: str | None = None) -> DataFrame:
     out = output or scratch_path(spark, "stream_author_counts")
-    qs = st.count_authors(st.status_stream(spark, _source(folder, "statuses")), f"{out}/tables",
-                          f"{out}/checkpoint", max_id, once=True)
-    for q in qs:
-        q.awaitTermination()
-    return st.author_counts_table(spark, f"{out}/tables")
+    q = st.count_authors(st.status_stream(spark, _source(folder, "statuses")), f"{out}/versions",
+                         f"{out}/checkpoint", once=True)
+    q.awaitTermination()
+    return st.author_counts_table(spark, f"{out}/versions", max_id)
 
 
 def stream_latest_posts(spark: SparkSession, folder: str, max_id: int = MAX_STATUS_ID,
@@ -52,7 +51,7 @@ def stream_latest_posts(spark: SparkSession, folder: str, max_id: int = MAX_STAT
     q = st.latest_posts_stream(st.status_stream(spark, _source(folder, "statuses")), f"{out}/latest",
                                f"{out}/checkpoint", max_id, n, once=True)
     q.awaitTermination()
-    return st.latest_posts_table(spark, f"{out}/latest")
+    return st.latest_posts_table(spark, f"{out}/latest", n)
 
 
 def _feature_streams(spark: SparkSession, folder: str, source_file: str, model, output: str | None):

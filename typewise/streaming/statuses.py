@@ -2,23 +2,19 @@
 
 Sources are file streams over the archive folders (new Parquet files are
 picked up as they land).  Every query has its own checkpoint location, and
-every sink is an idempotent upsert keyed by the micro-batch id or a version,
-so a query stopped at any point and started again produces the same final
-table.  No row is dropped for lateness: there are no watermarks, and state
-is kept per key (status id, author) in the state store.
+every sink is an idempotent upsert keyed by the micro-batch or a version, so a
+query stopped at any point and started again produces the same final table.
+No row is dropped for lateness: there are no watermarks, and what earlier
+batches left is in the tables, not in the streams' state.
 """
 
 from __future__ import annotations
 
-import heapq
 import time
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from typewise.operators import centroid
 from typewise.plans.incremental import current_profile_table, merge_status_batch
@@ -26,7 +22,7 @@ from typewise.plans.inputs import ProfilingData
 from typewise.schema import FEATURES, MAX_STATUS_ID, RAW_PROFILE_SCHEMA, RAW_STATUS_SCHEMA, TIMELINE_SIZE
 from typewise.sources import keyed_table
 from typewise.sources.profiles import PROFILE_COLUMNS
-from typewise.sources.statuses import POST_COLUMNS, flatten_statuses
+from typewise.sources.statuses import POST_COLUMNS, flatten_statuses, latest_versions
 
 
 def read_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -57,83 +53,60 @@ def ingest_statuses(statuses: DataFrame, table: str, checkpoint: str, once: bool
     spark = statuses.sparkSession
 
     def sink(batch: DataFrame, epoch: int) -> None:
-        merge_status_batch(spark, batch, table, f"{epoch:012d}")
+        merge_status_batch(spark, batch, table, keyed_table.stream_batch(batch, epoch))
 
     return _start(statuses, sink, checkpoint, once)
 
 
 # -- running author counts ------------------------------------------------------------
 
-def _upsert_versioned(table: str):
-    """foreachBatch sink for update-mode aggregates: each batch's rows are a new version."""
-    def sink(batch: DataFrame, epoch: int) -> None:
-        keyed_table.merge_batch(batch.withColumn("_version", F.lit(epoch).cast("long")), table, f"{epoch:012d}")
-    return sink
-
-
-def count_authors(statuses: DataFrame, table: str, checkpoint: str, max_id: int = MAX_STATUS_ID,
-                  once: bool = False) -> list[StreamingQuery]:
-    """Per author: distinct statuses, reposts, statuses at or before the cutoff, last fetch.
+def count_authors(statuses: DataFrame, table: str, checkpoint: str, once: bool = False) -> StreamingQuery:
+    """Keep what author counts need of every status: its author, fetch time and whether it is a repost.
 
-    Distinct counts come from streaming de-duplication on the status id
-    followed by an aggregation per author; the last fetch time is a separate
-    aggregation over every row, repeats included.  Whether a status is a
-    repost (its retweeted_status) is the same in every fetched version, so
-    the first version seen decides it.
+    The stream itself holds no state; :func:`author_counts_table` counts the
+    latest version of each status.
     """
-    distinct = (statuses.select(F.col("id"), F.col("user.id").alias("user_id"),
-                                F.col("retweeted_status").isNotNull().alias("is_repost"))
-                .dropDuplicates(["id"])
-                .groupBy("user_id").agg(F.count(F.lit(1)).alias("statuses"),
-                                        F.count_if("is_repost").alias("reposts"),
-                                        F.count_if(F.col("id") <= F.lit(max_id)).alias("before_cutoff")))
-    last = statuses.groupBy(F.col("user.id").alias("user_id")).agg(F.max("fetched_at").alias("last_fetched"))
-    return [_start(distinct, _upsert_versioned(f"{table}/counts"), f"{checkpoint}/counts", once, "update"),
-            _start(last, _upsert_versioned(f"{table}/last"), f"{checkpoint}/last", once, "update")]
+    def sink(batch: DataFrame, epoch: int) -> None:
+        rows = batch.select(F.col("id").alias("post_id"), F.col("user.id").alias("user_id"),
+                            F.col("retweeted_status").isNotNull().alias("is_repost"), "fetched_at")
+        keyed_table.merge_batch(latest_versions(rows, "post_id"), table, keyed_table.stream_batch(batch, epoch))
 
+    return _start(statuses, sink, checkpoint, once)
 
-def author_counts_table(spark: SparkSession, table: str) -> DataFrame:
-    counts = keyed_table.read_latest(spark, f"{table}/counts", "user_id", "_version")
-    last = keyed_table.read_latest(spark, f"{table}/last", "user_id", "_version")
-    return counts.join(last.select("user_id", "last_fetched"), "user_id").select(
-        "user_id", "statuses", "reposts", "before_cutoff", "last_fetched")
+
+def author_counts_table(spark: SparkSession, table: str, max_id: int = MAX_STATUS_ID) -> DataFrame:
+    """Per author: distinct statuses, reposts, statuses at or before the cutoff, last fetch."""
+    return keyed_table.read_latest(spark, table, "post_id", "fetched_at").groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("statuses"), F.count_if("is_repost").alias("reposts"),
+        F.count_if(F.col("post_id") <= F.lit(max_id)).alias("before_cutoff"),
+        F.max("fetched_at").alias("last_fetched"))
 
 
 # -- latest N per author ---------------------------------------------------------------
 
-def _top_n_state(n: int):
-    def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        kept = set(state.get[0]) if state.exists else set()
-        for pdf in batches:
-            kept.update(int(x) for x in pdf["post_id"])
-            if len(kept) > n:
-                kept = set(heapq.nlargest(n, kept))
-        ids = sorted(kept, reverse=True)
-        state.update((ids,))
-        yield pd.DataFrame({"user_id": [key[0]], "post_ids": [ids]})
-    return update
+def _newest(ids: DataFrame, n: int) -> DataFrame:
+    newest = Window.partitionBy("user_id").orderBy(F.col("post_id").desc())
+    return (ids.withColumn("rank", F.dense_rank().over(newest)).where(F.col("rank") <= F.lit(n))
+            .dropDuplicates(["user_id", "post_id"]))
 
 
 def latest_posts_stream(statuses: DataFrame, table: str, checkpoint: str, max_id: int = MAX_STATUS_ID,
                         n: int = TIMELINE_SIZE, once: bool = False) -> StreamingQuery:
-    """Keep each author's ``n`` greatest distinct status ids at or below ``max_id``.
+    """Keep the ``n`` greatest status ids at or below ``max_id`` of each author and micro-batch.
 
-    The state per author is at most ``n`` ids, so an author with a huge
-    archive costs no more state than any other; a late status displaces a
-    kept one only if it ranks among the ``n``.
+    What ranks among an author's ``n`` newest overall does so in its own
+    micro-batch, so :func:`latest_posts_table` finds them all, late ones included.
     """
-    ids = statuses.where(F.col("id") <= F.lit(max_id)).select(
-        F.col("user.id").alias("user_id"), F.col("id").alias("post_id"))
-    tops = ids.groupBy("user_id").applyInPandasWithState(
-        _top_n_state(n), "user_id long, post_ids array<long>", "ids array<long>", "update",
-        GroupStateTimeout.NoTimeout)
-    return _start(tops, _upsert_versioned(table), checkpoint, once, "update")
+    def sink(batch: DataFrame, epoch: int) -> None:
+        ids = batch.where(F.col("id") <= F.lit(max_id)).select(F.col("user.id").alias("user_id"), F.col("id").alias("post_id"))
+        keyed_table.merge_batch(_newest(ids, n).drop("rank"), table, keyed_table.stream_batch(batch, epoch))
+
+    return _start(statuses, sink, checkpoint, once)
 
 
-def latest_posts_table(spark: SparkSession, table: str) -> DataFrame:
-    cur = keyed_table.read_latest(spark, table, "user_id", "_version")
-    return cur.select("user_id", F.posexplode("post_ids").alias("pos", "post_id")).select(
-        "user_id", "post_id", (F.col("pos") + 1).cast("int").alias("rank"))
+def latest_posts_table(spark: SparkSession, table: str, n: int = TIMELINE_SIZE) -> DataFrame:
+    """(user_id, post_id, rank) of each author's ``n`` newest statuses, at most the ``n`` of the stream."""
+    return _newest(keyed_table.read_all(spark, table).select("user_id", "post_id"), n)
 
 
 # -- features and predictions ------------------------------------------------------------
@@ -186,7 +159,9 @@ class FeatureRefresher:
     def refresh(self, touched: DataFrame) -> None:
         if not self.ready():
             return
-        version = time.time_ns() // 1000
+        # Later than every stored refresh, also when this machine's clock is behind.
+        stored = keyed_table.merged_batches(self.spark, f"{self.tables}/features")
+        version = max(time.time_ns() // 1000, *(int(batch) + 1 for batch in stored[-1:]), 0)
         # At most BUCKETS values reach the driver.
         buckets = [r[0] for r in touched.select(author_bucket(F.col("user_id"), self.BUCKETS)).distinct().collect()]
         view = self._view(buckets)
@@ -208,14 +183,14 @@ class FeatureRefresher:
         def sink(batch: DataFrame, epoch: int) -> None:
             rows = flatten_statuses(batch, keep_fetched_at=True).withColumn(
                 "author_bucket", author_bucket(F.col("user_id"), self.BUCKETS))
-            keyed_table.merge_batch(rows, self.posts_path, f"{epoch:012d}", ["author_bucket"])
+            keyed_table.merge_batch(rows, self.posts_path, keyed_table.stream_batch(batch, epoch), ["author_bucket"])
             self.refresh(batch.select(F.col("user.id").alias("user_id")).distinct())
         return sink
 
     def profile_sink(self):
         def sink(batch: DataFrame, epoch: int) -> None:
             rows = batch.withColumnRenamed("id", "user_id").select(*PROFILE_COLUMNS)
-            keyed_table.merge_batch(rows, self.profiles_path, f"{epoch:012d}")
+            keyed_table.merge_batch(rows, self.profiles_path, keyed_table.stream_batch(batch, epoch))
             self.refresh(batch.select(F.col("id").alias("user_id")).distinct())
         return sink
 
