@@ -27,11 +27,11 @@ def _labelled_requested(d: ProfilingData, source_file: str) -> DataFrame:
     return d.requested(source_file).where(F.col("mbti").isNotNull()).select("user_id", "mbti")
 
 
-def split_corpus(spark: SparkSession, folder: str, source_file: str = DEFAULT_TRAIN_FILE,
+def split_corpus(spark: SparkSession, folder: str | ProfilingData, source_file: str = DEFAULT_TRAIN_FILE,
                  seed: int = DEFAULT_SEED, output: str | None = None) -> DataFrame:
     """(user_id, mbti, split); the three sets are written as corpus records, one folder each,
     with their shares (overall and per label) in ``_shares``."""
-    d = ProfilingData(spark, folder)
+    d = ProfilingData.of(spark, folder)
     splits = split.split_authors(_labelled_requested(d, source_file), seed)
     out = output or scratch_path(spark, "splits")
     write_split_sets(splits, out)
@@ -56,7 +56,7 @@ def read_split_sets(spark: SparkSession, path: str) -> DataFrame:
     return out.select("user_id", "mbti", F.col("source_file").alias("split"))
 
 
-def split_export(spark: SparkSession, folder: str, source_file: str = DEFAULT_TRAIN_FILE,
+def split_export(spark: SparkSession, folder: str | ProfilingData, source_file: str = DEFAULT_TRAIN_FILE,
                  seed: int = DEFAULT_SEED, output: str | None = None) -> DataFrame:
     """Write the three split sets and read them back through the corpus reader."""
     path = output or scratch_path(spark, "splits")
@@ -64,9 +64,9 @@ def split_export(spark: SparkSession, folder: str, source_file: str = DEFAULT_TR
     return read_split_sets(spark, path)
 
 
-def split_shares(spark: SparkSession, folder: str, source_file: str = DEFAULT_TRAIN_FILE,
+def split_shares(spark: SparkSession, folder: str | ProfilingData, source_file: str = DEFAULT_TRAIN_FILE,
                  seed: int = DEFAULT_SEED) -> DataFrame:
-    d = ProfilingData(spark, folder)
+    d = ProfilingData.of(spark, folder)
     return split.split_shares(split.split_authors(_labelled_requested(d, source_file), seed))
 
 
@@ -75,7 +75,7 @@ def _shared_features(d: ProfilingData, requested: DataFrame) -> DataFrame:
     return cut_lineage(d.features_of(requested))
 
 
-def split_train_evaluate(spark: SparkSession, folder: str, source_file: str = DEFAULT_TRAIN_FILE,
+def split_train_evaluate(spark: SparkSession, folder: str | ProfilingData, source_file: str = DEFAULT_TRAIN_FILE,
                          seed: int = DEFAULT_SEED, held_out: str = "test",
                          output: str | None = None) -> DataFrame:
     """Split a labelled file, train on the train set, score the held-out set.
@@ -85,7 +85,7 @@ def split_train_evaluate(spark: SparkSession, folder: str, source_file: str = DE
     """
     if held_out not in ("test", "validation"):
         raise ValueError("held_out must be 'test' or 'validation'")
-    d = ProfilingData(spark, folder)
+    d = ProfilingData.of(spark, folder)
     out = output or scratch_path(spark, "split_train_evaluate")
     labelled = _labelled_requested(d, source_file)
     splits = split.split_authors(labelled, seed)
@@ -105,10 +105,10 @@ def split_train_evaluate(spark: SparkSession, folder: str, source_file: str = DE
                                         F.lit(n_classes).cast("int").alias("n_classes"), "*"))
 
 
-def train_evaluate(spark: SparkSession, folder: str, train_file: str = DEFAULT_TRAIN_FILE,
+def train_evaluate(spark: SparkSession, folder: str | ProfilingData, train_file: str = DEFAULT_TRAIN_FILE,
                    gold_file: str = DEFAULT_GOLD_FILE, output: str | None = None) -> DataFrame:
     """Train on one labelled file, score on another; features are computed once for both."""
-    d = ProfilingData(spark, folder)
+    d = ProfilingData.of(spark, folder)
     out = output or scratch_path(spark, "train_evaluate")
     train_req = _labelled_requested(d, train_file)
     gold_req = _labelled_requested(d, gold_file)
@@ -147,7 +147,7 @@ def _score_by_key(authors: DataFrame, feats: DataFrame, models: DataFrame, key:
         (F.sum(to_units(F.col("error"))) / F.count(F.lit(1)) / F.lit(SCALE)).alias("mean_error"))
 
 
-def split_seed_stability(spark: SparkSession, folder: str, source_file: str = DEFAULT_TRAIN_FILE,
+def split_seed_stability(spark: SparkSession, folder: str | ProfilingData, source_file: str = DEFAULT_TRAIN_FILE,
                          seeds: list[int] | None = None) -> DataFrame:
     """Split, train and evaluate on the test set for every seed, in one job.
 
@@ -155,7 +155,7 @@ def split_seed_stability(spark: SparkSession, folder: str, source_file: str = DE
     seeds' models come from one grouped aggregation.
     """
     seeds = list(seeds or range(1, 11))
-    d = ProfilingData(spark, folder)
+    d = ProfilingData.of(spark, folder)
     labelled = _labelled_requested(d, source_file)
     quotas = split.split_quotas(split.class_sizes(labelled))
     feats = _shared_features(d, labelled)
@@ -175,7 +175,7 @@ def split_seed_stability(spark: SparkSession, folder: str, source_file: str = DE
         "accuracy", "mean_error")
 
 
-def cross_validated_accuracy(spark: SparkSession, folder: str, source_file: str = DEFAULT_TRAIN_FILE,
+def cross_validated_accuracy(spark: SparkSession, folder: str | ProfilingData, source_file: str = DEFAULT_TRAIN_FILE,
                              k: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:
     """Stratified k-fold accuracy of nearest-centroid models, one row per fold.
 
@@ -183,7 +183,7 @@ def cross_validated_accuracy(spark: SparkSession, folder: str, source_file: str
     (class count - fold count), so all k models come from one aggregation
     per (fold, class) without copying the training rows k times.
     """
-    d = ProfilingData(spark, folder)
+    d = ProfilingData.of(spark, folder)
     gold = _labelled_requested(d, source_file)
     labelled = centroid.labelled_features(gold, _shared_features(d, gold))
     folds = split.fold_assignment(labelled, k, seed)
@@ -204,9 +204,9 @@ def cross_validated_accuracy(spark: SparkSession, folder: str, source_file: str
                          "mean_error")
 
 
-def model_comparison(spark: SparkSession, folder: str, gold_file: str = DEFAULT_GOLD_FILE) -> DataFrame:
+def model_comparison(spark: SparkSession, folder: str | ProfilingData, gold_file: str = DEFAULT_GOLD_FILE) -> DataFrame:
     """Score every stored model on one gold file and rank them by accuracy."""
-    d = ProfilingData(spark, folder)
+    d = ProfilingData.of(spark, folder)
     gold = _labelled_requested(d, gold_file)
     return rank_models(d.class_models, d.features_of(gold), gold)
 

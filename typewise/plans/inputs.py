@@ -28,6 +28,12 @@ class ProfilingData:
         self.folder = folder
         self.max_id = max_id
         self.n = n
+        self._given: dict[str, DataFrame] = {}
+
+    @classmethod
+    def of(cls, spark: SparkSession, source: "str | ProfilingData") -> "ProfilingData":
+        """``source`` itself when it is loaded already, else the tables of that folder."""
+        return source if isinstance(source, cls) else cls(spark, source)
 
     def with_frames(self, **frames: DataFrame) -> "ProfilingData":
         """The same folder with some tables or derived frames replaced.
@@ -37,7 +43,8 @@ class ProfilingData:
         from tables kept up to date elsewhere.
         """
         view = ProfilingData(self.spark, self.folder, self.max_id, self.n)
-        view.__dict__.update(frames)
+        view._given = {**self._given, **frames}
+        view.__dict__.update(view._given)
         return view
 
     def table(self, name: str) -> DataFrame:
@@ -75,7 +82,7 @@ class ProfilingData:
     @cached_property
     def post_versions(self) -> DataFrame:
         """Flattened statuses for timelines: a given post table, or every fetched version in the archive."""
-        given = self.__dict__.get("posts")
+        given = self._given.get("posts")
         return flatten_statuses(self.statuses, keep_fetched_at=True) if given is None else given
 
     @cached_property

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from typewise.plans.inputs import ProfilingData
 from typewise.schema import (DEFAULT_BATCH_FILE, DEFAULT_GOLD_FILE, DEFAULT_MODEL,
                              DEFAULT_TRAIN_FILE, FEATURES)
 from typewise.session import cut_lineage, one_row, require_rows, scratch_path
+from typewise.sources import corpus as corpus_src
 from typewise.sources import models as model_io
 
 
@@ -27,19 +30,19 @@ def train_from(labelled: DataFrame, model_path: str) -> DataFrame:
     return require_rows(model, "no labelled requested author is valid")
 
 
-def train_model(spark: SparkSession, folder: str, source_file: str = DEFAULT_TRAIN_FILE,
+def train_model(spark: SparkSession, folder: str | ProfilingData, source_file: str = DEFAULT_TRAIN_FILE,
                 output: str | None = None) -> DataFrame:
     """Mean feature vector per label over the valid labelled authors of one file."""
-    d = ProfilingData(spark, folder)
+    d = ProfilingData.of(spark, folder)
     req = d.requested(source_file)
     labelled = centroid.labelled_features(req, _features(d, req.where(F.col("mbti").isNotNull())))
     return train_from(labelled, output or scratch_path(spark, "model"))
 
 
-def model_load(spark: SparkSession, folder: str, model_name: str = DEFAULT_MODEL,
+def model_load(spark: SparkSession, folder: str | ProfilingData, model_name: str = DEFAULT_MODEL,
                output: str | None = None) -> DataFrame:
     """Validate a stored model, round-trip it through a TSV file, return what was read."""
-    d = ProfilingData(spark, folder)
+    d = ProfilingData.of(spark, folder)
     model = centroid.validate_model(centroid.select_model(d.class_models, model_name))
     path = output or scratch_path(spark, "model")
     model_io.write_model(model.withColumnRenamed("model_order", "row_index"), path)
@@ -57,10 +60,10 @@ def _predictions(d: ProfilingData, source_file: str, model_name: str) -> DataFra
     return centroid.predict(feats, stored_model(d, model_name), req)
 
 
-def predict_authors(spark: SparkSession, folder: str, source_file: str = DEFAULT_BATCH_FILE,
+def predict_authors(spark: SparkSession, folder: str | ProfilingData, source_file: str = DEFAULT_BATCH_FILE,
                     model_name: str = DEFAULT_MODEL, output: str | None = None) -> DataFrame:
     """Nearest class per valid requested author, written as TSV and returned."""
-    d = ProfilingData(spark, folder)
+    d = ProfilingData.of(spark, folder)
     preds = _predictions(d, source_file, model_name)
     path = output or scratch_path(spark, "predictions")
     model_io.write_predictions(preds, path, with_gold=True)
@@ -68,20 +71,41 @@ def predict_authors(spark: SparkSession, folder: str, source_file: str = DEFAULT
     return require_rows(back, f"no valid author in {source_file!r}")
 
 
-def predict_with_model_file(spark: SparkSession, folder: str, source_file: str, model_path: str,
+def predict_with_model_file(spark: SparkSession, folder: str | ProfilingData, source_file: str, model_path: str,
                             output: str) -> DataFrame:
     """Apply a model TSV file (as written by :func:`train_model`) to one source file."""
-    d = ProfilingData(spark, folder)
+    d = ProfilingData.of(spark, folder)
     req = d.requested(source_file)
     model = centroid.model_constant(model_io.read_model(spark, model_path))
     model_io.write_predictions(centroid.predict(_features(d, req), model, req), output, with_gold=True)
     return require_rows(model_io.read_predictions(spark, output, has_gold=True), f"no valid author in {source_file!r}")
 
 
-def prediction_export(spark: SparkSession, folder: str, source_file: str = DEFAULT_GOLD_FILE,
+def train_predict_files(spark: SparkSession, folder: str | ProfilingData, corpora: dict[str, str | DataFrame],
+                        train_on: str = DEFAULT_TRAIN_FILE, output: str | None = None) -> DataFrame:
+    """Train on one corpus and predict the authors of all others, by way of a model file and prediction files.
+
+    ``corpora`` maps names to keyed-JSON files or to loaded tables with user_id and mbti.
+    Returns (source_file, user_id, prediction, gold, error).
+    """
+    listed = [(corpus_src.read_keyed_json(spark, c) if isinstance(c, str) else c)
+              .select(F.lit(name).alias("source_file"), F.lit(None).cast("string").alias("entry_key"),
+                      F.col("user_id").cast("string"), "mbti") for name, c in corpora.items()]
+    d = ProfilingData.of(spark, folder).with_frames(corpus=reduce(DataFrame.unionByName, listed))
+    feats = cut_lineage(_features(d, d.requested_in(list(corpora))))
+    out = output or scratch_path(spark, "train_predict_files")
+    train_from(centroid.labelled_features(d.requested(train_on), feats), f"{out}/model")
+    model = centroid.model_constant(model_io.read_model(spark, f"{out}/model"))
+    others = d.requested(None).where(F.col("source_file") != train_on).withColumnRenamed("mbti", "gold")
+    preds = others.join(centroid.nearest_class(centroid.feature_vectors(feats), model), "user_id")
+    model_io.write_predictions(preds, f"{out}/predictions", with_gold=True, by_file=True)
+    return model_io.read_predictions(spark, f"{out}/predictions", has_gold=True, by_file=True)
+
+
+def prediction_export(spark: SparkSession, folder: str | ProfilingData, source_file: str = DEFAULT_GOLD_FILE,
                       model_name: str = DEFAULT_MODEL, output: str | None = None) -> DataFrame:
     """Predictions with unrounded errors written as TSV and read back."""
-    d = ProfilingData(spark, folder)
+    d = ProfilingData.of(spark, folder)
     req = d.requested(source_file)
     model = stored_model(d, model_name)
     best = centroid.predict_with_distance(_features(d, req), model)
@@ -103,10 +127,10 @@ def _gold_predictions(d: ProfilingData, gold_file: str, model) -> tuple[DataFram
     return gold, preds
 
 
-def evaluate_model(spark: SparkSession, folder: str, gold_file: str = DEFAULT_GOLD_FILE,
+def evaluate_model(spark: SparkSession, folder: str | ProfilingData, gold_file: str = DEFAULT_GOLD_FILE,
                    model_name: str = DEFAULT_MODEL, output: str | None = None) -> DataFrame:
     """Accuracy and mean error of a stored model over the valid labelled authors of a file."""
-    d = ProfilingData(spark, folder)
+    d = ProfilingData.of(spark, folder)
     gold, preds = _gold_predictions(d, gold_file, stored_model(d, model_name))
     if output is not None:
         model_io.write_predictions(preds, output, with_gold=True)
@@ -122,87 +146,87 @@ def require_scored(result: DataFrame) -> DataFrame:
     return out
 
 
-def feature_vectors(spark: SparkSession, folder: str, source_file: str = DEFAULT_TRAIN_FILE,
+def feature_vectors(spark: SparkSession, folder: str | ProfilingData, source_file: str = DEFAULT_TRAIN_FILE,
                     model_name: str = DEFAULT_MODEL) -> DataFrame:
-    d = ProfilingData(spark, folder)
+    d = ProfilingData.of(spark, folder)
     model = centroid.select_model(d.class_models, model_name)
     return centroid.feature_vectors(_features(d, d.requested(source_file)), model.columns)
 
 
-def labelled_features(spark: SparkSession, folder: str, source_file: str = DEFAULT_TRAIN_FILE) -> DataFrame:
-    d = ProfilingData(spark, folder)
+def labelled_features(spark: SparkSession, folder: str | ProfilingData, source_file: str = DEFAULT_TRAIN_FILE) -> DataFrame:
+    d = ProfilingData.of(spark, folder)
     req = d.requested(source_file)
     return centroid.labelled_features(req, _features(d, req.where(F.col("mbti").isNotNull())))
 
 
-def class_centroids(spark: SparkSession, folder: str, source_file: str = DEFAULT_TRAIN_FILE) -> DataFrame:
+def class_centroids(spark: SparkSession, folder: str | ProfilingData, source_file: str = DEFAULT_TRAIN_FILE) -> DataFrame:
     return centroid.class_centroids(labelled_features(spark, folder, source_file))
 
 
 def _vectors_and_model(spark, folder, source_file, model_name):
-    d = ProfilingData(spark, folder)
+    d = ProfilingData.of(spark, folder)
     vectors = centroid.feature_vectors(_features(d, d.requested(source_file)))
     return vectors, stored_model(d, model_name)
 
 
-def class_distances(spark: SparkSession, folder: str, source_file: str = DEFAULT_TRAIN_FILE,
+def class_distances(spark: SparkSession, folder: str | ProfilingData, source_file: str = DEFAULT_TRAIN_FILE,
                     model_name: str = DEFAULT_MODEL) -> DataFrame:
     return centroid.class_distances(*_vectors_and_model(spark, folder, source_file, model_name))
 
 
-def nearest_class(spark: SparkSession, folder: str, source_file: str = DEFAULT_TRAIN_FILE,
+def nearest_class(spark: SparkSession, folder: str | ProfilingData, source_file: str = DEFAULT_TRAIN_FILE,
                   model_name: str = DEFAULT_MODEL) -> DataFrame:
     return centroid.nearest_class(*_vectors_and_model(spark, folder, source_file, model_name))
 
 
-def prediction_margin(spark: SparkSession, folder: str, source_file: str = DEFAULT_TRAIN_FILE,
+def prediction_margin(spark: SparkSession, folder: str | ProfilingData, source_file: str = DEFAULT_TRAIN_FILE,
                       model_name: str = DEFAULT_MODEL) -> DataFrame:
     return centroid.prediction_margin(*_vectors_and_model(spark, folder, source_file, model_name))
 
 
-def confusion_matrix(spark: SparkSession, folder: str, gold_file: str = DEFAULT_GOLD_FILE,
+def confusion_matrix(spark: SparkSession, folder: str | ProfilingData, gold_file: str = DEFAULT_GOLD_FILE,
                      model_name: str = DEFAULT_MODEL) -> DataFrame:
-    d = ProfilingData(spark, folder)
+    d = ProfilingData.of(spark, folder)
     _, preds = _gold_predictions(d, gold_file, stored_model(d, model_name))
     return evaluation.confusion_matrix(preds)
 
 
-def per_class_metrics(spark: SparkSession, folder: str, gold_file: str = DEFAULT_GOLD_FILE,
+def per_class_metrics(spark: SparkSession, folder: str | ProfilingData, gold_file: str = DEFAULT_GOLD_FILE,
                       model_name: str = DEFAULT_MODEL) -> DataFrame:
     return evaluation.per_class_metrics(confusion_matrix(spark, folder, gold_file, model_name))
 
 
-def dimension_accuracy(spark: SparkSession, folder: str, gold_file: str = DEFAULT_GOLD_FILE,
+def dimension_accuracy(spark: SparkSession, folder: str | ProfilingData, gold_file: str = DEFAULT_GOLD_FILE,
                        model_name: str = DEFAULT_MODEL) -> DataFrame:
-    d = ProfilingData(spark, folder)
+    d = ProfilingData.of(spark, folder)
     _, preds = _gold_predictions(d, gold_file, stored_model(d, model_name))
     return evaluation.dimension_accuracy(preds)
 
 
-def feature_class_summary(spark: SparkSession, folder: str, source_file: str = DEFAULT_TRAIN_FILE) -> DataFrame:
+def feature_class_summary(spark: SparkSession, folder: str | ProfilingData, source_file: str = DEFAULT_TRAIN_FILE) -> DataFrame:
     return evaluation.feature_class_summary(labelled_features(spark, folder, source_file))
 
 
-def feature_quantiles(spark: SparkSession, folder: str, source_file: str = DEFAULT_TRAIN_FILE) -> DataFrame:
-    d = ProfilingData(spark, folder)
+def feature_quantiles(spark: SparkSession, folder: str | ProfilingData, source_file: str = DEFAULT_TRAIN_FILE) -> DataFrame:
+    d = ProfilingData.of(spark, folder)
     return evaluation.feature_quantiles(_features(d, d.requested(source_file)))
 
 
-def model_diff(spark: SparkSession, folder: str, model_a: str = "de_2020_full",
+def model_diff(spark: SparkSession, folder: str | ProfilingData, model_a: str = "de_2020_full",
                model_b: str = "de_2020_small") -> DataFrame:
-    d = ProfilingData(spark, folder)
+    d = ProfilingData.of(spark, folder)
     a = centroid.select_model(d.class_models, model_a)
     b = centroid.select_model(d.class_models, model_b)
     return evaluation.model_diff(a, b)
 
 
-def feature_shift(spark: SparkSession, folder: str, file_a: str = DEFAULT_TRAIN_FILE,
+def feature_shift(spark: SparkSession, folder: str | ProfilingData, file_a: str = DEFAULT_TRAIN_FILE,
                   file_b: str = DEFAULT_GOLD_FILE) -> DataFrame:
     """How far the valid authors of ``file_b`` sit from those of ``file_a``, per feature.
 
     Feature rows are computed once for the authors of both files.
     """
-    d = ProfilingData(spark, folder)
+    d = ProfilingData.of(spark, folder)
     feats = _features(d, d.requested_in([file_a, file_b]))
 
     def of(source_file: str) -> DataFrame:
