@@ -3,7 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from typewise.schema import TYPE_PATTERN
 
 # Java regex white space at either end of a value.
 _EDGE_SPACE = r"^\s+|\s+$"
@@ -27,8 +26,3 @@ def parse_user_id(col: Column) -> Column:
 def normalise_label(col: Column) -> Column:
     """Label trimmed and upper-cased (null stays null)."""
     return F.upper(trimmed(col))
-
-
-def is_valid_label(col: Column) -> Column:
-    """True for one of the 16 four-letter types, after normalisation."""
-    return normalise_label(col).rlike(TYPE_PATTERN)

@@ -13,16 +13,11 @@ from typewise.schema import DEFAULT_GOLD_FILE, DEFAULT_MODEL, DEFAULT_TRAIN_FILE
 from typewise.session import cut_lineage, require_rows, scratch_path
 
 
-def _everyone(d: ProfilingData) -> DataFrame:
-    """Authors requested in any source file, each once, without labels."""
-    return d.requested(None).select("user_id").distinct().withColumn("mbti", F.lit(None).cast("string"))
-
-
 def feature_drift(spark: SparkSession, folder: str | ProfilingData, since: str = "2020-09-21 00:00:00") -> DataFrame:
     """Do accounts first crawled from ``since`` (UTC) on differ from those crawled before?"""
     d = ProfilingData.of(spark, folder)
     first = d.accounts.groupBy(F.col("id").alias("user_id")).agg((F.min("fetched_at") >= utc_instant(since)).alias("after"))
-    return comparison.feature_drift(d.features_of(_everyone(d)), first)
+    return comparison.feature_drift(d.features_of(d.everyone()), first)
 
 
 def type_keywords(spark: SparkSession, folder: str | ProfilingData, source_file: str = DEFAULT_TRAIN_FILE,
@@ -53,7 +48,7 @@ def monthly_types(spark: SparkSession, folder: str | ProfilingData, model_name:
     its posts, with the current profile.
     """
     d = ProfilingData.of(spark, folder)
-    authors = timeline.public_profiles(_everyone(d), d.profiles)
+    authors = timeline.public_profiles(d.everyone(), d.profiles)
     posts = (d.posts.where(~F.col("is_repost") & F.col("created_at").isNotNull()).join(authors, "user_id", "left_semi")
              .withColumn("user_id", F.struct("user_id", F.trunc(utc_date(F.col("created_at")), "month").alias("month"))))
     posts = cut_lineage(posts.select(*timeline.TIMELINE_COLUMNS), "months")

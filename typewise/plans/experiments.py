@@ -32,10 +32,10 @@ def split_corpus(spark: SparkSession, folder: str | ProfilingData, source_file:
     """(user_id, mbti, split); the three sets are written as corpus records, one folder each,
     with their shares (overall and per label) in ``_shares``."""
     d = ProfilingData.of(spark, folder)
-    splits = split.split_authors(_labelled_requested(d, source_file), seed)
+    splits = cut_lineage(split.split_authors(_labelled_requested(d, source_file), seed), "splits")
     out = output or scratch_path(spark, "splits")
     write_split_sets(splits, out)
-    split.split_shares(read_split_sets(spark, out)).write.mode("overwrite").parquet(f"{out}/_shares")
+    split.split_shares(splits).write.mode("overwrite").parquet(f"{out}/_shares")
     return splits
 
 
@@ -88,20 +88,18 @@ def split_train_evaluate(spark: SparkSession, folder: str | ProfilingData, sourc
     d = ProfilingData.of(spark, folder)
     out = output or scratch_path(spark, "split_train_evaluate")
     labelled = _labelled_requested(d, source_file)
-    splits = split.split_authors(labelled, seed)
-    write_split_sets(splits, f"{out}/sets")
-    sets = read_split_sets(spark, f"{out}/sets")
+    sets = cut_lineage(split.split_authors(labelled, seed), "splits")
+    write_split_sets(sets, f"{out}/sets")
     feats = _shared_features(d, labelled)
     train_set = sets.where(F.col("split") == "train").select("user_id", "mbti")
     train_rows = centroid.labelled_features(train_set, feats)
-    n_train = train_rows.count()
     model = train_from(train_rows, f"{out}/model")
     held = sets.where(F.col("split") == held_out).select("user_id", "mbti")
     constant, n_classes = centroid.model_constant_and_size(model)
     preds = centroid.predict(feats.join(held.select("user_id"), "user_id", "left_semi"), constant, held)
     model_io.write_predictions(preds, f"{out}/predictions", with_gold=True)
     result = evaluation.evaluate(held, model_io.read_predictions(spark, f"{out}/predictions", has_gold=True))
-    return require_scored(result.select(F.lit(n_train).cast("long").alias("n_train_scored"),
+    return require_scored(result.select(train_rows.agg(F.count("*")).scalar().alias("n_train_scored"),
                                         F.lit(n_classes).cast("int").alias("n_classes"), "*"))
 
 

@@ -19,8 +19,6 @@ from typewise.sources import keyed_table
 from typewise.sources.profiles import PROFILE_COLUMNS
 from typewise.sources.statuses import POST_COLUMNS, flatten_statuses
 
-PROGRESS = "_progress"
-
 
 # -- profiles -------------------------------------------------------------------
 
@@ -43,7 +41,7 @@ def current_profile_table(spark: SparkSession, table: str) -> DataFrame:
 
 def last_merged(spark: SparkSession, table: str) -> str | None:
     """The newest batch recorded as merged into ``table`` (None before the first)."""
-    path = f"{table}/{PROGRESS}"
+    path = f"{table}/{keyed_table.PROGRESS}"
     if not keyed_table.table_exists(spark, path):
         return None
     row = spark.read.json(path).agg(F.max("batch")).first()
@@ -51,7 +49,7 @@ def last_merged(spark: SparkSession, table: str) -> str | None:
 
 
 def _record_progress(spark: SparkSession, table: str, batch: str) -> None:
-    spark.createDataFrame([(batch,)], "batch string").write.mode("append").json(f"{table}/{PROGRESS}")
+    spark.createDataFrame([(batch,)], "batch string").write.mode("append").json(f"{table}/{keyed_table.PROGRESS}")
 
 
 def merge_statuses(spark: SparkSession, raw: DataFrame, table: str) -> DataFrame:
@@ -70,7 +68,7 @@ def merge_statuses(spark: SparkSession, raw: DataFrame, table: str) -> DataFrame
         keyed_table.merge_batches(rows.withColumn("_batch", F.concat_ws("-", day, F.lit(delivery))), table, "_batch")
     newest = keyed_table.merged_batches(spark, table)
     if newest:
-        _record_progress(spark, table, newest[-1].removesuffix(f"-{newest[-1].rpartition('-')[2]}"))
+        _record_progress(spark, table, newest[-1][:len("2020-08-23")])
     return post_table_rows(spark, table)
 
 
@@ -106,7 +104,7 @@ def _stamped(rows: DataFrame, version: int) -> DataFrame:
 
 def _feature_progress(spark: SparkSession, table: str) -> tuple[int, int] | None:
     """Last completed version of a feature table, and the fetch time (microseconds, UTC) that it covers."""
-    path = f"{table}/{PROGRESS}"
+    path = f"{table}/{keyed_table.PROGRESS}"
     if not keyed_table.table_exists(spark, path):
         return None
     row = spark.read.schema("version long, covered long").json(path).agg(F.max(F.struct("version", "covered"))).first()[0]
@@ -114,7 +112,7 @@ def _feature_progress(spark: SparkSession, table: str) -> tuple[int, int] | None
 
 
 def _record_features(spark: SparkSession, table: str, version: int, covered: int) -> None:
-    spark.createDataFrame([(version, covered)], "version long, covered long").write.mode("append").json(f"{table}/{PROGRESS}")
+    spark.createDataFrame([(version, covered)], "version long, covered long").write.mode("append").json(f"{table}/{keyed_table.PROGRESS}")
 
 
 def refresh_features(d: ProfilingData, requested: DataFrame, covered: int, table: str, version: int) -> DataFrame:

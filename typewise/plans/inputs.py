@@ -90,14 +90,8 @@ class ProfilingData:
         """Current profiles, one row per account."""
         return current_profiles(self.accounts)
 
-    def requested(self, source_file: str | None, check: bool = False) -> DataFrame:
-        """Requested authors of one file (or all files with None).
-
-        With ``check`` an empty result raises at once (one extra job); jobs
-        that end in a checked result leave it off and fail there instead.
-        """
-        if check:
-            return corpus_src.requested_authors(self.corpus, source_file)
+    def requested(self, source_file: str | None) -> DataFrame:
+        """Requested authors of one file (or all files with None)."""
         return corpus_src.ingest_corpus(self.corpus, source_file)
 
     def requested_in(self, source_files: list[str]) -> DataFrame:
@@ -105,6 +99,10 @@ class ProfilingData:
         ingested = corpus_src.ingest_corpus(self.corpus.where(F.col("source_file").isin(source_files)))
         return ingested.select("user_id").distinct().withColumn("mbti", F.lit(None).cast("string"))
 
+    def everyone(self) -> DataFrame:
+        """Distinct ids requested by any source file (label dropped)."""
+        return self.requested(None).select("user_id").distinct().withColumn("mbti", F.lit(None).cast("string"))
+
     @cached_property
     def profile_rows(self) -> DataFrame:
         """Profile features of the current profiles (with the protected flag).

@@ -23,7 +23,7 @@ TIMELINE_SIZE = 120
 
 # The 16 personality types: one letter from each pair, in this order.
 TYPE_PATTERN = r"^[EI][NS][FT][JP]$"
-TYPE_LETTERS = ("EI", "NS", "FT", "JP")
+TYPE_LETTERS = ("EI", "NS", "FT", "PJ")
 
 DEFAULT_TRAIN_FILE = "train_de.json"
 DEFAULT_GOLD_FILE = "gold_de.json"
@@ -74,13 +74,6 @@ RAW_PROFILE_SCHEMA = T.StructType([
     T.StructField("fetched_at", T.TimestampType()),
 ])
 
-CORPUS_SCHEMA = T.StructType([
-    T.StructField("source_file", T.StringType()),
-    T.StructField("entry_key", T.StringType()),
-    T.StructField("user_id", T.StringType()),
-    T.StructField("mbti", T.StringType()),
-])
-
 FETCH_ATTEMPT_SCHEMA = T.StructType([
     T.StructField("attempt_id", T.LongType()),
     T.StructField("user_id", T.LongType()),
@@ -105,9 +98,3 @@ MODEL_SCHEMA = T.StructType(
      T.StructField("mbti", T.StringType())]
     + [T.StructField(f, T.DoubleType()) for f in FEATURES]
 )
-
-FEATURE_TABLE_SCHEMA = T.StructType(
-    [T.StructField("user_id", T.LongType()), T.StructField("description", T.StringType())]
-    + [T.StructField(f, T.BooleanType() if f in BOOLEAN_FEATURES else T.DoubleType())
-       for f in FEATURES]
-)

@@ -6,7 +6,7 @@ merge costs the size of the batch, re-merging the same batch id is a no-op,
 and merge order does not matter: reading keeps, per key, the row with the
 greatest version column.  Rows equal in key and version are identical by
 contract of the sources, so ties are harmless.  ``compact`` folds all
-batches into one when reads get slow.
+batches into one when reads get slow, or when keys must leave for good.
 """
 
 from __future__ import annotations
@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 from typewise.sources.statuses import latest_versions
 
 BATCH = "batch"
+#: Folder of a table in which jobs record how far they got.
+PROGRESS = "_progress"
+COMPACTED = "-compacted"
 
 
 def delivery_name(rows: DataFrame) -> str:
@@ -36,8 +39,12 @@ def merge_batch(batch: DataFrame, path: str, batch_id: str, subpartitions: list[
     """Merge ``batch`` into the table at ``path`` under ``batch_id`` (idempotent).
 
     ``subpartitions`` are further partition columns inside a batch (for
-    example an author bucket), which let readers prune by them.
+    example an author bucket), which let readers prune by them.  Rows are
+    gathered by them first, so that a batch has few files per subpartition;
+    adaptive execution splits the large ones.
     """
+    if subpartitions:
+        batch = batch.hint("rebalance", *map(F.col, subpartitions))
     (batch.withColumn(BATCH, F.lit(str(batch_id)))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BATCH, *(subpartitions or [])).parquet(path))
@@ -78,9 +85,20 @@ def merged_batches(spark: SparkSession, path: str) -> list[str]:
     """Batch ids present in the table (partition values only, no data scan)."""
     if not table_exists(spark, path):
         return []
-    return sorted(r[0] for r in read_all(spark, path).select(BATCH).distinct().collect())
+    # Spark reads names made of digits as numbers.
+    return sorted(r[0] for r in read_all(spark, path).select(F.col(BATCH).cast("string")).distinct().collect())
 
 
-def compact(spark: SparkSession, path: str, out: str, key: str, version: str) -> None:
-    """Write the current rows of ``path`` as a single batch of a new table ``out``."""
-    merge_batch(read_latest(spark, path, key, version), out, "compacted")
+def compact(spark: SparkSession, path: str, out: str, key: str, version: str, subpartitions: list[str] | None = None,
+            without: DataFrame | None = None) -> None:
+    """Write the current rows of ``path`` as a single batch of a new table ``out``, with the recorded progress.
+
+    Keys in ``without`` are left out.  The batch is named after the newest one
+    that it holds, so jobs go on with ``out`` where they stopped with ``path``.
+    """
+    rows = read_latest(spark, path, key, version)
+    if without is not None:
+        rows = rows.join(without.select(key), key, "left_anti")
+    merge_batch(rows, out, merged_batches(spark, path)[-1].removesuffix(COMPACTED) + COMPACTED, subpartitions)
+    if table_exists(spark, f"{path}/{PROGRESS}"):
+        spark.read.json(f"{path}/{PROGRESS}").write.mode("overwrite").json(f"{out}/{PROGRESS}")

@@ -161,11 +161,11 @@ class FeatureRefresher:
             return
         # Later than every stored refresh, also when this machine's clock is behind.
         stored = keyed_table.merged_batches(self.spark, f"{self.tables}/features")
-        version = max(time.time_ns() // 1000, *(int(batch) + 1 for batch in stored[-1:]), 0)
+        version = max(time.time_ns() // 1000, *(int(batch.removesuffix(keyed_table.COMPACTED)) + 1 for batch in stored), 0)
         # At most BUCKETS values reach the driver.
         buckets = [r[0] for r in touched.select(author_bucket(F.col("user_id"), self.BUCKETS)).distinct().collect()]
         view = self._view(buckets)
-        requested = view.requested(self.source_file, check=False).join(touched, "user_id", "left_semi")
+        requested = view.requested(self.source_file).join(touched, "user_id", "left_semi")
         feats = view.features_of(requested)
         batch_id = f"{version:020d}"
         rows = (requested.select("user_id").join(feats, "user_id", "left")
