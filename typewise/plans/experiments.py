@@ -175,16 +175,20 @@ def split_seed_stability(spark: SparkSession, folder: str | ProfilingData, sourc
 
 def cross_validated_accuracy(spark: SparkSession, folder: str | ProfilingData, source_file: str = DEFAULT_TRAIN_FILE,
                              k: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Stratified k-fold accuracy of nearest-centroid models, one row per fold.
+    """Stratified k-fold accuracy of nearest-centroid models, one row per fold."""
+    d = ProfilingData.of(spark, folder)
+    gold = _labelled_requested(d, source_file)
+    labelled = centroid.labelled_features(gold, _shared_features(d, gold))
+    return score_folds(labelled, split.fold_assignment(labelled, k, seed), k)
+
+
+def score_folds(labelled: DataFrame, folds: DataFrame, k: int) -> DataFrame:
+    """(fold, n_test, accuracy, mean_error): each fold scored by a model of all others.
 
     The centroid of a class without fold f is (class sum - fold sum) /
     (class count - fold count), so all k models come from one aggregation
     per (fold, class) without copying the training rows k times.
     """
-    d = ProfilingData.of(spark, folder)
-    gold = _labelled_requested(d, source_file)
-    labelled = centroid.labelled_features(gold, _shared_features(d, gold))
-    folds = split.fold_assignment(labelled, k, seed)
     rows = folds.join(labelled.drop("mbti"), "user_id")
     unit_cols = [F.sum(to_units(centroid.numeric_feature(f))).alias(f) for f in FEATURES]
     by_fold = rows.groupBy("fold", "mbti").agg(F.count(F.lit(1)).alias("n_authors"), *unit_cols)
