@@ -12,7 +12,7 @@ def _plan(df) -> str:
 
 def _features_plan(spark, folder):
     d = ProfilingData(spark, folder)
-    return _plan(d.features_of(d.requested("train_de.json", check=False)))
+    return _plan(d.features_of(d.requested("train_de.json")))
 
 
 def test_feature_plan_stays_in_the_jvm(spark, sf001):
