@@ -128,6 +128,30 @@ def test_surrogates_are_distinct_stable_and_keyed():
     assert len({one("name", n) for n in names}) == len(names)
 
 
+def _hidden(text):
+    return [text[start:end] for start, end, _ in find_personal_data(text)]
+
+
+def test_every_mention_of_a_titled_person_gets_the_same_surrogate(spark):
+    text = "Smith wrote. Mr John Michael Smith came. Smith left, John's SMITH sign stayed; Smithson and smith too."
+    row, = replace_personal_data(_docs(spark, [text]), "a test key").collect()
+    one = Surrogates("a test key")
+    john, michael, smith = (one("name", n) for n in ("John", "Michael", "Smith"))
+    assert row.text == (f"{smith} wrote. Mr {john} {michael} {smith} came. {smith} left, {john}'s {smith.upper()} sign stayed; "
+                        "Smithson and smith too.")
+    assert [row.text[e.start:e.end] for e in row.entities] == [smith, f"{john} {michael} {smith}", smith, john, smith.upper()]
+
+
+def test_names_after_titles():
+    for title, name in [("Mr", "J. Smith"), ("Dr.", "Smith"), ("Prof. Dr.", "Anna Weber"), ("Mr", "J.R. Smith"), ("Mrs.", "Mary O'Brien"),
+                        ("Frau", "Maria Weber-Lang"), ("Herr", "Jan van der Berg"), ("Sra.", "Lucia Ruiz"), ("Доктор", "Иван Петров"), ("Mr", "He")]:
+        assert _hidden(f"then {title} {name} came") == [name]
+        assert Surrogates("k")("name", name) != name
+    for text in ["Er liebt seine Frau. Der Mann kam.", "Wenn eine Frau Kinder hat", "Ask the Doctor. The river rose."]:
+        assert _hidden(text) == []
+    assert _hidden("I met Mr K. The river rose. The end.") == ["K."]
+
+
 # -- quality and language -----------------------------------------------------------
 
 def _prose(rng, words, n):

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -37,7 +37,24 @@ _PLACE = {c: (alphabet, i) for alphabet in _ALPHABETS for i, c in enumerate(alph
 _HEX = "0123456789abcdef"
 
 _FREE = r"(?:^|\W)$"
-_NAME = r"[^\W\d_a-zà-öø-ÿа-я][^\W\d_]+"
+_CAPITAL = "[" + "".join(c for c in map(chr, range(0x530)) if c.isupper()) + "]"
+#: Titles that may end in a dot, and titles that are whole words: a dot after those ends the sentence.
+_TITLES = [rf"{t}\.?" for t in ("Mrs", "Mr", "Ms", "Mx", "Dr", "Prof", "Rev", "Hr", "Mme", "Mlle", "Srta", "Sra", "Sr", "Dra")] + [
+    r"M\.", r"Capt\.", r"Sgt\.", r"Lt\.", r"Col\.", "Miss", "Madam", "Sir", "Lady", "Lord", "Doctor", "Professor", "Herrn", "Herr", "Frau", "Fräulein",
+    "Doktor", "Professorin", "Monsieur", "Madame", "Mademoiselle", "Docteur", "Professeur", "Señorita", "Señora", "Señor", "Doña", "Don",
+    "Doctora", "Profesora", "Profesor", "Господин", "Госпожа", "Доктор", "Профессор", "г-н", "г-жа"]
+_TITLE = "(?:" + "|".join(_TITLES) + ")"
+#: Words that start a sentence after an initial ("Mr K. The ...") and are no names; the pronouns are surnames right after a title.
+_OPENERS = ("The This That These Those They We It His Her Their But And When Then There If Der Die Das Ein Eine Er Sie Es Wir Und Aber Dann "
+            "El Los Las Una Ella Pero Il Elle Les Mais Он Она Они Это Но").split()
+_PRONOUNS = ["He", "She", "You"]
+_PARTICLES = r"(?:(?:van|von|vom|zu|zur|de|del|della|der|den|di|da|dos|du|la|le|ten|ter|bin|ibn|al|el|y)[ \xa0]){0,3}"
+_NAME = (rf"(?:{_CAPITAL}\.|{_CAPITAL}(?=[ \xa0]{_CAPITAL})"
+         rf"|(?:{_CAPITAL}['’])?{_CAPITAL}[^\W\d_]+(?:['’-]{_CAPITAL}[^\W\d_]+)*)")
+_PERSON = (rf"{_PARTICLES}(?!(?:{'|'.join(_OPENERS)})\b){_NAME}"
+           rf"(?:(?:[ \xa0]|(?<=\.)-?){_PARTICLES}(?!(?:{'|'.join(_OPENERS + _PRONOUNS)})\b){_NAME})*")
+_LETTERS = re.compile(r"[^\W\d_]+")
+_WORD = re.compile(r"(?<!\w)[^\W\d_]+(?!\w)")
 #: Per type, what stands before a value, and the value (or its group).  Each value starts with one of a
 #: few characters, which lets the search skip ordinary prose quickly.
 DETECTORS = {
@@ -50,7 +67,8 @@ DETECTORS = {
     "iban": (_FREE, r"[A-Z][A-Z]\d{2}(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,4})?(?!\w)"),
     "national_id": (r"(?:^|[^\w-])$", r"\d\d{2}-\d{2}-\d{4}(?![\w-])"),
     "number": (r"(?:^|[^\w.])$", r"\d(?<!\d.)(?:\d{9,18}|\d{3}(?:[ -]\d{4}){2,3}(?:[ -]\d{1,3})?)(?!\w)"),
-    "name": (_FREE, rf"(?:Mrs|Mr|Ms|Miss|Herr|Frau|Monsieur|Madame|Señora|Señor|Господин|Госпожа)\.? (?P<value>{_NAME}(?: {_NAME})?)"),
+    # "eine Frau" is a woman, not a title
+    "name": (r"(?:^|\W)(?<!\beine )(?<!\bkeine )(?<!\bjede )$", rf"{_TITLE}(?:[ \xa0]{_TITLE})*[ \xa0](?P<value>{_PERSON})"),
 }
 _SEARCHES = [(kind, re.compile(before), re.compile(value)) for kind, (before, value) in DETECTORS.items()]
 
@@ -144,6 +162,12 @@ class Surrogates:
                 return "".join(made)
 
     def _name(self, text: str) -> str:
+        if text[0].islower():  # "van", "de"
+            return text
+        if len(text) == 1:
+            return self._characters("initial", text)
+        if text.isupper():
+            return self._name(text.capitalize()).upper()
         names = _POOL.get(text)
         if names:
             return names[self._cycle("given name", (len(names),)).next([names.index(text)])[0]]
@@ -152,7 +176,7 @@ class Surrogates:
 
     def __call__(self, kind: str, text: str) -> str:
         if kind == "name":
-            return " ".join(map(self._name, text.split(" ")))
+            return _LETTERS.sub(lambda m: self._name(m[0]), text)
         if kind == "ip":
             # A number of one, two or three digits stays one: 0-9, 10-99 or 100-255.
             parts = [int(p) for p in text.split(".")]
@@ -179,7 +203,10 @@ class Surrogates:
 
 
 def find_personal_data(text: str) -> list[tuple[int, int, str]]:
-    """(start, end, type) of every detected value, in order; of values that overlap, the first is taken."""
+    """(start, end, type) of every detected value, in order; of values that overlap, the first is taken.
+
+    A person named after a title is also found wherever a word of the name stands alone.
+    """
     found = []
     for order, (kind, before, value) in enumerate(_SEARCHES):
         if kind == "email" and "@" not in text:
@@ -187,6 +214,15 @@ def find_personal_data(text: str) -> list[tuple[int, int, str]]:
         for m in value.finditer(text):
             if before.search(text[max(0, m.start() - 24):m.start()]) and (kind != "ip" or _is_address(m[0])):
                 found.append((*m.span("value" if m.re.groups else 0), order, kind))
+    chosen = _first_of_overlapping(found)
+    names = _name_words(text[start:end] for start, end, kind in chosen if kind == "name")
+    if names:
+        mentions = [(*m.span(), len(_SEARCHES), "name") for m in _WORD.finditer(text) if m[0] in names]
+        chosen = _first_of_overlapping(found + mentions)
+    return chosen
+
+
+def _first_of_overlapping(found: list[tuple[int, int, int, str]]) -> list[tuple[int, int, str]]:
     chosen: list[tuple[int, int, str]] = []
     for start, end, _, kind in sorted(found, key=lambda f: (f[0], f[2])):
         if not chosen or start >= chosen[-1][1]:
@@ -194,6 +230,13 @@ def find_personal_data(text: str) -> list[tuple[int, int, str]]:
     return chosen
 
 
+def _name_words(persons: Iterable[str]) -> set[str]:
+    """The words that tell of these persons, also in capitals: no initials, no particles."""
+    words = {w for person in persons for w in _LETTERS.findall(person) if len(w) > 1 and not w[0].islower()}
+    words -= {*_OPENERS, *_PRONOUNS}
+    return words | {w.upper() for w in words} | {w.capitalize() for w in words if w.isupper()}
+
+
 def _is_address(text: str) -> bool:
     return all(int(part) < 256 and str(int(part)) == part for part in text.split("."))
 
@@ -202,7 +245,8 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
     """``docs`` with the personal data in its texts replaced, and entities: what was replaced where.
 
     Found are e-mail and IP addresses, phone, card, account and identity numbers,
-    bank accounts, secrets assigned to a name, and persons named after a title.
+    bank accounts, secrets assigned to a name, and persons named after a title, with
+    every other mention of a word of their name in the same text.
     ``entities`` holds (start, end, type) in characters of the new text.  Texts
     without personal data, empty and null ones come back unchanged, with no
     entities.  Who knows ``key`` can undo the replacement, so keep it secret; the
