@@ -152,6 +152,25 @@ def test_names_after_titles():
     assert _hidden("I met Mr K. The river rose. The end.") == ["K."]
 
 
+@pytest.mark.parametrize("kind, value", [
+    *(("phone", n) for n in ["212 555 0147", "1 212 555 0147", "030 1234567", "0171 2345678", "0171/2345678", "(030) 1234567", "020 7946 0018",
+                             "01 42 00 53 00", "01.42.00.53.00", "0049 30 1234567", "8 912 345-67-89", "612 34 56 78", "+49 30 1234567"]),
+    *(("number", n) for n in ["3782 822463 10005", "3782-822463-10005", "4539 5787 6362 1486"]),
+    *(("ipv6", n) for n in ["2001:db8::1", "2001:DB8:0:12::8A2E:370", "fe80::1ff:fe23:4567:890a", "2001:0db8:0000:0000:0000:ff00:0042:8329", "2001:db8::"])])
+def test_number_formats_are_found_and_kept(kind, value):
+    made = Surrogates("k")(kind, value)
+    for number in (value, made):
+        text = f"Reach {number}, or not"
+        assert [(text[a:b], k) for a, b, k in find_personal_data(text)] == [(number, kind)]
+    assert made != value and [c.isalnum() for c in made] == [c.isalnum() for c in value]
+
+
+def test_ordinary_numbers_stay():
+    for text in ["12 500 000 people", "100 200 3000", "912 345 678 in all", "from 1914 to 1918", "at 12:30:45 on 2024-01-02", "on 01 02 2024", "01-02-2024 12:30", "05/12/2024 10 people", "0 1 2 3 4 5",
+                 "x[1::2] and std::abs", "a::b", "ratio 16:9:4", "mac 00:1b:44:11:3a:b7", "3.14159 26535", "007 is back", "pages 212 555", "0.171 2345678"]:
+        assert _hidden(text) == []
+
+
 # -- quality and language -----------------------------------------------------------
 
 def _prose(rng, words, n):

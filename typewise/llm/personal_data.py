@@ -62,14 +62,23 @@ DETECTORS = {
     "secret": (r"(?i:(?:^|[^a-z])(?:api[_-]?key|secret|token|password|passwd)[\"']?\s{0,3})$",
                r"[:=]\s{0,3}[\"']?(?P<value>[\w+/=-]{12,})"),
     "ip": (r"(?:^|[^\w.])$", r"\d(?<!\d.)\d{0,2}(?:\.\d{1,3}){3}(?!\w|\.\d)"),
+    # Not every number in an address-like form is one: a full address has eight groups, a shortened one starts in an assigned range.
+    "ipv6": (r"(?:^|[^\w:.])$", r"[\da-fA-F](?<![\w:.].)(?:[\da-fA-F]{0,3}(?::[\da-fA-F]{1,4}){7}"
+             r"|(?:(?<=[23])[\da-fA-F]{3}|(?<=[fF])[c-fC-F][\da-fA-F]{2})(?::[\da-fA-F]{1,4}){0,6}::(?:[\da-fA-F]{1,4}(?::[\da-fA-F]{1,4}){0,5})?)(?![\w:]|\.\d)"),
+    # With a country code; with an area code in brackets; ten digits as 3-3-4; after a trunk 0, 00 or 8; nine digits as 3-2-2-2.
     "phone": (r"(?:^|[^\w+])$", r"[+(\d](?:(?<=\+)\d{1,3}(?:[ .-]?\(?\d{2,5}\)?){2,5}|(?<=\()\d{3}\) ?\d{3}[ .-]\d{4}"
-              r"|(?<=\d)\d{2}[.-]\d{3}[.-]\d{4})(?!\w)"),
+              r"|(?<=\()0\d{1,4}\)(?=(?:[ /-]?\d){5,9}(?!\d))(?:[ /-]?\d{2,8}){1,4}"
+              r"|(?<=\d)\d{2}[.-]\d{3}[.-]\d{4}|(?<=[2-9])\d\d [2-9]\d\d[ -]\d{4}|(?<=1)[ -][2-9]\d\d[ -][2-9]\d\d[ -]\d{4}"
+              r"|(?<=0)(?!\d[ /-]\d\d?[ /-](?:19|20)\d\d(?!\d))(?=(?:[ /-]?\d){8,13}(?![ /-]?\d))\d{1,4}(?:[ /-]\d{2,8}){1,5}|(?<=0)\d(?:\.\d\d){4}"
+              r"|(?<=8)[ -]?\(?\d{3}\)?[ -]\d{3}[ -]\d\d[ -]?\d\d|(?<=[6-9])\d\d(?: \d\d){3})(?!\w)"),
     "iban": (_FREE, r"[A-Z][A-Z]\d{2}(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,4})?(?!\w)"),
     "national_id": (r"(?:^|[^\w-])$", r"\d\d{2}-\d{2}-\d{4}(?![\w-])"),
-    "number": (r"(?:^|[^\w.])$", r"\d(?<!\d.)(?:\d{9,18}|\d{3}(?:[ -]\d{4}){2,3}(?:[ -]\d{1,3})?)(?!\w)"),
+    "number": (r"(?:^|[^\w.])$", r"\d(?<!\d.)(?:\d{9,18}|\d{3}(?:[ -]\d{4}){2,3}(?:[ -]\d{1,3})?|\d{3}[ -]\d{6}[ -]\d{4,5})(?!\w)"),
     # "eine Frau" is a woman, not a title
     "name": (r"(?:^|\W)(?<!\beine )(?<!\bkeine )(?<!\bjede )$", rf"{_TITLE}(?:[ \xa0]{_TITLE})*[ \xa0](?P<value>{_PERSON})"),
 }
+_VALUES = {kind: re.compile(value) for kind, (_, value) in DETECTORS.items()}
+_MAYBE_IPV6 = re.compile(r":(?:[\da-fA-F]{0,4}:)")
 _SEARCHES = [(kind, re.compile(before), re.compile(value)) for kind, (before, value) in DETECTORS.items()]
 
 
@@ -191,8 +200,11 @@ class Surrogates:
             return self._characters(kind, f"{local}@{owner}") + top
         if kind == "secret" and set(text) <= set(_HEX):
             return self._characters("hex", text, alphabet=_HEX)
+        if kind == "ipv6":
+            made = self._characters(kind, text.lower(), _VALUES[kind].fullmatch, alphabet=_HEX)
+            return made if text == text.lower() else made.upper()
         if kind == "phone":
-            return self._characters(kind, text, fixed=re.match(r"\+\d{1,3}(?=[ .(-])|\+\d|", text).end())
+            return self._characters(kind, text, _VALUES[kind].fullmatch, fixed=re.match(r"\+\d{1,3}(?=[ .(-])|\+\d|", text).end())
         if kind == "iban":
             return self._characters(kind, text, fixed=2)
         if kind == "number" and _check_digit_holds(text):
@@ -209,10 +221,10 @@ def find_personal_data(text: str) -> list[tuple[int, int, str]]:
     """
     found = []
     for order, (kind, before, value) in enumerate(_SEARCHES):
-        if kind == "email" and "@" not in text:
+        if kind == "email" and "@" not in text or kind == "ipv6" and not _MAYBE_IPV6.search(text):
             continue
         for m in value.finditer(text):
-            if before.search(text[max(0, m.start() - 24):m.start()]) and (kind != "ip" or _is_address(m[0])):
+            if before.search(text[max(0, m.start() - 24):m.start()]) and _is_valid(kind, m[0]):
                 found.append((*m.span("value" if m.re.groups else 0), order, kind))
     chosen = _first_of_overlapping(found)
     names = _name_words(text[start:end] for start, end, kind in chosen if kind == "name")
@@ -237,8 +249,10 @@ def _name_words(persons: Iterable[str]) -> set[str]:
     return words | {w.upper() for w in words} | {w.capitalize() for w in words if w.isupper()}
 
 
-def _is_address(text: str) -> bool:
-    return all(int(part) < 256 and str(int(part)) == part for part in text.split("."))
+def _is_valid(kind: str, text: str) -> bool:
+    if kind == "ip":
+        return all(int(part) < 256 and str(int(part)) == part for part in text.split("."))
+    return kind != "ipv6" or text.count(":") <= 7
 
 
 def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
