@@ -8,6 +8,7 @@ read back by the next, so a lost executor never costs more than its own stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from typewise.llm.byte_bpe import encode_texts, read_ranks
 from typewise.llm.decontamination import benchmark_passages
@@ -30,10 +31,14 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies; of rows repeated with id and text, one stays."""
-    kept = near_duplicates(docs).where("kept").select("doc_id").distinct()
-    with_id = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return with_id.unionByName(docs.where("doc_id is null"))
+    """Of each group of near copies the document with the smallest id; of rows repeated with id and text, one stays.
+
+    Rows are told apart by a number of their own, since ids may be missing or shared by different texts.
+    """
+    rows = cut_lineage(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    groups = near_duplicates(rows, "_row").select("_row", "component_id").join(rows.select("_row", "doc_id"), "_row")
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "_row"))["_row"].alias("_row"))
+    return rows.join(first, "_row", "left_semi").drop("_row").dropDuplicates(["doc_id", "text"])
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
