@@ -11,16 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from typewise.llm.byte_bpe import encode_texts, read_ranks
-from typewise.llm.decontamination import benchmark_passages
+from typewise.llm.decontamination import benchmark_passages, split_words
 from typewise.llm.near_duplicates import near_duplicates
 from typewise.llm.personal_data import replace_personal_data
 from typewise.llm.quality import quality_scores, train_quality_model
 from typewise.llm.queries import vocabulary_path
+from typewise.llm.text_columns import with_text_columns
 from typewise.session import cut_lineage
 from typewise.sources.tables import read_table
 
 #: Key of the surrogates for personal data; put a secret one here before publishing a corpus.
 SURROGATE_KEY = "replace this key"
+#: A benchmark item of fewer words, such as "yes", also stands in texts that never saw the benchmark, so it rejects none.
+LEAST_ITEM_WORDS = 8
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -42,8 +45,10 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that share no passage with a benchmark item."""
-    found = benchmark_passages(docs, read_table(spark, folder, "benchmark"))
+    """Documents that share no passage with a benchmark item of at least ``LEAST_ITEM_WORDS`` words."""
+    count = lambda: lambda texts: ([len(split_words((t or "").encode())) for t in texts.to_pylist()],)
+    items = with_text_columns(read_table(spark, folder, "benchmark"), "text", "_words int", count, keep=["item_id", "text"])
+    found = benchmark_passages(docs, items.where(F.col("_words") >= LEAST_ITEM_WORDS))
     return found.where("size(passages) = 0").select(*docs.columns)
 
 
