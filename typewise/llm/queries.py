@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from typewise.llm.byte_bpe import decode_tokens, encode_texts, ids_digest, read_ranks
 from typewise.llm.decontamination import benchmark_passages, covered
+from typewise.llm.fragment_bpe import decoded_text, encode_fragments, packed_ids, read_tokenizer
 from typewise.llm.language_crf import label_languages, train_language_model
 from typewise.llm.near_duplicates import near_duplicates
 from typewise.llm.nearest_neighbours import nearest_neighbours
@@ -94,3 +95,12 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def document_surrogates(spark: SparkSession, folder: str, key: str = "replace this key") -> DataFrame:
     """Documents with personal data replaced by surrogates of the same kind. Give a secret ``key`` for real use."""
     return replace_personal_data(read_table(spark, folder, "documents").select("doc_id", "text"), key)
+
+
+def document_fragment_ids(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode each document with the tokenizer file byte_bpe_50k.json and decode it again; return digests of both."""
+    vocabulary = read_tokenizer(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encoded = encode_fragments(read_table(spark, folder, "documents").select("doc_id", "text"), vocabulary).drop("text")
+    return encoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+                          F.sha2(packed_ids("token_ids"), 256).alias("ids_sha256"),
+                          F.sha2(decoded_text(encoded, vocabulary).cast("binary"), 256).alias("decoded_sha256"))

@@ -25,6 +25,14 @@ def text_runs(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
         at = end
 
 
+def text_values(texts: pa.Array) -> list[str | None]:
+    """The texts as Python strings; bytes that are not UTF-8 become U+FFFD."""
+    try:
+        return texts.to_pylist()
+    except UnicodeDecodeError:
+        return [t if t is None else t.decode("utf-8", "replace") for t in texts.cast(pa.binary()).to_pylist()]
+
+
 def with_text_columns(df: DataFrame, text: str, new: str, start: Callable[[], Callable[[pa.Array], Sequence]],
                       keep: Sequence[str] | None = None) -> DataFrame:
     """``df`` with columns computed from its text column.
