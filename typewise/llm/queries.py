@@ -11,6 +11,7 @@ from typewise.llm.byte_bpe import decode_tokens, encode_texts, ids_digest, read_
 from typewise.llm.decontamination import benchmark_passages, covered
 from typewise.llm.fragment_bpe import decoded_text, encode_fragments, packed_ids, read_tokenizer
 from typewise.llm.language_crf import label_languages, train_language_model
+from typewise.llm.lexical_search import rank_documents
 from typewise.llm.near_duplicates import near_duplicates
 from typewise.llm.nearest_neighbours import nearest_neighbours
 from typewise.llm.personal_data import replace_personal_data
@@ -104,3 +105,8 @@ def document_fragment_ids(spark: SparkSession, folder: str, tokenizer_dir: str |
     return encoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
                           F.sha2(packed_ids("token_ids"), 256).alias("ids_sha256"),
                           F.sha2(decoded_text(encoded, vocabulary).cast("binary"), 256).alias("decoded_sha256"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Which ten documents match each benchmark item best by their words?"""
+    return rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
