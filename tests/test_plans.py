@@ -32,3 +32,24 @@ def test_statuses_read_once_with_cutoff_pushed_and_columns_pruned(spark, sf001):
 def test_timeline_cap_trims_before_the_shuffle(spark, sf001):
     plan = _features_plan(spark, sf001)
     assert "WindowGroupLimit [user_id" in plan and "dense_rank(post_id" in plan and "120, Partial" in plan
+
+
+def _archive_scans(spark, folder, job, monkeypatch):
+    """Scans of the status table in everything that a job writes or returns."""
+    from typewise import session
+    plans, write = [], session.cut_lineage
+
+    def noted(df, name="stage"):
+        plans.append(_plan(df))
+        return write(df, name)
+
+    for module in ("typewise.plans.profiling", "typewise.operators.timeline"):
+        monkeypatch.setattr(f"{module}.cut_lineage", noted)
+    plans.append(_plan(job(spark, folder)))
+    return sum("FileScan parquet" in line and "statuses.parquet" in line for plan in plans for line in plan.splitlines())
+
+
+def test_jobs_with_two_uses_of_a_timeline_read_the_archive_once(spark, sf001, monkeypatch):
+    from typewise.plans import profiling
+    assert _archive_scans(spark, sf001, profiling.custom_annotator, monkeypatch) == 1
+    assert _archive_scans(spark, sf001, profiling.timeline_coverage, monkeypatch) == 1

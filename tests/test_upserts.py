@@ -91,9 +91,9 @@ def test_protected_accounts_leave_the_feature_table(spark, odd, scratch):
     assert before.count() > 0
     d = ProfilingData(spark, odd)
     closed = d.with_frames(accounts=d.accounts.withColumn("protected", F.lit(True)))
-    after = incremental.refresh_features(closed, d.requested("train_de.json"), 1 << 60, table, 9)
+    after = incremental.refresh_features(closed, d.requested("train_de.json"), table, 9)
     assert after.count() == 0
-    reopened = incremental.refresh_features(d, d.requested("train_de.json"), 1 << 60, table, 10)
+    reopened = incremental.refresh_features(d, d.requested("train_de.json"), table, 10)
     assert sorted(reopened.collect()) == sorted(d.features_of(d.requested("train_de.json")).collect())
 
 
@@ -106,3 +106,51 @@ def test_model_files_are_read_by_column_name(spark, tmp_path):
     path.write_text("\n".join("\t".join(map(str, r)) for r in [columns, *rows]) + "\n")
     model = read_model(spark, str(path)).collect()
     assert [(r.row_index, r.mbti, r[FEATURES[-1]]) for r in model] == [(0, "INFP", 0.0), (1, "ENTJ", 1.0)]
+
+
+def test_a_delivery_stopped_halfway_is_merged_again(spark, scratch):
+    from typewise.sources import keyed_table
+    from typewise.sources.statuses import flatten_statuses
+    raw = R.statuses(spark, [R.status(i, 5, fetched=R.T0 + dt.timedelta(days=i)) for i in range(4)])
+    rows = flatten_statuses(raw, keep_fetched_at=True)
+    # Only the first date was written before the stop.
+    keyed_table.merge_batch(rows.where("post_id = 0"), scratch, f"{R.T0.date()}-{keyed_table.delivery_name(rows)}")
+    merged = incremental.merge_statuses(spark, raw, scratch)
+    assert sorted(r.post_id for r in merged.collect()) == [0, 1, 2, 3]
+
+
+def _feature_archive(spark, folder, statuses, snapshots):
+    from typewise.plans.inputs import ProfilingData
+    corpus = spark.createDataFrame([("f", str(i), str(i), "INFP") for i in range(1, 5)],
+                                   "source_file string, entry_key string, user_id string, mbti string")
+    return ProfilingData(spark, folder).with_frames(corpus=corpus, statuses=R.statuses(spark, statuses), accounts=R.profiles(spark, snapshots))
+
+
+def test_late_deliveries_reach_the_feature_table(spark, odd, scratch):
+    """Whatever arrives is taken up, also statuses fetched before the newest profile or before the last refresh."""
+    day = dt.timedelta(days=1)
+    old = {"created": R.T0 - 3 * day}
+    snapshots = [R.profile(i, fetched=R.T0 + 90 * day) for i in range(1, 5)]
+    first = [R.status(1, 1, **old), R.status(2, 2, **old)]
+    later = [R.status(3, 1, fetched=R.T0 + 60 * day, **old), R.status(4, 3, fetched=R.T0 - day, **old)]
+    table = scratch + "/features"
+    for statuses in (first, first + later[:1], first + later, first + later, later):
+        d = _feature_archive(spark, odd, statuses, snapshots)
+        refreshed = incremental.incremental_features(spark, d, "f", output=table)
+        assert sorted(refreshed.collect()) == sorted(d.features_of(d.requested("f")).collect())
+
+
+def test_an_interrupted_refresh_is_completed(spark, odd, scratch):
+    from typewise.sources import keyed_table
+    table = scratch + "/features"
+    day = dt.timedelta(days=1)
+    snapshots = [R.profile(i) for i in range(1, 5)]
+    first = _feature_archive(spark, odd, [R.status(1, 1)], snapshots)
+    incremental.incremental_features(spark, first, "f", output=table)
+    d = _feature_archive(spark, odd, [R.status(1, 1), R.status(2, 1, fetched=R.T0 + day), R.status(3, 2)], snapshots)
+    version = incremental._completed_version(spark, table) + 1
+    whole = incremental.refresh_features(d, d.requested("f"), table + "-copy", version)
+    # The next version lies there with one author only, and was never recorded as complete.
+    half = spark.read.parquet(table + "-copy").where("user_id = 1").drop("batch")
+    keyed_table.merge_batch(half, table, f"refresh-{version:09d}")
+    assert sorted(incremental.incremental_features(spark, d, "f", output=table).collect()) == sorted(whole.collect())

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from typewise.schema import MAX_STATUS_ID, TIMELINE_SIZE
+from typewise.session import cut_lineage
 from typewise.sources.statuses import latest_versions
 
 TIMELINE_COLUMNS = ["user_id", "post_id", "text", "hashtags_count", "mentions_count", "fav_count",
@@ -100,11 +101,11 @@ def timeline_coverage(requested: DataFrame, profiles: DataFrame, posts: DataFram
     fetched = after_cutoff + capped + reposts_removed + kept.
     """
     authors = requested.join(profiles.select("user_id"), "user_id", "left_semi").select("user_id")
-    mine = posts.join(authors, "user_id", "left_semi")
+    mine = cut_lineage(posts.join(authors, "user_id", "left_semi").select("user_id", "post_id", "is_repost"), "coverage")
     totals = mine.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("fetched"),
         F.count_if(F.col("post_id") > F.lit(max_id)).alias("after_cutoff"))
-    newest = latest_posts(authors, posts, max_id, n).groupBy("user_id").agg(
+    newest = latest_posts(authors, mine, max_id, n).groupBy("user_id").agg(
         F.count(F.lit(1)).alias("in_cap"),
         F.count_if(F.col("is_repost")).alias("reposts_removed"))
     out = authors.join(totals, "user_id", "left").join(newest, "user_id", "left").na.fill(

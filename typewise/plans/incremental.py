@@ -14,7 +14,7 @@ from typewise.functions.numeric import utc_date, utc_instant
 from typewise.operators import timeline
 from typewise.plans.inputs import ProfilingData
 from typewise.schema import DEFAULT_TRAIN_FILE, FEATURES
-from typewise.session import scratch_path
+from typewise.session import cut_lineage, scratch_path
 from typewise.sources import keyed_table
 from typewise.sources.profiles import PROFILE_COLUMNS
 from typewise.sources.statuses import POST_COLUMNS, flatten_statuses
@@ -48,27 +48,30 @@ def last_merged(spark: SparkSession, table: str) -> str | None:
     return row[0] if row else None
 
 
-def _record_progress(spark: SparkSession, table: str, batch: str) -> None:
-    spark.createDataFrame([(batch,)], "batch string").write.mode("append").json(f"{table}/{keyed_table.PROGRESS}")
+def _is_merged(spark: SparkSession, table: str, delivery: str) -> bool:
+    """Was this delivery recorded, which happens only once all of it is written?"""
+    path = f"{table}/{keyed_table.PROGRESS}"
+    return keyed_table.table_exists(spark, path) and not (
+        spark.read.schema("delivery string").json(path).where(F.col("delivery") == delivery).isEmpty())
 
 
 def merge_statuses(spark: SparkSession, raw: DataFrame, table: str) -> DataFrame:
     """Merge raw statuses into the post table in batches by UTC fetch date.
 
-    Every date of a delivery is its own partition, named by date and delivery;
-    all are written in one job and committed together, then the newest merged
-    date is recorded.  A delivery merged before is skipped; a new one is merged
-    whole, also on dates that the table knows already.  So batches may arrive in
-    any order, split in any way, or twice.  Returns the current post table.
+    Every date of a delivery is its own partition, named by date and delivery.
+    Once all are written, the delivery and its newest date are recorded.  A
+    recorded delivery is skipped; one that was stopped halfway is merged again,
+    over what it left.  So batches may arrive in any order, split in any way, or
+    twice.  Returns the current post table.
     """
     rows = flatten_statuses(raw, keep_fetched_at=True)
     delivery = keyed_table.delivery_name(rows)
-    if not any(batch.endswith(delivery) for batch in keyed_table.merged_batches(spark, table)):
+    if not _is_merged(spark, table, delivery):
         day = utc_date(F.col("fetched_at")).cast("string")
         keyed_table.merge_batches(rows.withColumn("_batch", F.concat_ws("-", day, F.lit(delivery))), table, "_batch")
-    newest = keyed_table.merged_batches(spark, table)
-    if newest:
-        _record_progress(spark, table, newest[-1][:len("2020-08-23")])
+        newest = rows.agg(F.max(day)).first()[0]
+        (spark.createDataFrame([(newest, delivery)], "batch string, delivery string")
+         .write.mode("append").json(f"{table}/{keyed_table.PROGRESS}"))
     return post_table_rows(spark, table)
 
 
@@ -98,65 +101,64 @@ def feature_table_rows(spark: SparkSession, table: str) -> DataFrame:
     return cur.where(~F.col("_deleted")).select("user_id", "description", *FEATURES)
 
 
-def _stamped(rows: DataFrame, version: int) -> DataFrame:
-    return rows.withColumn("_deleted", F.lit(False)).withColumn(FEATURE_VERSION, F.lit(version).cast("long"))
-
-
-def _feature_progress(spark: SparkSession, table: str) -> tuple[int, int] | None:
-    """Last completed version of a feature table, and the fetch time (microseconds, UTC) that it covers."""
+def _completed_version(spark: SparkSession, table: str) -> int:
+    """The last version of a feature table that was written whole; -1 before the first."""
     path = f"{table}/{keyed_table.PROGRESS}"
     if not keyed_table.table_exists(spark, path):
-        return None
-    row = spark.read.schema("version long, covered long").json(path).agg(F.max(F.struct("version", "covered"))).first()[0]
-    return (row.version, row.covered) if row else None
+        return -1
+    newest = spark.read.schema("version long").json(path).agg(F.max("version")).first()[0]
+    return -1 if newest is None else newest
 
 
-def _record_features(spark: SparkSession, table: str, version: int, covered: int) -> None:
-    spark.createDataFrame([(version, covered)], "version long, covered long").write.mode("append").json(f"{table}/{keyed_table.PROGRESS}")
+def archived(statuses: DataFrame, accounts: DataFrame) -> DataFrame:
+    """(user_id, archived): how many status versions and snapshots of each author there are, and a hash of which.
+
+    It changes with every row that arrives, however late, and needs only ids and fetch times.
+    """
+    rows = (statuses.select(F.col("user.id").alias("user_id"), F.xxhash64(F.lit("status"), "id", "fetched_at").alias("row"))
+            .unionByName(accounts.select(F.col("id").alias("user_id"), F.xxhash64(F.lit("profile"), "id", "fetched_at").alias("row"))))
+    return rows.groupBy("user_id").agg(F.struct(F.count("*").alias("rows"), F.bit_xor("row").alias("hash")).alias("archived"))
 
 
-def refresh_features(d: ProfilingData, requested: DataFrame, covered: int, table: str, version: int) -> DataFrame:
-    """Bring a feature table up to date with everything fetched after ``covered`` (microseconds, UTC).
+def refresh_features(d: ProfilingData, requested: DataFrame, table: str, version: int) -> DataFrame:
+    """Bring a feature table up to date with the archive, as ``version``; returns its current rows.
 
-    Computed anew are public requested authors with later statuses or profile
-    snapshots, and those that the table lacks.  Stored authors that are no longer
-    requested, public or left with posts get a tombstone; all others keep their
-    rows.  The batch is named by ``version``, so running an interrupted refresh
-    again rewrites the same batch.
+    Every row of the table keeps what was archived of its author when it was
+    computed.  Public requested authors of whom something else is archived now
+    are computed anew, as are those that the table lacks.  Stored authors that are
+    no longer requested, public or left with posts get a tombstone; all others
+    keep their rows.  Only versions before ``version`` count as stored, so running
+    an interrupted refresh again rewrites the same batch.
     """
-    later = F.col("fetched_at") > F.timestamp_micros(F.lit(covered))
-    stored = feature_table_rows(d.spark, table).select("user_id")
-    public = timeline.public_profiles(requested, d.profiles)
-    changed = (d.statuses.where(later).select(F.col("user.id").alias("user_id"))
-               .unionByName(d.accounts.where(later).select(F.col("id").alias("user_id")))
-               .unionByName(public.select("user_id").join(stored, "user_id", "left_anti")).distinct())
-    touched = public.join(changed, "user_id", "left_semi")
-    gone = stored.join(public, "user_id", "left_anti")
-    fresh = d.features_of(touched).withColumn("_found", F.lit(True))
-    rows = (touched.select("user_id").unionByName(gone).join(fresh, "user_id", "left")
+    if keyed_table.table_exists(d.spark, table):
+        stored = keyed_table.read_latest(d.spark, table, FEATURE_KEY, FEATURE_VERSION, F.col(FEATURE_VERSION) < version)
+    else:
+        stored = d.spark.createDataFrame([], "user_id long, _deleted boolean, archived struct<rows: long, hash: long>")
+    stored = stored.select("user_id", "_deleted", F.col("archived").alias("_stored"))
+    public = timeline.public_profiles(requested, d.profiles).join(archived(d.statuses, d.accounts), "user_id")
+    touched = cut_lineage(public.join(stored, "user_id", "left").where(~F.col("archived").eqNullSafe(F.col("_stored")))
+                          .select("user_id", "mbti", "archived"), "touched")
+    gone = (stored.where(~F.col("_deleted")).join(public, "user_id", "left_anti")
+            .select("user_id", F.lit(None).cast(touched.schema["archived"].dataType).alias("archived")))
+    fresh = d.features_of(touched.drop("archived")).withColumn("_found", F.lit(True))
+    rows = (touched.drop("mbti").unionByName(gone).join(fresh, "user_id", "left")
             .withColumn("_deleted", F.col("_found").isNull()).drop("_found")
             .withColumn(FEATURE_VERSION, F.lit(version).cast("long")))
     keyed_table.merge_batch(rows, table, f"refresh-{version:09d}")
+    (d.spark.createDataFrame([(version,)], "version long").write.mode("append").json(f"{table}/{keyed_table.PROGRESS}"))
     return feature_table_rows(d.spark, table)
 
 
-def incremental_features(spark: SparkSession, folder: str, source_file: str = DEFAULT_TRAIN_FILE,
+def incremental_features(spark: SparkSession, folder: str | ProfilingData, source_file: str = DEFAULT_TRAIN_FILE,
                          since: str = "2020-10-01 00:00:00", output: str | None = None) -> DataFrame:
     """Keep the feature table of a source file up to date; returns its current rows.
 
     A new table is first built from statuses fetched up to ``since`` (UTC).
-    Every run then refreshes it with all that was fetched after the time that the
-    table covers, and records the new time once the refresh is written.
+    Every run then refreshes the authors of whom anything has been archived since.
     """
-    d = ProfilingData(spark, folder)
+    d = ProfilingData.of(spark, folder)
     table = output or scratch_path(spark, "incremental_features")
     requested = d.requested(source_file)
-    if _feature_progress(spark, table) is None:
-        early = d.statuses.where(F.col("fetched_at") <= utc_instant(since))
-        keyed_table.merge_batch(_stamped(d.with_frames(statuses=early).features_of(requested), 0), table, "base")
-        _record_features(spark, table, 0, spark.range(1).select(F.unix_micros(utc_instant(since))).first()[0])
-    version, covered = _feature_progress(spark, table)
-    newest = max(df.agg(F.unix_micros(F.max("fetched_at"))).first()[0] or covered for df in (d.statuses, d.accounts))
-    current = refresh_features(d, requested, covered, table, version + 1)
-    _record_features(spark, table, version + 1, max(covered, newest))
-    return current
+    if _completed_version(spark, table) < 0:
+        refresh_features(d.with_frames(statuses=d.statuses.where(F.col("fetched_at") <= utc_instant(since))), requested, table, 0)
+    return refresh_features(d, requested, table, _completed_version(spark, table) + 1)

@@ -35,6 +35,12 @@ class ProfilingData:
         """``source`` itself when it is loaded already, else the tables of that folder."""
         return source if isinstance(source, cls) else cls(spark, source)
 
+    def limited(self, max_id: int, n: int | None) -> "ProfilingData":
+        """The same tables with another snapshot cutoff and timeline size."""
+        view = self.with_frames()
+        view.max_id, view.n = max_id, n
+        return view
+
     def with_frames(self, **frames: DataFrame) -> "ProfilingData":
         """The same folder with some tables or derived frames replaced.
 
