@@ -9,7 +9,7 @@ from typewise.session import cut_lineage
 from typewise.sources.statuses import latest_versions
 
 #: Rounds of a computation that are planned together; then their result is written.
-ROUNDS_AT_ONCE = 12
+ROUNDS_AT_ONCE = 8
 
 
 def repost_links(raw: DataFrame) -> DataFrame:
