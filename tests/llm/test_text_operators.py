@@ -202,3 +202,17 @@ def test_languages_of_switched_and_odd_texts(spark):
     assert [(r.first_word, r.words, r.lang) for r in found[0].lang_runs] == [(0, 30, "aa"), (30, 12, "bb")]
     assert all(0 <= r.lang_score <= 1 for r in found) and np.isclose(found[0].lang_score, 30 / 42, atol=0.05)
     assert train_language_model(docs.limit(0)) is None
+
+
+# -- what workers keep ----------------------------------------------------------------
+
+def test_a_worker_keeps_a_cache_only_while_tasks_ask_for_it():
+    from typewise.llm.text_columns import WorkerCache
+    cache, made = WorkerCache(), []
+    asks = lambda name: lambda: cache.get(name, lambda: made.append(name) or name)
+    assert [cache.start(asks("a")), cache.start(asks("a"))] == ["a", "a"]
+    assert made == ["a"]
+    cache.start(lambda: None)
+    assert cache.kept is None
+    cache.start(asks("a"))
+    assert made == ["a", "a"]

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from typewise.llm.text_columns import with_text_columns
+from typewise.llm.text_columns import with_text_columns, worker_cache
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Encodings of pieces that a Python worker remembers between tasks, at about 0.4 kB each with what belongs to them.
@@ -173,16 +173,9 @@ class PieceCache(dict):
         return made
 
 
-_last_cache: tuple[str, PieceCache] | None = None
-
-
 def piece_cache(name: str, ranks: dict[bytes, int], remembered: int = CACHED_PIECES) -> PieceCache:
-    """The cache for the vocabulary called ``name``; a Python worker keeps the latest one from task to task."""
-    global _last_cache
-    name = f"{name} {remembered}"
-    if _last_cache is None or _last_cache[0] != name:
-        _last_cache = (name, PieceCache(ranks, remembered))
-    return _last_cache[1]
+    """The cache for the vocabulary called ``name``; a Python worker keeps it while its tasks ask for it."""
+    return worker_cache.get(f"{name} {remembered}", lambda: PieceCache(ranks, remembered))
 
 
 def vocabulary_name(ranks: dict[bytes, int]) -> str:

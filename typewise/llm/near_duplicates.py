@@ -170,9 +170,9 @@ def _compare(pivots: DataFrame, rows: DataFrame, threshold: float, size: int) ->
 def _linked_in_blocks(members: DataFrame, threshold: float, size: int) -> DataFrame:
     """(node, component) over the representatives in ``members`` (block, id, values)."""
     order = Window.partitionBy("block").orderBy(F.xxhash64("id"), "id")
-    volume = F.sum(_weight()).over(order.rowsBetween(Window.unboundedPreceding, 0))
-    chosen = (members.select("block", "id", "values").withColumn("volume", volume)
-              .where((F.col("volume") <= PART_WEIGHT) | (F.col("volume") == _weight()))
+    volume = F.sum("weight").over(order.rowsBetween(Window.unboundedPreceding, 0))
+    chosen = (members.select("block", "id", _weight().alias("weight")).withColumn("volume", volume)
+              .where((F.col("volume") <= PART_WEIGHT) | (F.col("volume") == F.col("weight")))
               .select("block", "id"))
     chosen = cut_lineage(chosen, "pivots")
     labelled = members.withColumn("label", F.col("id"))

@@ -25,6 +25,32 @@ def text_runs(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
         at = end
 
 
+class WorkerCache:
+    """What a Python worker keeps from task to task; functions over texts that don't ask for it let it go."""
+
+    def __init__(self):
+        self.name, self.kept, self.wanted = None, None, False
+
+    def get(self, name: str, make: Callable[[], object]):
+        """The object called ``name``, made anew if the worker keeps another one."""
+        if self.name != name:
+            self.name = self.kept = None  # before the new one takes its memory
+            self.name, self.kept = name, make()
+        self.wanted = True
+        return self.kept
+
+    def start(self, function: Callable[[], Callable]) -> Callable:
+        """Run ``function``, which starts a task, and drop the kept object unless it was asked for."""
+        self.wanted = False
+        started = function()
+        if not self.wanted:
+            self.name = self.kept = None
+        return started
+
+
+worker_cache = WorkerCache()
+
+
 def text_values(texts: pa.Array) -> list[str | None]:
     """The texts as Python strings; bytes that are not UTF-8 become U+FFFD."""
     try:
@@ -52,7 +78,7 @@ def with_text_columns(df: DataFrame, text: str, new: str, start: Callable[[], Ca
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark.sql.pandas.types import to_arrow_type
 
-        compute = start()
+        compute = worker_cache.start(start)
         kinds = [to_arrow_type(f.dataType) for f in added.fields]
         for batch in batches:
             for part in text_runs(batch, batch.num_columns - 1):
