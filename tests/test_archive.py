@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
+import math
 import random
 
 import numpy as np
@@ -16,7 +18,8 @@ from typewise.sources.statuses import post_table
 
 DAY = dt.timedelta(days=1)
 CASES = {"profile_history": (archive.profile_history, archive.PROFILE_HISTORY_SQL),
-         "profile_at_post": (archive.profile_at_post, archive.PROFILE_AT_POST_SQL)}
+         "profile_at_post": (archive.profile_at_post, archive.PROFILE_AT_POST_SQL),
+         "trending_hashtags": (archive.trending_hashtags, archive.TRENDING_HASHTAGS_SQL)}
 
 
 @pytest.mark.parametrize("tables", ["odd", "sf001"])
@@ -135,3 +138,58 @@ def test_periods_of_long_histories(spark):
                for r in found if r.field == "followers_count"]
     assert periods == [("1", 0, 2, 2), (None, 2, 41, 2), ("2", 41, 100, 1), ("1", 100, None, 3)]
     assert [(r.value, r.valid_to, r.snapshots) for r in found if r.field == "url"] == [(None, None, 8)]
+
+
+def test_any_range_is_answered_from_daily_figures(spark, odd, scratch):
+    from typewise.operators.hashtags import most_used
+    archive.trending_hashtags(spark, odd, output=scratch)
+    daily = spark.read.parquet(scratch)
+    months = [most_used(daily, f"2020-0{m}-01", f"2020-0{m}-{d}", 10_000).collect() for m, d in ((6, 30), (7, 31))]
+    both = {r.hashtag: r.posts for r in most_used(daily, "2020-06-01", "2020-07-31", 10_000).collect()}
+    sums = {}
+    for r in [*months[0], *months[1]]:
+        sums[r.hashtag] = sums.get(r.hashtag, 0) + r.posts
+    assert both == sums
+    assert len(most_used(daily, "2020-06-01", "2020-07-31", 3).collect()) == 3
+
+
+# -- bursts ---------------------------------------------------------------------------
+
+def _plain_bursts(times):
+    """Cheapest states of all gaps by cost and number of busy gaps, and the bursts that they form."""
+    times = sorted(times)
+    gaps = [(b - a).total_seconds() for a, b in zip(times, times[1:])]
+    if not gaps or not sum(gaps):
+        return []
+    mean, switch = sum(gaps) / len(gaps), math.log(len(gaps))
+    best = {False: (0.0, 0, ()), True: None}  # nothing is busy before the first gap
+    for x in gaps:
+        options = {False: [(c + x / mean, n, (*s, False)) for c, n, s in filter(None, best.values())],
+                   True: [(v[0] + 2 * x / mean - math.log(2) + (0 if was else switch), v[1] + 1, (*v[2], True)) for was, v in best.items() if v]}
+        best = {state: min(found, key=lambda v: (round(v[0], 9), v[1])) for state, found in options.items()}
+    states, found = min(best.values(), key=lambda v: (round(v[0], 9), v[1]))[2], []
+    for busy, run in itertools.groupby(enumerate(states), lambda s: s[1]):
+        at = [i for i, _ in run]
+        found += [(times[at[0]], times[at[-1] + 1], len(at) + 1)] if busy else []
+    return found
+
+
+def test_bursts_equal_the_cheapest_states(spark):
+    from typewise.operators.bursts import posting_bursts
+    rng = random.Random(5)
+    times = {user: [R.T0 + dt.timedelta(minutes=m) for m in itertools.accumulate(
+        rng.choice([0, 1, 3, 50, 700, 9000]) if user % 3 else rng.choice([2, 2, 2, 4000]) for _ in range(rng.randrange(1, 120)))] for user in range(40)}
+    times |= {50: [R.T0] * 4, 51: [R.T0], 52: [R.T0] * 3 + [R.T0 + DAY], 53: [R.T0] * 5 + [R.T0 + 100 * DAY]}
+    ids = itertools.count()
+    posts = spark.createDataFrame([(next(ids), user, at) for user, all_ in times.items() for at in all_], "post_id long, user_id long, created_at timestamp")
+    found = posting_bursts(posts).collect()
+    assert sorted(map(tuple, found)) == sorted((u, *b) for u, all_ in times.items() for b in _plain_bursts(all_))
+    assert len(found) > 40
+
+
+def test_bursts_of_the_archive(spark, odd):
+    times = {}
+    for r in post_table(spark.read.parquet(f"{odd}/statuses.parquet")).collect():
+        times.setdefault(r.user_id, []).append(r.created_at)
+    found = sorted(map(tuple, archive.posting_bursts(spark, odd).collect()))
+    assert found == sorted((u, *b) for u, all_ in times.items() for b in _plain_bursts(all_))

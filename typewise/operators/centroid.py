@@ -217,3 +217,14 @@ def predict_with_distance(features: DataFrame, model: Column) -> DataFrame:
     best = F.col("ranked")[0]
     return _with_distances(feature_vectors(features), model).select(
         "user_id", best["mbti"].alias("prediction"), best["distance"].alias("distance"))
+
+
+def distance_gaps(features: DataFrame, model: Column) -> DataFrame:
+    """(user_id, gaps): every class with how much farther it is than the nearest one, nearest first.
+
+    ``gaps`` holds (gap, mbti); a gap counts units of 1e-5, in which distances are whole numbers.
+    """
+    unit = lambda entry: to_units(entry["distance"])
+    ranked = F.col("ranked")
+    return _with_distances(feature_vectors(features), model).select(
+        "user_id", F.transform(ranked, lambda m: F.struct((unit(m) - unit(ranked[0])).alias("gap"), m["mbti"].alias("mbti"))).alias("gaps"))

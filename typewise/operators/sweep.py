@@ -71,3 +71,14 @@ def as_of(events: DataFrame, states: DataFrame, key: str, at: str, state: Column
     sweep = Window.partitionBy(*parts).orderBy(at, "_event").rowsBetween(Window.unboundedPreceding, 0)
     return (both.withColumn(name, F.last(name, True).over(sweep)).where("_event").join(carried, parts)
             .withColumn(name, F.coalesce(name, "_carried")).select(*events.columns, name))
+
+
+def with_next_known(rows: DataFrame, keys: list[str], order: list[str], value: Column, name: str, days: int = STRETCH_DAYS) -> DataFrame:
+    """Add the first ``value`` that is not null from each row on, in the order of its key; ``rows`` is read twice."""
+    parts = [*keys, "_stretch"]
+    cut = rows.withColumn("_stretch", stretch(order[0], days)).withColumn("_value", value)
+    onwards = lambda window, start: window.rowsBetween(start, Window.unboundedFollowing)
+    edges = (cut.groupBy(*parts).agg(F.min_by("_value", F.when(F.isnotnull("_value"), F.struct(*order))).alias("_edge"))
+             .withColumn("_edge", F.first("_edge", True).over(onwards(Window.partitionBy(*keys).orderBy("_stretch"), 1))))
+    inside = F.first("_value", True).over(onwards(Window.partitionBy(*parts).orderBy(*order), 0))
+    return cut.withColumn("_inside", inside).join(edges, parts).withColumn(name, F.coalesce("_inside", "_edge")).select(*rows.columns, name)

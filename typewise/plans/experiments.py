@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from typewise.functions.numeric import SCALE, round5, safe_ratio, to_units
-from typewise.operators import centroid, evaluation, split
+from typewise.operators import centroid, evaluation, features, split, timeline
 from typewise.plans.inputs import ProfilingData
 from typewise.plans.models import require_scored, train_from
 from typewise.schema import DEFAULT_GOLD_FILE, DEFAULT_SEED, DEFAULT_TRAIN_FILE, FEATURES
-from typewise.session import cut_lineage, scratch_path
+from typewise.session import cut_lineage, require_rows, scratch_path
 from typewise.sources import corpus as corpus_src
 from typewise.sources import models as model_io
 
@@ -213,6 +213,14 @@ def model_comparison(spark: SparkSession, folder: str | ProfilingData, gold_file
     return rank_models(d.class_models, d.features_of(gold), gold)
 
 
+def _all_predictions(models: DataFrame, features: DataFrame, gold: DataFrame) -> DataFrame:
+    """(user_id, model_name, mbti, prediction, error): every labelled author under every packed model."""
+    everyone = models.agg(F.collect_list(F.struct("model_name", "model"))).scalar()
+    best = centroid.distances(F.col("vector"), F.col("model"))[0]
+    return (centroid.feature_vectors(features).join(gold, "user_id").select("user_id", "mbti", "vector", F.inline(everyone))
+            .select("user_id", "model_name", "mbti", best["mbti"].alias("prediction"), round5(best["distance"]).alias("error")))
+
+
 def rank_models(class_models: DataFrame, features: DataFrame, gold: DataFrame) -> DataFrame:
     """One row per stored model: how well it predicts the labels of ``gold``, and its rank.
 
@@ -220,12 +228,7 @@ def rank_models(class_models: DataFrame, features: DataFrame, gold: DataFrame) -
     author is scored.
     """
     models = centroid.stored_models(class_models)
-    everyone = models.agg(F.collect_list(F.struct("model_name", "model"))).scalar()
-    vectors = centroid.feature_vectors(features)
-    best = centroid.distances(F.col("vector"), F.col("model"))[0]
-    preds = (vectors.join(gold, "user_id").select("mbti", "vector", F.inline(everyone))
-             .select("model_name", "mbti", best["mbti"].alias("prediction"), round5(best["distance"]).alias("error")))
-    scores = models.select("model_name").join(preds, "model_name", "left")
+    scores = models.select("model_name").join(_all_predictions(models, features, gold), "model_name", "left")
     agg = scores.groupBy("model_name").agg(
         F.count("prediction").alias("n_scored"),
         safe_ratio(F.count_if(F.col("prediction") == F.col("mbti")), F.count("prediction")).alias("accuracy"),
@@ -234,3 +237,50 @@ def rank_models(class_models: DataFrame, features: DataFrame, gold: DataFrame) -
                           F.col("model_name"))
     return agg.select("model_name", "n_scored", "accuracy", "mean_error",
                       F.row_number().over(rank).cast("int").alias("rank"))
+
+
+def accuracy_interval(spark: SparkSession, folder: str | ProfilingData, gold_file: str = DEFAULT_GOLD_FILE,
+                      seed: int = 42) -> DataFrame:
+    """Is one stored model really better than another, or only on these gold authors?
+
+    One row per pair of models: on how many of the n_scored authors only one of
+    them is right, the difference of their accuracies, and where it lies in 95% of
+    resampled gold files (``low`` to ``high``).
+    """
+    d = ProfilingData.of(spark, folder)
+    gold = _labelled_requested(d, gold_file)
+    preds = _all_predictions(centroid.stored_models(d.class_models), d.features_of(gold), gold)
+    right = cut_lineage(preds.select("user_id", "model_name", (F.col("prediction") == F.col("mbti")).alias("right")), "right")
+    require_rows(right, "no labelled requested author is valid")
+    return evaluation.resampled_difference(evaluation.paired_answers(right), seed)
+
+
+def posts_needed(spark: SparkSession, folder: str | ProfilingData, caps: tuple[int, ...] = (10, 20, 40, 80, 120, 240),
+                 train_file: str = DEFAULT_TRAIN_FILE, gold_file: str = DEFAULT_GOLD_FILE) -> DataFrame:
+    """How good does the classifier get with shorter and longer timelines?
+
+    One row per cap on an author's newest statuses: model classes, scored gold
+    authors, accuracy and mean error.  An author with one cap takes the place of an
+    author, so a single pass over the longest timelines computes all features.
+    """
+    d = ProfilingData.of(spark, folder)
+    public = timeline.public_profiles(d.requested_in([train_file, gold_file]), d.profile_rows)
+    fitting = F.explode(F.filter(F.array(*map(F.lit, sorted(set(caps)))), lambda cap: F.col("rank") <= cap))
+    posts = (timeline.latest_posts(public, d.post_versions, d.max_id, max(caps)).where(~F.col("is_repost")).withColumn("cap", fitting)
+             .withColumn("user_id", F.struct("user_id", "cap")).select(*timeline.TIMELINE_COLUMNS))
+    posts = cut_lineage(posts, "capped_timelines")
+    keys = posts.select(F.col("user_id").alias("key"), "user_id.user_id").distinct()
+    profiles = d.profile_rows.join(keys, "user_id").drop("user_id").withColumnRenamed("key", "user_id")
+    feats = cut_lineage(features.author_features(profiles, posts, lexicon=d.lexicon), "capped_features")
+
+    def labelled(source_file: str) -> DataFrame:
+        return feats.select(F.col("user_id").alias("key"), "user_id.*").join(_labelled_requested(d, source_file), "user_id").select(
+            "cap", F.col("key").alias("user_id"), "mbti")
+
+    sums = (labelled(train_file).join(feats, "user_id").groupBy("cap", "mbti")
+            .agg(F.count("*").alias("n_authors"), *[F.sum(to_units(centroid.numeric_feature(f))).alias(f) for f in FEATURES]))
+    models = cut_lineage(_per_key_models(sums, "cap"), "capped_models")
+    scores = _score_by_key(labelled(gold_file), feats, models, "cap")
+    return (spark.createDataFrame([(c,) for c in sorted(set(caps))], "cap int")
+            .join(models.groupBy("cap").agg(F.count("*").cast("int").alias("n_classes")), "cap", "left").join(scores, "cap", "left")
+            .na.fill(0, ["n_classes", "n_scored"]).select("cap", "n_classes", "n_scored", "accuracy", "mean_error"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+from fractions import Fraction
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -233,3 +235,36 @@ def feature_shift(spark: SparkSession, folder: str | ProfilingData, file_a: str
         return feats.join(d.requested(source_file).select("user_id"), "user_id", "left_semi")
 
     return evaluation.feature_shift(of(file_a), of(file_b))
+
+
+#: The gap between an author and a label that the model lacks.
+_INFINITE = (1 << 63) - 1
+
+
+def prediction_sets(spark: SparkSession, folder: str | ProfilingData, model_name: str = DEFAULT_MODEL,
+                    calibration_file: str = DEFAULT_GOLD_FILE, certainty: float = 0.9, output: str | None = None) -> DataFrame:
+    """Which types can't be ruled out for each author, so that the true one is among them with ``certainty``?
+
+    The labelled authors of the calibration file show how much farther the true
+    type may be than the nearest one.  Returned are the authors of all other files,
+    with their types nearest first.  How many labelled ones have their label among
+    their types is written to ``output``/coverage, beside ``output``/sets.
+    """
+    d = ProfilingData.of(spark, folder)
+    out = output or scratch_path(spark, "prediction_sets")
+    gaps = cut_lineage(centroid.distance_gaps(_features(d, d.everyone()), stored_model(d, model_name)), "gaps")
+    listed = d.requested(None).select("source_file", "user_id", F.col("mbti").alias("gold")).join(gaps, "user_id")
+    own = F.filter("gaps", lambda g: g["mbti"] == F.col("gold"))
+    true = cut_lineage(listed.where((F.col("source_file") == calibration_file) & F.col("gold").isNotNull())
+                       .select(F.coalesce(F.get(own, F.lit(0))["gap"], F.lit(_INFINITE)).alias("gap")), "calibration")
+    n = true.count()
+    place = math.ceil(Fraction(str(certainty)) * (n + 1))
+    limit = evaluation.nth_smallest(true, "gap", max(place, 1)) if place <= n else _INFINITE
+    types = F.transform(F.filter("gaps", lambda g: g["gap"] <= limit), lambda g: g["mbti"])
+    (listed.where(F.col("source_file") != calibration_file).select("source_file", "user_id", types.alias("types"), "gold")
+     .write.mode("overwrite").parquet(f"{out}/sets"))
+    sets = spark.read.parquet(f"{out}/sets")
+    (sets.where("gold is not null").groupBy("source_file")
+     .agg(F.count("*").alias("labelled"), F.count_if(F.array_contains("types", F.col("gold"))).alias("covered"))
+     .write.mode("overwrite").parquet(f"{out}/coverage"))
+    return sets
