@@ -38,7 +38,7 @@ def _placeholder(kind: str, tokens: Callable[[Column], Column]) -> Callable[[Col
 def part_visitors(patch: int = 14, audio_rate: float = 25.0, page_tokens: int = 1024) -> dict[str, Callable]:
     """Per type of part: what stands for it in the text, and how many tokens that expands to."""
     return {
-        "text": lambda part: (escape(F.coalesce(part["text"], F.lit(""))), F.lit(0).cast("long")),
+        "text": lambda part: (F.coalesce(part["text"], F.lit("")), F.lit(0).cast("long")),
         "image": _placeholder("image", lambda p: F.ceil(p["width"] / patch) * F.ceil(p["height"] / patch)),
         "audio": _placeholder("audio", lambda p: p["seconds"] * audio_rate),
         "document": _placeholder("document", lambda p: p["pages"] * page_tokens),
@@ -48,7 +48,9 @@ def part_visitors(patch: int = 14, audio_rate: float = 25.0, page_tokens: int =
 def flatten_parts(parts: Column, visitors: dict[str, Callable]) -> tuple[Column, Column]:
     """Content of a turn, and its attachments (type, uri, tokens) in the order of their placeholders.
 
-    A part of an unknown or null type, and a null part, adds nothing.
+    A part of an unknown or null type, and a null part, adds nothing.  Texts that
+    then meet are joined before they are escaped, so that no control string can
+    be put together from several parts.
     """
     def visit(part: Column) -> Column:
         seen = F.lit(None).cast("struct<content:string,type:string,uri:string,tokens:bigint>")
@@ -61,7 +63,14 @@ def flatten_parts(parts: Column, visitors: dict[str, Callable]) -> tuple[Column,
     visited = F.filter(F.transform(F.coalesce(parts, F.array().cast(f"array<{PART}>")), visit), lambda v: v.isNotNull())
     attachments = F.transform(F.filter(visited, lambda v: v["type"] != "text"),
                               lambda v: F.struct(v["type"].alias("type"), v["uri"].alias("uri"), v["tokens"].alias("tokens")))
-    return F.array_join(F.transform(visited, lambda v: v["content"]), ""), attachments
+    def join(done: Column, part: Column) -> Column:
+        last, now = F.get(done, F.size(done) - 1), F.struct((part["type"] == "text").alias("text"), part["content"].alias("content"))
+        longer = F.struct(F.lit(True).alias("text"), F.concat(last["content"], part["content"]).alias("content"))
+        return F.when(F.coalesce(last["text"], F.lit(False)) & now["text"], F.concat(F.slice(done, 1, F.size(done) - 1), F.array(longer))).otherwise(
+            F.concat(done, F.array(now)))
+
+    joined = F.aggregate(visited, F.array().cast("array<struct<text:boolean,content:string>>"), join)
+    return F.array_join(F.transform(joined, lambda p: F.when(p["text"], escape(p["content"])).otherwise(p["content"])), ""), attachments
 
 
 def text_part(text: Column) -> Column:

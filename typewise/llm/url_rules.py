@@ -79,7 +79,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_
     fitted = (urls.unionByName(opened).withColumn("open", F.last("stack", ignorenulls=True).over(sweep)).where("row is not null")
               .withColumn("top", F.element_at(F.when(F.size(still_open) > 0, still_open), -1)))
     longest = F.max(F.when(F.col("top").isNotNull(), F.struct(
-        F.length("top.rule").alias("size"), F.length("top.key") - F.length("path"), "top.rule", "top.verdict")))
+        F.length("top.rule").alias("size"), F.instr("top.rule", "/").alias("host_size"), "top.rule", "top.verdict")))
     # The sweep's number leads the grouping, so that the rows of a url meet where they are.
     return (fitted.groupBy("sweep", "row", "id", "host", "path").agg(longest.alias("won"))
             .select(F.col("id").alias(id_col), "host", "path", F.col("won.rule").alias("rule"),
