@@ -15,10 +15,12 @@ from tests.compare import diff, duck, rows_of_spark, rows_of_sql
 from typewise.operators import history, network
 from typewise.plans import archive
 from typewise.sources.statuses import post_table
+from typewise.streaming import jobs
 
 DAY = dt.timedelta(days=1)
 CASES = {"profile_history": (archive.profile_history, archive.PROFILE_HISTORY_SQL),
          "profile_at_post": (archive.profile_at_post, archive.PROFILE_AT_POST_SQL),
+         "stream_posting_sessions": (jobs.stream_posting_sessions, jobs.POSTING_SESSIONS_SQL),
          "trending_hashtags": (archive.trending_hashtags, archive.TRENDING_HASHTAGS_SQL)}
 
 
@@ -193,3 +195,31 @@ def test_bursts_of_the_archive(spark, odd):
         times.setdefault(r.user_id, []).append(r.created_at)
     found = sorted(map(tuple, archive.posting_bursts(spark, odd).collect()))
     assert found == sorted((u, *b) for u, all_ in times.items() for b in _plain_bursts(all_))
+
+
+# -- phrases --------------------------------------------------------------------------
+
+def _plain_phrases(tokens, least):
+    """Every run of words in every post, counted one by one."""
+    used = {}
+    posts = itertools.groupby(sorted(tokens, key=lambda t: (t.user_id, t.post_id, t.idx)), lambda t: (t.user_id, t.post_id))
+    for post, row in posts:
+        for alpha, run in itertools.groupby(row, lambda t: t["class"] == "alpha"):
+            words = [t.token.lower() for t in run] if alpha else []
+            for i, j in itertools.combinations(range(len(words) + 1), 2):
+                if j - i > 1:
+                    used.setdefault(" ".join(words[i:j]), set()).add(post)
+    counted = ((p, p.count(" ") + 1, len({u for u, _ in posts}), len(posts)) for p, posts in used.items())
+    return sorted(c for c in counted if c[2] >= least)
+
+
+def test_phrases_equal_a_count_of_all_runs(spark, odd):
+    from typewise.operators import annotate, phrases
+    texts = ["Guten Morgen liebe Leute", "guten MORGEN liebe Leute!", "Guten Morgen, liebe Leute", "a b a b a b", "a b a", "x", None, ""]
+    made = R.timeline(spark, [(i % 5, i, t) for i, t in enumerate(texts * 3)])
+    for timeline, least in ((made, 2), (made, 3)):
+        tokens = annotate.with_token_class(annotate.tokens(timeline))
+        assert sorted(map(tuple, phrases.frequent_phrases(tokens, least).collect())) == _plain_phrases(tokens.collect(), least)
+    d = archive.ProfilingData(spark, odd)
+    tokens = annotate.with_token_class(annotate.tokens(d.timeline(d.everyone()))).collect()
+    assert sorted(map(tuple, archive.frequent_phrases(spark, odd).collect())) == _plain_phrases(tokens, 5)

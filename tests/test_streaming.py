@@ -91,3 +91,18 @@ def test_feature_stream_over_many_batches(spark, odd, scratch):
         q.awaitTermination()
     expected = profiling.author_features(spark, odd)
     assert sorted(refresher.features().collect()) == sorted(expected.collect())
+
+
+def test_sessions_take_up_late_statuses(spark, scratch):
+    """A status that arrives months later joins two sessions; copies and later versions count once."""
+    minute, at = dt.timedelta(minutes=1), rows.T0
+    first = [rows.status(1, 7, created=at), rows.status(2, 7, created=at + 50 * minute), rows.status(3, 7, created=at + 200 * minute)]
+    late = [rows.status(4, 7, created=at + 25 * minute, fetched=at + dt.timedelta(days=90)), first[0],
+            rows.status(2, 7, fav=5, created=at + 50 * minute, fetched=at + dt.timedelta(days=90))]
+    for part, statuses in (("a", first), ("b", late)):
+        rows.statuses(spark, statuses).coalesce(1).write.parquet(f"{scratch}/landing/{part}")
+        stream = st.status_stream(spark, f"{scratch}/landing/*")
+        st.sessions_stream(stream, f"{scratch}/posts", f"{scratch}/ck", once=True).awaitTermination()
+        found = sorted((r.started_at, r.ended_at, r.posts) for r in st.sessions_table(spark, f"{scratch}/posts").collect())
+        ends = [(at, at, 1), (at + 50 * minute, at + 50 * minute, 1)] if part == "a" else [(at, at + 50 * minute, 3)]
+        assert found == [*ends, (at + 200 * minute, at + 200 * minute, 1)]

@@ -54,6 +54,23 @@ def stream_latest_posts(spark: SparkSession, folder: str, max_id: int = MAX_STAT
     return st.latest_posts_table(spark, f"{out}/latest", n)
 
 
+#: What the default sessions are, in DuckDB SQL over the archive, for the tests.
+POSTING_SESSIONS_SQL = """
+WITH posts AS (SELECT id, "user".id AS user_id, created_at FROM statuses
+               QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC) = 1),
+gaps AS (SELECT *, created_at - lag(created_at) OVER (PARTITION BY user_id ORDER BY created_at, id) AS gap FROM posts),
+numbered AS (SELECT *, count(*) FILTER (gap > INTERVAL 30 MINUTE) OVER (PARTITION BY user_id ORDER BY created_at, id) AS session FROM gaps)
+SELECT user_id, min(created_at) AS started_at, max(created_at) AS ended_at, count(*) AS posts FROM numbered GROUP BY user_id, session"""
+
+
+def stream_posting_sessions(spark: SparkSession, folder: str, pause_minutes: float = 30, output: str | None = None) -> DataFrame:
+    """Sessions of each author's statuses, however late they arrive."""
+    out = output or scratch_path(spark, "stream_posting_sessions")
+    q = st.sessions_stream(st.status_stream(spark, _source(folder, "statuses")), f"{out}/posts", f"{out}/checkpoint", once=True)
+    q.awaitTermination()
+    return st.sessions_table(spark, f"{out}/posts", pause_minutes)
+
+
 def _feature_streams(spark: SparkSession, folder: str, source_file: str, model, output: str | None):
     out = output or scratch_path(spark, "stream_features")
     refresher = st.FeatureRefresher(spark, folder, source_file, f"{out}/tables", model)

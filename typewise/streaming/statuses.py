@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from typewise.operators import centroid
+from typewise.operators.sessions import posting_sessions
 from typewise.plans.incremental import current_profile_table, merge_status_batch
 from typewise.plans.inputs import ProfilingData
 from typewise.schema import FEATURES, MAX_STATUS_ID, RAW_PROFILE_SCHEMA, RAW_STATUS_SCHEMA, TIMELINE_SIZE
@@ -109,6 +110,22 @@ def latest_posts_table(spark: SparkSession, table: str, n: int = TIMELINE_SIZE)
     return _newest(keyed_table.read_all(spark, table).select("user_id", "post_id"), n)
 
 
+# -- posting sessions ----------------------------------------------------------------------
+
+def sessions_stream(statuses: DataFrame, table: str, checkpoint: str, once: bool = False) -> StreamingQuery:
+    """Keep what sessions need of every status: its author and when it was written and fetched."""
+    def sink(batch: DataFrame, epoch: int) -> None:
+        rows = batch.select(F.col("id").alias("post_id"), F.col("user.id").alias("user_id"), "created_at", "fetched_at")
+        keyed_table.merge_batch(latest_versions(rows, "post_id"), table, keyed_table.stream_batch(batch, epoch))
+
+    return _start(statuses, sink, checkpoint, once)
+
+
+def sessions_table(spark: SparkSession, table: str, pause_minutes: float = 30) -> DataFrame:
+    """Sessions of all statuses seen so far; a late one starts, lengthens or joins sessions like any other."""
+    return posting_sessions(keyed_table.read_latest(spark, table, "post_id", "fetched_at"), pause_minutes)
+
+
 # -- features and predictions ------------------------------------------------------------
 
 def author_bucket(user_id, buckets: int):
