@@ -90,3 +90,36 @@ def test_posts_needed_equals_training_with_each_cap(spark, sf001):
         assert rows[cap][1:] == (whole.n_classes, whole.n_scored, pytest.approx(whole.accuracy), pytest.approx(whole.mean_error))
     assert rows[9000][1:] == rows[9999][1:]
     assert [rows[c].n_scored for c in sorted(rows)] == sorted(r.n_scored for r in rows.values())
+
+
+# -- a new model ----------------------------------------------------------------------
+
+def test_refreshed_model_competes_with_the_stored_ones(spark, sf001, scratch):
+    d = ProfilingData(spark, sf001)
+    found = {r.model_name: r for r in experiments.model_refresh(spark, d, output=scratch).collect()}
+    stored = {r.model_name: r for r in experiments.model_comparison(spark, sf001).collect()}
+    assert set(found) == {*stored, "refreshed"}
+    assert all((found[m].accuracy, found[m].mean_error) == (r.accuracy, r.mean_error) for m, r in stored.items())
+    assert [r.rank for r in found.values() if r.current] == [1]
+
+    labels, gold = {}, set()
+    for r in d.requested(None).collect():
+        gold |= {r.user_id} if r.source_file == "gold_de.json" else set()
+        labels.setdefault(r.user_id, set()).update({r.mbti} - {None} if r.source_file != "gold_de.json" else set())
+    known = [(u, *types) for u, types in labels.items() if len(types) == 1 and u not in gold]
+    training = spark.createDataFrame(known, "user_id long, mbti string")
+    from typewise.operators import centroid
+    expected = centroid.train_model(centroid.labelled_features(training, d.features_of(d.everyone())))
+    models_now = spark.read.parquet(f"{scratch}/class_models.parquet")
+    new = models_now.where("model_name = 'refreshed'").select(*expected.columns)
+    assert sorted(new.collect()) == sorted(expected.collect())
+    assert models_now.where("model_name <> 'refreshed'").exceptAll(d.class_models.select(*models_now.columns)).isEmpty()
+
+    best = next(m for m, r in found.items() if r.current)
+    predicted = {r.user_id: r.prediction for r in models.model_io.read_predictions(spark, f"{scratch}/predictions", has_gold=False).collect()}
+    again = models.nearest_class(spark, d.with_frames(class_models=models_now), "batch_2020_09.json", best).collect()
+    unlabelled = {u for u, in d.requested(None).groupBy("user_id").agg({"mbti": "max"}).where("`max(mbti)` is null").select("user_id").collect()}
+    assert predicted and all(predicted[r.user_id] == r.prediction for r in again if r.user_id in unlabelled)
+
+    with pytest.raises(ValueError, match="stored already"):
+        experiments.model_refresh(spark, sf001, name=best if best != "refreshed" else next(iter(stored)))

@@ -19,6 +19,7 @@ from typewise.schema import DEFAULT_GOLD_FILE, DEFAULT_SEED, DEFAULT_TRAIN_FILE,
 from typewise.session import cut_lineage, require_rows, scratch_path
 from typewise.sources import corpus as corpus_src
 from typewise.sources import models as model_io
+from typewise.sources.tables import table_path
 
 SPLITS = ("train", "validation", "test")
 
@@ -284,3 +285,42 @@ def posts_needed(spark: SparkSession, folder: str | ProfilingData, caps: tuple[i
     return (spark.createDataFrame([(c,) for c in sorted(set(caps))], "cap int")
             .join(models.groupBy("cap").agg(F.count("*").cast("int").alias("n_classes")), "cap", "left").join(scores, "cap", "left")
             .na.fill(0, ["n_classes", "n_scored"]).select("cap", "n_classes", "n_scored", "accuracy", "mean_error"))
+
+
+def model_refresh(spark: SparkSession, folder: str | ProfilingData, gold_file: str = DEFAULT_GOLD_FILE, name: str = "refreshed",
+                  output: str | None = None) -> DataFrame:
+    """Retrain on all labelled authors outside the gold file, and put the best of all models into use.
+
+    Left out are authors whom the gold file requests too, and those labelled
+    differently in other files.  Returns one row per model, ranked as in
+    :func:`model_comparison`, with the best one marked as current.  Below
+    ``output`` are that report, the class_models table with the new model in it, and
+    the current model's predictions for all requested authors without a label.
+    """
+    d = ProfilingData.of(spark, folder)
+    out = output or scratch_path(spark, "model_refresh")
+    if not d.class_models.where(F.col("model_name") == name).isEmpty():
+        raise ValueError(f"a model called {name!r} is stored already")
+    listed = d.requested(None)
+    other, labelled = F.col("source_file") != gold_file, F.col("mbti").isNotNull()
+    training = (listed.where(other & labelled).join(listed.where(~other), "user_id", "left_anti").groupBy("user_id")
+                .agg(F.min("mbti").alias("mbti"), F.max("mbti").alias("_last")).where("mbti = _last").drop("_last"))
+    feats = _shared_features(d, d.everyone())
+    new = train_from(centroid.labelled_features(training, feats), f"{out}/model")
+    models = d.class_models.select("model_name", "row_index", "mbti", *FEATURES).unionByName(
+        new.select(F.lit(name).alias("model_name"), "row_index", "mbti", *FEATURES))
+    models.write.mode("overwrite").parquet(table_path(out, "class_models"))
+    models = spark.read.parquet(table_path(out, "class_models"))
+    sizes = models.groupBy("model_name").agg(F.count("*").cast("int").alias("n_classes"))
+    ranked = rank_models(models, feats, _labelled_requested(d, gold_file)).join(sizes, "model_name").select(
+        "model_name", "n_classes", "n_scored", "accuracy", "mean_error", "rank", (F.col("rank") == 1).alias("current"))
+    ranked.write.mode("overwrite").parquet(f"{out}/ranking")
+    ranked = spark.read.parquet(f"{out}/ranking")
+    best = ranked.where("current").first()
+    if not best.n_scored:
+        raise ValueError("no labelled author of the gold file is valid")
+    unlabelled = listed.groupBy("user_id").agg(F.max("mbti").alias("mbti")).where(~labelled)
+    constant = centroid.model_constant(centroid.select_model(models, best.model_name))
+    preds = centroid.predict(feats.join(unlabelled, "user_id", "left_semi"), constant)
+    model_io.write_predictions(preds, f"{out}/predictions", with_gold=False)
+    return ranked
