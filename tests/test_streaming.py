@@ -76,6 +76,12 @@ def test_fetch_monitor_stream(spark, odd, scratch):
     q.awaitTermination()
     got = sorted(fetches.fetch_monitor_table(spark, f"{scratch}/w").collect())
     assert got == sorted(rate_limit_windows(attempts).collect())
+    # A stream with a new checkpoint counts from the start; its counts replace the old ones.
+    attempts.limit(50).coalesce(1).write.parquet(f"{scratch}/attempts/p2")
+    stream = fetches.attempt_stream(spark, f"{scratch}/attempts/*")
+    fetches.monitor_fetches(stream, f"{scratch}/w", f"{scratch}/ck-new", once=True).awaitTermination()
+    everything = spark.read.parquet(f"{scratch}/attempts/*")
+    assert sorted(fetches.fetch_monitor_table(spark, f"{scratch}/w").collect()) == sorted(rate_limit_windows(everything).collect())
 
 
 def test_feature_stream_over_many_batches(spark, odd, scratch):

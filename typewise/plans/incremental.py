@@ -84,9 +84,9 @@ def post_table_rows(spark: SparkSession, table: str) -> DataFrame:
     return keyed_table.read_latest(spark, table, "post_id", "fetched_at").select(*POST_COLUMNS, "fetched_at")
 
 
-def status_merge(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+def status_merge(spark: SparkSession, folder: str | ProfilingData, table: str | None = None) -> DataFrame:
     """Merge the whole status archive, by fetch date, into a post table."""
-    d = ProfilingData(spark, folder)
+    d = ProfilingData.of(spark, folder)
     return merge_statuses(spark, d.statuses, table or scratch_path(spark, "post_table"))
 
 

@@ -22,7 +22,8 @@ def monitor_fetches(attempts: DataFrame, table: str, checkpoint: str, once: bool
     """Attempts and 429 refusals per endpoint and 15-minute window, updated per micro-batch.
 
     Without a watermark no attempt is dropped as late; window state is kept
-    per (endpoint, window).
+    per (endpoint, window).  The latest counts win, also those of a stream that
+    starts anew, with another checkpoint, on a table that exists.
     """
     counts = (attempts.groupBy("endpoint", F.window("requested_at", WINDOW).alias("w"))
               .agg(F.count(F.lit(1)).alias("attempts"),
@@ -30,7 +31,10 @@ def monitor_fetches(attempts: DataFrame, table: str, checkpoint: str, once: bool
               .select("endpoint", F.col("w.start").alias("window_start"), "attempts", "refused"))
 
     def sink(batch: DataFrame, epoch: int) -> None:
-        keyed_table.merge_batch(batch.withColumn("_version", F.lit(epoch).cast("long")), table, f"{epoch:012d}")
+        spark = batch.sparkSession
+        stored = keyed_table.read_all(spark, table).agg(F.max("_version")).first()[0] if keyed_table.table_exists(spark, table) else None
+        version = F.lit((stored or 0) + 1).cast("long")
+        keyed_table.merge_batch(batch.withColumn("_version", version), table, keyed_table.stream_batch(batch, epoch))
 
     w = (counts.writeStream.outputMode("update").foreachBatch(sink)
          .option("checkpointLocation", checkpoint))
