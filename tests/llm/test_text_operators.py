@@ -8,13 +8,15 @@ import random
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 from typewise.llm import byte_bpe as bpe
 from typewise.llm.decontamination import benchmark_passages, covered, item_patterns, split_words
 from typewise.llm.language_crf import label_languages, train_language_model
-from typewise.llm.personal_data import Surrogates, find_personal_data, replace_personal_data
+from typewise.llm.personal_data import Surrogates, find_personal_data, replace_personal_data, surrogate_key
 from typewise.llm.quality import quality_scores, train_quality_model
 from typewise.llm.queries import vocabulary_path
+from typewise.llm.samples import spread_passages
 from typewise.llm.token_counts import context_limits, length_histogram, length_quantiles
 
 ODD_TEXTS = [None, "", " ", "\n\t", "!!", "é", "the the the the the", "a\u0000b", "x" * 70_000, "日本語 text"]
@@ -142,6 +144,21 @@ def test_every_mention_of_a_titled_person_gets_the_same_surrogate(spark):
     assert [row.text[e.start:e.end] for e in row.entities] == [smith, f"{john} {michael} {smith}", smith, john, smith.upper()]
 
 
+def test_people_who_give_their_own_name():
+    assert _hidden("Hello, my name is John Smith and I work here.") == ["John Smith"]
+    assert _hidden("Mein Name ist Dr. Weber. Fragen an Weber.") == ["Weber", "Weber"]
+    assert _hidden("My name is on the list.") == []
+
+
+def test_the_key_comes_from_the_session(spark):
+    assert surrogate_key(spark) != surrogate_key(spark)
+    spark.conf.set("spark.typewise.surrogateKey", "a test key")
+    try:
+        assert surrogate_key(spark) == "a test key"
+    finally:
+        spark.conf.unset("spark.typewise.surrogateKey")
+
+
 def test_names_after_titles():
     for title, name in [("Mr", "J. Smith"), ("Dr.", "Smith"), ("Prof. Dr.", "Anna Weber"), ("Mr", "J.R. Smith"), ("Mrs.", "Mary O'Brien"),
                         ("Frau", "Maria Weber-Lang"), ("Herr", "Jan van der Berg"), ("Sra.", "Lucia Ruiz"), ("Доктор", "Иван Петров"), ("Mr", "He")]:
@@ -190,6 +207,25 @@ def test_quality_separates_held_out_texts(spark):
     assert {r.quality_score for r in quality_scores(docs, untrained).collect()} == {0.5}
 
 
+def test_passages_are_spread_over_whole_texts(spark):
+    texts = ["", "ab", "abcdefghij", "".join(chr(0x4E00 + i) for i in range(1000))]
+    found = [r[0] for r in _docs(spark, texts).orderBy("doc_id").select(spread_passages(F.col("text"), 3, 4)).collect()]
+    assert found[:3] == [[], ["ab"], ["abcd", "efgh", "ij"]] and found[3] == [texts[3][:4], texts[3][498:502], texts[3][996:]]
+
+
+def test_classifiers_learn_from_the_later_parts_of_long_texts(spark):
+    rng = random.Random(6)
+    same = "0 1 2 3 4 5 6 7 8 9 " * 1000  # made-up texts that differ only after 20,000 characters
+    ends = [["people walked home", "the river ran past"], ["kaufen sofort gratis", "klick hier zum geld"]]
+    rows = [(i, same + _prose(rng, ends[i % 2], 1000), "ab"[i % 2]) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = train_quality_model(docs, spark.createDataFrame([(i, 1 - i % 2) for i in range(40)], "doc_id long, quality int"))
+    held_out = docs.where("doc_id >= 40")
+    assert all((r.quality_score >= 0.5) == (r.doc_id % 2 == 0) for r in quality_scores(held_out, model).collect())
+    labelled = label_languages(held_out, train_language_model(docs.where("doc_id < 40")))
+    assert all(r.lang_pred == "ab"[r.doc_id % 2] for r in labelled.collect())
+
+
 def test_languages_of_switched_and_odd_texts(spark):
     rng = random.Random(4)
     words = {"aa": ["thing", "with", "hello", "there", "walking"], "bb": ["zúñi", "mañana", "ocho", "perro", "qué"]}

@@ -14,8 +14,9 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from typewise.llm.samples import labelled_texts
+from typewise.llm.samples import labelled_ids, spread_passages, texts_of
 from typewise.llm.shingles import mix
 from typewise.llm.text_columns import with_text_columns
 
@@ -134,30 +135,40 @@ def fit(texts: list[list[tuple[str, int]]], languages: tuple[str, ...], steps: i
 
 
 def train_language_model(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id",
-                         documents_per_language: int = 300, text_length: int = 1200) -> LanguageModel | None:
+                         documents_per_language: int = 300, passages: int = 4, passage_length: int = 300) -> LanguageModel | None:
     """Learn from at most ``documents_per_language`` documents of each language, picked by a hash.
 
-    ``text_length`` characters are taken from each.  A quarter of the examples
-    join pieces of two languages, so that changes of language are learned too.
-    Without any labelled text the model is None.
+    Of a long text, ``passages`` passages of ``passage_length`` characters are
+    taken, spread from its start to its end.  A quarter of the examples join
+    texts of two languages, so that changes of language are learned too.  Without
+    any labelled text the model is None.
     """
-    texts, _ = labelled_texts(labelled, labelled.select(id_col, lang_col), lang_col, documents_per_language, text_length,
-                              id_col, text_col)
-    languages = tuple(lang for lang in texts if texts[lang])
-    pieces = [texts[lang] for lang in languages]
+    chosen, _ = labelled_ids(labelled, lang_col, documents_per_language, id_col)
+    texts: dict[str, list[list[str]]] = {}
+    for r in texts_of(labelled, chosen, id_col, text_col).select("label", spread_passages(F.col("text"), passages, passage_length).alias(
+            "passages")).orderBy("label", F.xxhash64("passages"), "passages").collect():
+        texts.setdefault(r.label, []).append(_whole_words(r.passages))
+    languages, pieces = tuple(texts), list(texts.values())
     rng, examples = np.random.default_rng(7), []
-    for label, texts in enumerate(pieces):
-        for i, text in enumerate(texts):
-            runs = [(text, label)]
+    for label, own in enumerate(pieces):
+        for i, text in enumerate(own):
+            runs = [(passage, label) for passage in text]
             if i % 4 == 0 and len(languages) > 1:
                 other = int(rng.choice([x for x in range(len(languages)) if x != label]))
-                runs.append((pieces[other][int(rng.integers(len(pieces[other])))], other))
+                runs += [(passage, other) for passage in pieces[other][int(rng.integers(len(pieces[other])))]]
             examples.append(runs)
     if not examples or not _features([t for runs in examples for t, _ in runs])[0].sum():
         return None
     return fit(examples, languages)
 
 
+def _whole_words(passages: list[str]) -> list[str]:
+    """Passages without the pieces of words at their cut ends, if spaces tell where these end."""
+    last = len(passages) - 1
+    return [p[p.find(" ") + 1 if i else 0:p.rfind(" ") if i < last and " " in p[p.find(" ") + 1:] else len(p)]
+            for i, p in enumerate(passages)]
+
+
 def label_languages(docs: DataFrame, model: LanguageModel | None, text_col: str = "text", min_run: int = 5) -> DataFrame:
     """``docs`` with lang_pred, lang_score and lang_runs.
 

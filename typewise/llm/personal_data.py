@@ -12,10 +12,11 @@ from __future__ import annotations
 
 import hashlib
 import re
+import secrets
 from collections.abc import Callable, Iterable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from typewise.llm.text_columns import with_text_columns
 
@@ -44,6 +45,8 @@ _TITLES = [rf"{t}\.?" for t in ("Mrs", "Mr", "Ms", "Mx", "Dr", "Prof", "Rev", "H
     "Doktor", "Professorin", "Monsieur", "Madame", "Mademoiselle", "Docteur", "Professeur", "Señorita", "Señora", "Señor", "Doña", "Don",
     "Doctora", "Profesora", "Profesor", "Господин", "Госпожа", "Доктор", "Профессор", "г-н", "г-жа"]
 _TITLE = "(?:" + "|".join(_TITLES) + ")"
+#: With these words people give their own name.
+_INTRODUCTION = ("(?:[Mm]y name(?: is|['’]s)|[Mm]ein Name ist|[Ii]ch heiße|[Mm]e llamo|[Mm]i nombre es|[Jj]e m['’]appelle|[Mm]on nom est|[Мм]еня зовут)")
 #: Words that start a sentence after an initial ("Mr K. The ...") and are no names; the pronouns are surnames right after a title.
 _OPENERS = ("The This That These Those They We It His Her Their But And When Then There If Der Die Das Ein Eine Er Sie Es Wir Und Aber Dann "
             "El Los Las Una Ella Pero Il Elle Les Mais Он Она Они Это Но").split()
@@ -75,7 +78,7 @@ DETECTORS = {
     "national_id": (r"(?:^|[^\w-])$", r"\d\d{2}-\d{2}-\d{4}(?![\w-])"),
     "number": (r"(?:^|[^\w.])$", r"\d(?<!\d.)(?:\d{9,18}|\d{3}(?:[ -]\d{4}){2,3}(?:[ -]\d{1,3})?|\d{3}[ -]\d{6}[ -]\d{4,5})(?!\w)"),
     # "eine Frau" is a woman, not a title
-    "name": (r"(?:^|\W)(?<!\beine )(?<!\bkeine )(?<!\bjede )$", rf"{_TITLE}(?:[ \xa0]{_TITLE})*[ \xa0](?P<value>{_PERSON})"),
+    "name": (r"(?:^|\W)(?<!\beine )(?<!\bkeine )(?<!\bjede )$", rf"(?:{_TITLE}|{_INTRODUCTION})(?:[ \xa0]{_TITLE})*[ \xa0](?P<value>{_PERSON})"),
 }
 _VALUES = {kind: re.compile(value) for kind, (_, value) in DETECTORS.items()}
 _MAYBE_IPV6 = re.compile(r":(?:[\da-fA-F]{0,4}:)")
@@ -217,7 +220,7 @@ class Surrogates:
 def find_personal_data(text: str) -> list[tuple[int, int, str]]:
     """(start, end, type) of every detected value, in order; of values that overlap, the first is taken.
 
-    A person named after a title is also found wherever a word of the name stands alone.
+    A person named after a title or introduced by name is also found wherever a word of the name stands alone.
     """
     found = []
     for order, (kind, before, value) in enumerate(_SEARCHES):
@@ -255,12 +258,22 @@ def _is_valid(kind: str, text: str) -> bool:
     return kind != "ipv6" or text.count(":") <= 7
 
 
+def surrogate_key(spark: SparkSession) -> str:
+    """The secret key in the session's setting ``spark.typewise.surrogateKey``.
+
+    Without one, a new random key that nobody learns: surrogates then agree within
+    one result, but not between results.
+    """
+    return spark.conf.get("spark.typewise.surrogateKey", None) or secrets.token_hex(32)
+
+
 def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
     """``docs`` with the personal data in its texts replaced, and entities: what was replaced where.
 
     Found are e-mail and IP addresses, phone, card, account and identity numbers,
-    bank accounts, secrets assigned to a name, and persons named after a title, with
-    every other mention of a word of their name in the same text.
+    bank accounts, secrets assigned to a name, and persons named after a title or by
+    themselves ("my name is"), with every other mention of a word of their name in
+    the same text.
     ``entities`` holds (start, end, type) in characters of the new text.  Texts
     without personal data, empty and null ones come back unchanged, with no
     entities.  Who knows ``key`` can undo the replacement, so keep it secret; the

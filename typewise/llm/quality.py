@@ -16,7 +16,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from typewise.llm.samples import labelled_texts
+from typewise.llm.samples import labelled_ids, spread_passages, texts_of
 from typewise.llm.text_columns import with_text_columns
 
 #: Passages are compressed on their own: in a longer run the text itself would replace the dictionary.
@@ -67,6 +67,10 @@ class QualityModel:
         return score
 
 
+#: Scores every text one half.
+UNTRAINED = QualityModel(b"", b"", (0.0,) * 4)
+
+
 def _calibrate(features: np.ndarray, good: np.ndarray, weight: np.ndarray) -> tuple[float, ...]:
     """Weighted logistic regression by Newton steps, with a slight pull to zero that keeps separable data finite."""
     x = np.column_stack([np.ones(len(features)), features])
@@ -81,31 +85,40 @@ def _calibrate(features: np.ndarray, good: np.ndarray, weight: np.ndarray) -> tu
 
 
 def train_quality_model(docs: DataFrame, labels: DataFrame, text_col: str = "text", label_col: str = "quality",
-                        id_col: str = "doc_id", documents_per_class: int = 1500, text_length: int = 16 << 10) -> QualityModel:
+                        id_col: str = "doc_id", documents_per_class: int = 1500, passages: int = 16) -> QualityModel:
     """Fit on at most ``documents_per_class`` documents of either label (1 good, 0 bad), picked by a hash of the id.
 
-    From a longer text, ``text_length`` characters are learned from; scoring
-    reads whole texts.  Two thirds of the sample build the dictionaries, the rest
-    calibrates, weighted as frequent as the labels are.  With fewer than eight
-    documents of a label nothing can be learned, and every text scores one half.
+    Two thirds of them build the dictionaries, from up to ``passages`` passages
+    spread over each text.  The rest calibrates: these texts are compressed whole,
+    as in scoring, and weighted as frequent as the labels are.  With fewer than
+    eight documents of a label nothing can be learned, and every text scores one half.
     """
     known = labels.where(F.col(label_col).isin(0, 1)).join(docs.select(id_col), id_col, "left_semi")
-    texts, frequency = labelled_texts(docs, known, label_col, documents_per_class, text_length, id_col, text_col)
-    sample = {label: [(t.encode(), i % 3) for i, t in enumerate(texts.get(label, []))] for label in (1, 0)}
-    if min(map(len, sample.values())) < 8:
-        return QualityModel(b"", b"", (0.0,) * 4)
-    return fit(sample, frequency)
-
-
-def fit(sample: dict[int, list[tuple[bytes, int]]], frequency: dict[int, int]) -> QualityModel:
-    """Model from texts of label 1 and 0, each with a part: texts of part 0 calibrate, the others build the dictionaries."""
-    dictionaries = [_dictionary([t for t, part in sample[label] if part] or [t for t, _ in sample[label]]) for label in (1, 0)]
-    sizes = CompressedSizes(*dictionaries)
-    rest = {label: [t for t, part in sample[label] if not part] or [t for t, _ in sample[label]] for label in (1, 0)}
-    features = np.array([sizes(t) for texts in rest.values() for t in texts])
-    good = np.repeat([1.0, 0.0], [len(texts) for texts in rest.values()])
-    weight = np.repeat([frequency[label] / len(texts) for label, texts in rest.items()], [len(texts) for texts in rest.values()])
-    return QualityModel(*dictionaries, _calibrate(features, good, weight * len(good) / weight.sum()))
+    chosen, frequency = labelled_ids(known, label_col, documents_per_class, id_col)
+    building = texts_of(docs, chosen.where("place % 3 > 0"), id_col, text_col).select(
+        "label", spread_passages(F.col("text"), passages, PASSAGE_BYTES).alias("passages"))
+    texts: dict[int, list[list[str]]] = {1: [], 0: []}
+    for r in building.orderBy(F.xxhash64("passages"), "passages").collect():
+        texts[r.label].append(r.passages)
+    if min(map(len, texts.values())) < 5:  # of eight documents, five build
+        return UNTRAINED
+    good, bad = (_dictionary([p.encode() for t in texts[label] for p in t]) for label in (1, 0))
+    measured = _measure(texts_of(docs, chosen.where("place % 3 = 0"), id_col, text_col), good, bad).orderBy("label", "sizes").collect()
+    count = {label: sum(r.label == label for r in measured) for label in (1, 0)}
+    if not all(count.values()):
+        return UNTRAINED
+    weight = np.array([frequency[r.label] / count[r.label] for r in measured])
+    return QualityModel(good, bad, _calibrate(np.array([r.sizes for r in measured]), np.array([float(r.label) for r in measured]),
+                                              weight * len(weight) / weight.sum()))
+
+
+def _measure(texts: DataFrame, good: bytes, bad: bytes) -> DataFrame:
+    """The label of each text and what its compressed sizes say."""
+    def start():
+        sizes = CompressedSizes(good, bad)
+        return lambda column: ([list(sizes(t)) for t in column.cast(pa.binary()).to_pylist()],)
+
+    return with_text_columns(texts, "text", "sizes array<double>", start, keep=["label"])
 
 
 def _dictionary(texts: list[bytes]) -> bytes:

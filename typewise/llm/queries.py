@@ -14,7 +14,7 @@ from typewise.llm.language_crf import label_languages, train_language_model
 from typewise.llm.lexical_search import rank_documents
 from typewise.llm.near_duplicates import near_duplicates
 from typewise.llm.nearest_neighbours import nearest_neighbours
-from typewise.llm.personal_data import replace_personal_data
+from typewise.llm.personal_data import replace_personal_data, surrogate_key
 from typewise.llm.quality import in_fold, quality_scores, train_quality_model
 from typewise.llm.token_counts import length_histogram, token_lengths
 from typewise.llm.url_rules import judge_urls
@@ -93,9 +93,9 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
             .select("doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"), "lang_runs"))
 
 
-def document_surrogates(spark: SparkSession, folder: str, key: str = "replace this key") -> DataFrame:
-    """Documents with personal data replaced by surrogates of the same kind. Give a secret ``key`` for real use."""
-    return replace_personal_data(read_table(spark, folder, "documents").select("doc_id", "text"), key)
+def document_surrogates(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents with personal data replaced by surrogates of the same kind, by the session's secret key."""
+    return replace_personal_data(read_table(spark, folder, "documents").select("doc_id", "text"), surrogate_key(spark))
 
 
 def document_fragment_ids(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
