@@ -13,15 +13,13 @@ from pyspark.sql import functions as F
 from typewise.llm.byte_bpe import encode_texts, read_ranks
 from typewise.llm.decontamination import benchmark_passages, split_words
 from typewise.llm.near_duplicates import near_duplicates
-from typewise.llm.personal_data import replace_personal_data
+from typewise.llm.personal_data import replace_personal_data, surrogate_key
 from typewise.llm.quality import quality_scores, train_quality_model
 from typewise.llm.queries import vocabulary_path
 from typewise.llm.text_columns import with_text_columns
 from typewise.session import cut_lineage
 from typewise.sources.tables import read_table
 
-#: Key of the surrogates for personal data; put a secret one here before publishing a corpus.
-SURROGATE_KEY = "replace this key"
 #: A benchmark item of fewer words, such as "yes", also stands in texts that never saw the benchmark, so it rejects none.
 LEAST_ITEM_WORDS = 8
 
@@ -54,7 +52,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with surrogates for personal data, and with the length of the new text."""
-    hidden = replace_personal_data(docs, SURROGATE_KEY)
+    hidden = replace_personal_data(docs, surrogate_key(spark))
     return hidden.selectExpr(*("cast(length(text) as bigint) as n_chars" if c == "n_chars" else f"`{c}`" for c in docs.columns))
 
 
