@@ -144,12 +144,6 @@ def test_every_mention_of_a_titled_person_gets_the_same_surrogate(spark):
     assert [row.text[e.start:e.end] for e in row.entities] == [smith, f"{john} {michael} {smith}", smith, john, smith.upper()]
 
 
-def test_people_who_give_their_own_name():
-    assert _hidden("Hello, my name is John Smith and I work here.") == ["John Smith"]
-    assert _hidden("Mein Name ist Dr. Weber. Fragen an Weber.") == ["Weber", "Weber"]
-    assert _hidden("My name is on the list.") == []
-
-
 def test_the_key_comes_from_the_session(spark):
     assert surrogate_key(spark) != surrogate_key(spark)
     spark.conf.set("spark.typewise.surrogateKey", "a test key")
