@@ -10,7 +10,7 @@ from typewise.llm.chat_format import conversation_digests, format_turns, read_tu
 from typewise.llm.components import connected_components
 from typewise.llm.near_duplicates import near_duplicates
 from typewise.llm.nearest_neighbours import nearest_neighbours
-from typewise.llm.url_rules import judge_urls
+from typewise.llm.url_rules import _sweeps, judge_urls
 
 
 def _components(n, linked):
@@ -123,3 +123,12 @@ def test_of_equally_long_rules_the_longer_host_wins(spark):
     rules = spark.createDataFrame([("com", "/en/abc", "block"), ("a.com", "/en/a", "allow")], "host string, path string, verdict string")
     pages = spark.createDataFrame([(1, "http://a.com/en/abcd"), (2, "http://b.com/en/abcd")], "page_id long, url string")
     assert {r.page_id: r.rule for r in judge_urls(pages, rules).collect()} == {1: "a.com/en/a", 2: "com/en/abc"}
+
+
+def test_no_sweep_reads_the_rules_of_other_hosts(spark):
+    hosts = [f"site{i}.org" for i in range(300)]
+    rules = spark.createDataFrame([(h, "/a", "block") for h in hosts], "host string, path string, verdict string")
+    urls = spark.createDataFrame([(i, f"http://{'site0.org' if i % 3 else hosts[i % 300]}/ab") for i in range(900)], "page_id long, url string")
+    sweeps = {r.site: r.sweeps for r in _sweeps(urls.selectExpr("split(url, '/')[2] site"), rules.selectExpr("host site")).collect()}
+    assert max(sweeps, key=sweeps.get) == "site0.org" and sum(n > 1 for n in sweeps.values()) == 1
+    assert {(r.rule.split("/")[0] == r.host, r.verdict) for r in judge_urls(urls, rules).collect()} == {(True, "block")}

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -91,6 +92,18 @@ def test_pattern_search_equals_comparing_every_position():
         assert found == expected
 
 
+def test_pattern_tables_stay_small():
+    rng = random.Random(2)
+    words = [f"{rng.getrandbits(24):x}" for _ in range(20_000)]
+    items = [" ".join(rng.choices(words, k=1000)) for _ in range(150)]
+    tracemalloc.start()
+    tables = item_patterns(items, 10)
+    kept = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert kept < 12 * sum(map(len, items))  # 16 MB of benchmark text stay below 200 MB
+    assert list(tables[0].find(split_words(items[7].encode())[100:110])) == [(0, [7])]
+
+
 def test_passages_do_not_depend_on_the_number_of_passes(spark, monkeypatch):
     items = spark.createDataFrame([(1, "one two three four"), (2, "Two, three FOUR five"), (3, "six"), (4, None), (None, "seven"), (2, "eight")],
                                   "item_id long, text string")
@@ -144,6 +157,12 @@ def test_every_mention_of_a_titled_person_gets_the_same_surrogate(spark):
     assert [row.text[e.start:e.end] for e in row.entities] == [smith, f"{john} {michael} {smith}", smith, john, smith.upper()]
 
 
+def test_people_who_give_their_own_name():
+    assert _hidden("Hello, my name is John Smith and I work here.") == ["John Smith"]
+    assert _hidden("Mein Name ist Dr. Weber. Fragen an Weber.") == ["Weber", "Weber"]
+    assert _hidden("My name is on the list.") == _hidden("Kein Name ist Gold wert, kein Name ist Schall.") == []
+
+
 def test_the_key_comes_from_the_session(spark):
     assert surrogate_key(spark) != surrogate_key(spark)
     spark.conf.set("spark.typewise.surrogateKey", "a test key")

@@ -9,14 +9,19 @@ decides.
 
 from __future__ import annotations
 
+import uuid
+from array import array
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from typewise.llm.text_columns import with_text_columns
+from typewise.llm.text_columns import with_text_columns, worker_cache
 
 #: Benchmark text that one pass over the documents searches for; more text means more passes.
 PASS_BYTES = 16 << 20
@@ -30,28 +35,65 @@ def split_words(text: bytes) -> list[bytes]:
 
 
 class WordPatterns:
-    """Wu-Manber tables for word sequences of one length, each with the items that hold it."""
+    """Wu-Manber tables for the word sequences of one length in a list of texts, kept in flat arrays.
 
-    def __init__(self, length: int, patterns: dict[tuple[bytes, ...], list[int]]):
+    A pattern is a slice of the texts, whose words are joined by single spaces.
+    Shifts are stored by a hash of the last two words: where two pairs share a
+    place the smaller shift holds, so the search may stop in vain but passes over
+    nothing.  Patterns are sorted by bucket (the same hash) and then by a hash of
+    all their words, and every occurrence is confirmed on the words themselves.
+    """
+
+    def __init__(self, length: int, texts: Sequence[list[bytes]], items: Sequence[int]):
         self.length, self.block = length, min(2, length)
         self.widest = length - self.block + 1
-        self.shift: dict[tuple[bytes, ...], int] = {}
-        self.buckets: dict[tuple[bytes, ...], dict[tuple[bytes, ...], list[int]]] = defaultdict(dict)
-        for pattern, items in patterns.items():
-            for end in range(self.block, length + 1):
-                block = pattern[end - self.block:end]
-                self.shift[block] = min(self.shift.get(block, self.widest), length - end)
-            self.buckets[pattern[-self.block:]][pattern] = items
+        self.mask = (1 << max(8, (8 * sum(map(len, texts))).bit_length())) - 1
+        self.shift = bytearray([min(self.widest, 255)]) * (self.mask + 1)
+        self.text = b" ".join(b" ".join(words) for words in texts)
+        keys, starts, ends, owners, at = array("Q"), array("I"), array("I"), array("I"), 0
+        for words, item in zip(texts, items, strict=True):
+            size = len(words)
+            for last in range(self.block, size + 1):
+                # With enough words before it, the pair ends a pattern; else the first pattern goes on behind it.
+                place = self._place(words, last)
+                self.shift[place] = min(self.shift[place], max(0, length - last))
+            offsets = list(accumulate(map(len, words), lambda so_far, n: so_far + n + 1, initial=at))
+            for first in range(size - length + 1):
+                start, end = offsets[first], offsets[first + length] - 1
+                keys.append(self._key(self._place(words, first + length), self.text[start:end]))
+                starts.append(start)
+                ends.append(end)
+                owners.append(item)
+            at = offsets[-1]
+        order = np.argsort(np.frombuffer(keys, np.uint64), kind="stable")
+        self.keys = array("Q", np.frombuffer(keys, np.uint64)[order].tobytes())
+        self.starts, self.ends, self.owners = (np.frombuffer(a, np.uint32)[order] for a in (starts, ends, owners))
+
+    def _place(self, words: Sequence[bytes], end: int) -> int:
+        return hash(tuple(words[end - self.block:end])) & self.mask
+
+    @staticmethod
+    def _key(place: int, pattern: bytes) -> int:
+        return place << 32 | hash(pattern) & 0xFFFFFFFF
+
+    def _items(self, place: int, pattern: bytes) -> list[int]:
+        key = self._key(place, pattern)
+        at, found = bisect_left(self.keys, key), []
+        while at < len(self.keys) and self.keys[at] == key:
+            if self.text[self.starts[at]:self.ends[at]] == pattern and self.owners[at] not in found[-1:]:
+                found.append(int(self.owners[at]))
+            at += 1
+        return found
 
     def find(self, words: Sequence[bytes]) -> Iterator[tuple[int, list[int]]]:
         """(position of the first word, items) of every occurrence."""
-        end, total, block, shift, widest = self.length, len(words), self.block, self.shift, self.widest
+        end, total, block, shift, mask = self.length, len(words), self.block, self.shift, self.mask
         while end <= total:
-            last = tuple(words[end - block:end])
-            move = shift.get(last, widest)
+            place = hash(tuple(words[end - block:end])) & mask
+            move = shift[place]
             if not move:
-                items = self.buckets[last].get(tuple(words[end - self.length:end]))
-                if items is not None:
+                items = self._items(place, b" ".join(words[end - self.length:end]))
+                if items:
                     yield end - self.length, items
                 move = 1
             end += move
@@ -59,15 +101,15 @@ class WordPatterns:
 
 def item_patterns(texts: Iterable[str | None], window: int) -> list[WordPatterns]:
     """Tables for the windows of all items; an item of fewer words is one window of its own length."""
-    patterns: dict[int, dict[tuple[bytes, ...], list[int]]] = defaultdict(lambda: defaultdict(list))
+    known: dict[bytes, bytes] = {}  # one object for each different word
+    by_length: dict[int, tuple[list, list]] = defaultdict(lambda: ([], []))
     for item, text in enumerate(texts):
-        words = split_words((text or "").encode())
-        length = min(window, len(words))
-        for at in range(len(words) - length + 1 if words else 0):
-            items = patterns[length][tuple(words[at:at + length])]
-            if not items or items[-1] != item:
-                items.append(item)
-    return [WordPatterns(length, found) for length, found in patterns.items()]
+        words = [known.setdefault(w, w) for w in split_words((text or "").encode())]
+        if words:
+            sequences, items = by_length[min(window, len(words))]
+            sequences.append(words)
+            items.append(item)
+    return [WordPatterns(length, sequences, items) for length, (sequences, items) in by_length.items()]
 
 
 def merged_spans(occurrences: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -104,14 +146,14 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, text_col: str = "t
     items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(item_text_col).alias("text")).dropna()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     passes = -(-size // PASS_BYTES) or 1
-    found = docs
+    found, benchmark_name = docs, uuid.uuid4().hex
     for k in range(passes):
         part = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(passes)) == k).distinct().orderBy("item", "text").collect()
         sent = spark.sparkContext.broadcast([tuple(r) for r in part])
 
-        def start(sent=sent):
-            names = [name for name, _ in sent.value]
-            tables = item_patterns((text for _, text in sent.value), window)
+        def start(sent=sent, name=f"{benchmark_name} {k}"):
+            names, tables = worker_cache.get(name, lambda: ([item for item, _ in sent.value],
+                                                            item_patterns((text for _, text in sent.value), window)))
 
             def compute(texts: pa.Array):
                 counts, spans, leaked = [], [], []
