@@ -45,6 +45,9 @@ _TITLES = [rf"{t}\.?" for t in ("Mrs", "Mr", "Ms", "Mx", "Dr", "Prof", "Rev", "H
     "Doktor", "Professorin", "Monsieur", "Madame", "Mademoiselle", "Docteur", "Professeur", "Señorita", "Señora", "Señor", "Doña", "Don",
     "Doctora", "Profesora", "Profesor", "Господин", "Госпожа", "Доктор", "Профессор", "г-н", "г-жа"]
 _TITLE = "(?:" + "|".join(_TITLES) + ")"
+#: With these words people give their own name; the first letter is left out, as it may start a sentence.
+_INTRODUCTIONS = ("y name is", "y name's", "y name’s", "ein Name ist", "ch heiße", "e llamo", "i nombre es", "e m'appelle", "e m’appelle",
+                  "on nom est", "еня зовут")
 #: Words that start a sentence after an initial ("Mr K. The ...") and are no names; the pronouns are surnames right after a title.
 _OPENERS = ("The This That These Those They We It His Her Their But And When Then There If Der Die Das Ein Eine Er Sie Es Wir Und Aber Dann "
             "El Los Las Una Ella Pero Il Elle Les Mais Он Она Они Это Но").split()
@@ -78,6 +81,7 @@ DETECTORS = {
     # "eine Frau" is a woman, not a title
     "name": (r"(?:^|\W)(?<!\beine )(?<!\bkeine )(?<!\bjede )$", rf"{_TITLE}(?:[ \xa0]{_TITLE})*[ \xa0](?P<value>{_PERSON})"),
 }
+_INTRODUCED = re.compile(rf"(?<=[MmIiJjМм])(?:{'|'.join(_INTRODUCTIONS)})[ \xa0](?:{_TITLE}[ \xa0])*(?P<value>{_PERSON})")
 _VALUES = {kind: re.compile(value) for kind, (_, value) in DETECTORS.items()}
 _MAYBE_IPV6 = re.compile(r":(?:[\da-fA-F]{0,4}:)")
 _SEARCHES = [(kind, re.compile(before), re.compile(value)) for kind, (before, value) in DETECTORS.items()]
@@ -218,7 +222,7 @@ class Surrogates:
 def find_personal_data(text: str) -> list[tuple[int, int, str]]:
     """(start, end, type) of every detected value, in order; of values that overlap, the first is taken.
 
-    A person named after a title is also found wherever a word of the name stands alone.
+    A person named after a title or introduced by name is also found wherever a word of the name stands alone.
     """
     found = []
     for order, (kind, before, value) in enumerate(_SEARCHES):
@@ -227,6 +231,13 @@ def find_personal_data(text: str) -> list[tuple[int, int, str]]:
         for m in value.finditer(text):
             if before.search(text[max(0, m.start() - 24):m.start()]) and _is_valid(kind, m[0]):
                 found.append((*m.span("value" if m.re.groups else 0), order, kind))
+    for words in _INTRODUCTIONS:  # plain searches, since few texts hold any of them
+        at = text.find(words)
+        while at >= 0:
+            m = _INTRODUCED.match(text, at)
+            if m:
+                found.append((*m.span("value"), len(_SEARCHES), "name"))
+            at = text.find(words, at + 1)
     chosen = _first_of_overlapping(found)
     names = _name_words(text[start:end] for start, end, kind in chosen if kind == "name")
     if names:
@@ -269,8 +280,9 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
     """``docs`` with the personal data in its texts replaced, and entities: what was replaced where.
 
     Found are e-mail and IP addresses, phone, card, account and identity numbers,
-    bank accounts, secrets assigned to a name, and persons named after a title, with
-    every other mention of a word of their name in the same text.
+    bank accounts, secrets assigned to a name, and persons named after a title or by
+    themselves ("my name is"), with every other mention of a word of their name in
+    the same text.
     ``entities`` holds (start, end, type) in characters of the new text.  Texts
     without personal data, empty and null ones come back unchanged, with no
     entities.  Who knows ``key`` can undo the replacement, so keep it secret; the
