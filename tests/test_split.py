@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from typewise.operators import split
 from typewise.plans import experiments
+from typewise.schema import BOOLEAN_FEATURES, FEATURES
 
 BIG = 4_000_000_000
 
@@ -66,8 +68,22 @@ def test_folds_are_balanced_per_class(spark):
     for r in folds.groupBy("mbti", "fold").count().collect():
         per.setdefault(r.mbti, []).append(r["count"])
     assert all(max(v) - min(v) <= 1 and len(v) == 5 for v in per.values())
+    small = split.fold_assignment(_authors(spark, {"INFP": 13, "ENTJ": 3, "ISTJ": 1}), k=5).collect()
+    assert sorted(Counter(r.fold for r in small).values()) == [3, 3, 3, 4, 4]
+    assert sorted(Counter(r.fold for r in small if r.mbti == "INFP").values()) == [2, 2, 3, 3, 3]
+    assert len({r.fold for r in small if r.mbti == "ENTJ"}) == 3 and len({r.user_id for r in small}) == 17
     with pytest.raises(ValueError):
-        split.fold_assignment(_authors(spark, {"INFP": 13, "ENTJ": 3}), k=5)
+        split.fold_assignment(_authors(spark, {"ENTJ": 1}), k=5)
+
+
+def test_folds_without_authors_and_labels_of_one_fold(spark):
+    authors = _authors(spark, {"INFP": 2, "ENTJ": 1})
+    labelled = authors.select("*", *(F.lit(name in BOOLEAN_FEATURES).cast("boolean" if name in BOOLEAN_FEATURES else "double").alias(name)
+                                     for name in FEATURES))
+    folds = {r.fold: r for r in experiments.score_folds(labelled, split.fold_assignment(labelled, k=5), 5).collect()}
+    assert [folds[f].n_test for f in range(5)] == [1, 1, 1, 0, 0]
+    # ENTJ is dealt first; no other fold knows it.
+    assert folds[0].accuracy == 0.0 and (folds[4].accuracy, folds[4].mean_error) == (None, None)
 
 
 def test_split_sets_round_trip_through_corpus_files(spark, scratch):
