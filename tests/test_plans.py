@@ -34,6 +34,15 @@ def test_timeline_cap_trims_before_the_shuffle(spark, sf001):
     assert "WindowGroupLimit [user_id" in plan and "dense_rank(post_id" in plan and "120, Partial" in plan
 
 
+def test_token_rows_are_not_sorted_and_tasks_stay_small(spark, sf001):
+    from typewise.operators import features
+    d = ProfilingData(spark, sf001)
+    plan = _plan(features.one_pass_totals(d.timeline(d.requested("train_de.json")), d.lexicon))
+    after_tokens = plan.split("Generate ")[0]
+    assert "HashAggregate" in after_tokens and "Sort" not in after_tokens and "Window" not in after_tokens
+    assert "REPARTITION_BY_NUM" in plan
+
+
 def _archive_scans(spark, folder, job, monkeypatch):
     """Scans of the status table in everything that a job writes or returns."""
     from typewise import session
