@@ -52,13 +52,14 @@ def _archive_scans(spark, folder, job, monkeypatch):
         plans.append(_plan(df))
         return write(df, name)
 
-    for module in ("typewise.plans.profiling", "typewise.operators.timeline"):
+    for module in ("typewise.plans.profiling", "typewise.plans.comparisons", "typewise.plans.models", "typewise.operators.timeline"):
         monkeypatch.setattr(f"{module}.cut_lineage", noted)
     plans.append(_plan(job(spark, folder)))
     return sum("FileScan parquet" in line and "statuses.parquet" in line for plan in plans for line in plan.splitlines())
 
 
 def test_jobs_with_two_uses_of_a_timeline_read_the_archive_once(spark, sf001, monkeypatch):
-    from typewise.plans import profiling
+    from typewise.plans import comparisons, profiling
+    assert _archive_scans(spark, sf001, comparisons.feature_drift, monkeypatch) == 1
     assert _archive_scans(spark, sf001, profiling.custom_annotator, monkeypatch) == 1
     assert _archive_scans(spark, sf001, profiling.timeline_coverage, monkeypatch) == 1

@@ -17,7 +17,7 @@ def feature_drift(spark: SparkSession, folder: str | ProfilingData, since: str =
     """Do accounts first crawled from ``since`` (UTC) on differ from those crawled before?"""
     d = ProfilingData.of(spark, folder)
     first = d.accounts.groupBy(F.col("id").alias("user_id")).agg((F.min("fetched_at") >= utc_instant(since)).alias("after"))
-    return comparison.feature_drift(d.features_of(d.everyone()), first)
+    return comparison.feature_drift(cut_lineage(d.features_of(d.everyone())), first)
 
 
 def type_keywords(spark: SparkSession, folder: str | ProfilingData, source_file: str = DEFAULT_TRAIN_FILE,
