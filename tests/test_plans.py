@@ -59,7 +59,8 @@ def _archive_scans(spark, folder, job, monkeypatch):
 
 
 def test_jobs_with_two_uses_of_a_timeline_read_the_archive_once(spark, sf001, monkeypatch):
-    from typewise.plans import comparisons, profiling
+    from typewise.plans import comparisons, models, profiling
     assert _archive_scans(spark, sf001, comparisons.feature_drift, monkeypatch) == 1
+    assert _archive_scans(spark, sf001, models.feature_shift, monkeypatch) == 1
     assert _archive_scans(spark, sf001, profiling.custom_annotator, monkeypatch) == 1
     assert _archive_scans(spark, sf001, profiling.timeline_coverage, monkeypatch) == 1

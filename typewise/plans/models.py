@@ -229,7 +229,7 @@ def feature_shift(spark: SparkSession, folder: str | ProfilingData, file_a: str
     Feature rows are computed once for the authors of both files.
     """
     d = ProfilingData.of(spark, folder)
-    feats = _features(d, d.requested_in([file_a, file_b]))
+    feats = cut_lineage(_features(d, d.requested_in([file_a, file_b])))
 
     def of(source_file: str) -> DataFrame:
         return feats.join(d.requested(source_file).select("user_id"), "user_id", "left_semi")
