@@ -2,6 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
+import pytest
+from pyspark.sql import functions as F
+
+from typewise.plans import classifiers, comparisons, experiments, models
 from typewise.plans.inputs import ProfilingData
 from typewise.schema import MAX_STATUS_ID
 
@@ -64,3 +70,53 @@ def test_jobs_with_two_uses_of_a_timeline_read_the_archive_once(spark, sf001, mo
     assert _archive_scans(spark, sf001, models.feature_shift, monkeypatch) == 1
     assert _archive_scans(spark, sf001, profiling.custom_annotator, monkeypatch) == 1
     assert _archive_scans(spark, sf001, profiling.timeline_coverage, monkeypatch) == 1
+
+
+def _between_tokens_and_sums(plan: str) -> list[str] | None:
+    """The operators that token rows pass on their way into the first aggregation; None without token rows."""
+    lines = [(re.match(r"[ :+-]*", line).end(), line) for line in plan.splitlines()]
+    at = next((i for i, (_, line) in enumerate(lines) if "Generate posexplode" in line and "token#" in line), None)
+    if at is None:
+        return None
+    depth, passed = lines[at][0], []
+    for column, line in reversed(lines[:at]):
+        if column < depth:
+            depth, name = column, re.match(r"\w+", line[column:]).group()
+            if name.endswith("Aggregate"):
+                return passed
+            passed.append(name)
+    raise AssertionError("token rows are never summed")
+
+
+class _Found(Exception):
+    """Ends a job once the plan of its feature rows is known."""
+
+
+def _train_predict_tables(spark, folder):
+    corpus = ProfilingData(spark, folder).corpus
+    return models.train_predict_files(spark, folder, {
+        name: corpus.where(F.col("source_file") == name) for name in ("train_de.json", "gold_de.json")})
+
+
+#: Jobs on feature rows, with the data folder that has enough labelled authors for them.
+FEATURE_JOBS = [
+    (classifiers.learned_types, "sf0.01"),
+]
+
+
+@pytest.mark.parametrize("job, size", FEATURE_JOBS, ids=lambda x: getattr(x, "__name__", x))
+def test_job_sums_token_rows_without_sorting_them(spark, data_root, job, size, monkeypatch):
+    from typewise import session
+    write = session.cut_lineage
+
+    def checked(df, name="stage"):
+        passed = _between_tokens_and_sums(_plan(df))
+        if passed is None:
+            return write(df, name)
+        assert "Sort" not in passed and "Window" not in passed
+        raise _Found
+
+    for module in (classifiers, comparisons, experiments, models):
+        monkeypatch.setattr(module, "cut_lineage", checked)
+    with pytest.raises(_Found):
+        checked(job(spark, f"{data_root}/{size}"))
