@@ -101,6 +101,7 @@ def _train_predict_tables(spark, folder):
 #: Jobs on feature rows, with the data folder that has enough labelled authors for them.
 FEATURE_JOBS = [
     (classifiers.learned_types, "sf0.01"),
+    (experiments.model_refresh, "sf0.01"),
 ]
 
 
