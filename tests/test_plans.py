@@ -102,6 +102,7 @@ def _train_predict_tables(spark, folder):
 FEATURE_JOBS = [
     (classifiers.learned_types, "sf0.01"),
     (experiments.model_refresh, "sf0.01"),
+    (_train_predict_tables, "sf0.01"),
 ]
 
 
