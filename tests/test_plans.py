@@ -103,6 +103,7 @@ FEATURE_JOBS = [
     (classifiers.learned_types, "sf0.01"),
     (experiments.model_refresh, "sf0.01"),
     (_train_predict_tables, "sf0.01"),
+    (models.prediction_sets, "sf0.01"),
 ]
 
 
