@@ -104,6 +104,7 @@ FEATURE_JOBS = [
     (experiments.model_refresh, "sf0.01"),
     (_train_predict_tables, "sf0.01"),
     (models.prediction_sets, "sf0.01"),
+    (comparisons.feature_ablation, "sf0.01"),
 ]
 
 
