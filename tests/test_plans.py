@@ -105,6 +105,7 @@ FEATURE_JOBS = [
     (_train_predict_tables, "sf0.01"),
     (models.prediction_sets, "sf0.01"),
     (comparisons.feature_ablation, "sf0.01"),
+    (experiments.train_evaluate, "sf0.01"),
 ]
 
 
