@@ -106,6 +106,7 @@ FEATURE_JOBS = [
     (models.prediction_sets, "sf0.01"),
     (comparisons.feature_ablation, "sf0.01"),
     (experiments.train_evaluate, "sf0.01"),
+    (models.class_distances, "sf0.01"),
 ]
 
 
