@@ -107,6 +107,7 @@ FEATURE_JOBS = [
     (comparisons.feature_ablation, "sf0.01"),
     (experiments.train_evaluate, "sf0.01"),
     (models.class_distances, "sf0.01"),
+    (models.feature_quantiles, "sf0.01"),
 ]
 
 
