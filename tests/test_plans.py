@@ -108,6 +108,7 @@ FEATURE_JOBS = [
     (experiments.train_evaluate, "sf0.01"),
     (models.class_distances, "sf0.01"),
     (models.feature_quantiles, "sf0.01"),
+    (models.feature_vectors, "sf0.01"),
 ]
 
 
