@@ -109,6 +109,7 @@ FEATURE_JOBS = [
     (models.class_distances, "sf0.01"),
     (models.feature_quantiles, "sf0.01"),
     (models.feature_vectors, "sf0.01"),
+    (models.nearest_class, "sf0.01"),
 ]
 
 
