@@ -110,6 +110,7 @@ FEATURE_JOBS = [
     (models.feature_quantiles, "sf0.01"),
     (models.feature_vectors, "sf0.01"),
     (models.nearest_class, "sf0.01"),
+    (models.prediction_margin, "sf0.01"),
 ]
 
 
