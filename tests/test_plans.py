@@ -111,6 +111,7 @@ FEATURE_JOBS = [
     (models.feature_vectors, "sf0.01"),
     (models.nearest_class, "sf0.01"),
     (models.prediction_margin, "sf0.01"),
+    (models.labelled_features, "sf0.01"),
 ]
 
 
