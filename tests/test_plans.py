@@ -112,6 +112,7 @@ FEATURE_JOBS = [
     (models.nearest_class, "sf0.01"),
     (models.prediction_margin, "sf0.01"),
     (models.labelled_features, "sf0.01"),
+    (experiments.cross_validated_accuracy, "sf0.01"),
 ]
 
 
