@@ -113,6 +113,7 @@ FEATURE_JOBS = [
     (models.prediction_margin, "sf0.01"),
     (models.labelled_features, "sf0.01"),
     (experiments.cross_validated_accuracy, "sf0.01"),
+    (experiments.split_seed_stability, "sf0.1"),
 ]
 
 
