@@ -114,6 +114,7 @@ FEATURE_JOBS = [
     (models.labelled_features, "sf0.01"),
     (experiments.cross_validated_accuracy, "sf0.01"),
     (experiments.split_seed_stability, "sf0.1"),
+    (experiments.split_train_evaluate, "sf0.1"),
 ]
 
 
