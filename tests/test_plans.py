@@ -115,6 +115,7 @@ FEATURE_JOBS = [
     (experiments.cross_validated_accuracy, "sf0.01"),
     (experiments.split_seed_stability, "sf0.1"),
     (experiments.split_train_evaluate, "sf0.1"),
+    (models.class_centroids, "sf0.01"),
 ]
 
 
