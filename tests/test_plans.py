@@ -116,6 +116,7 @@ FEATURE_JOBS = [
     (experiments.split_seed_stability, "sf0.1"),
     (experiments.split_train_evaluate, "sf0.1"),
     (models.class_centroids, "sf0.01"),
+    (models.feature_class_summary, "sf0.01"),
 ]
 
 
